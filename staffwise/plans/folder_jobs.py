@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.operators import reports
+from staffwise.operators import hierarchy, reports, rules
 from staffwise.sources.tables import HRTables, load_tables
 
 
@@ -60,3 +60,14 @@ dept_manager_summary = on_folder(reports.dept_manager_summary)
 dept_summary_per_employee = on_folder(reports.dept_summary_per_employee)
 dept_employee_ranking = on_folder(reports.dept_employee_ranking)
 dept_employee_ranking_per_employee = on_folder(reports.dept_employee_ranking_per_employee)
+
+
+attrition_rate_by_dept = on_folder(rules.attrition_rate_by_dept)
+overtime_share = on_folder(rules.overtime_share)
+overtime_share_by_role = on_folder(rules.overtime_share_by_role)
+latest_review = on_folder(rules.latest_review)
+employee_performance = on_folder(rules.employee_performance)
+promotion_eligibility = on_folder(rules.promotion_eligibility)
+best_employee_by_dept = on_folder(rules.best_employee_by_dept)
+employee_profile = on_folder(rules.employee_profile)
+reporting_chain = on_folder(hierarchy.reporting_chain)
