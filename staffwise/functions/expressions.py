@@ -53,9 +53,10 @@ def raise_by(salary: Column, percent: int) -> Column:
     """Salary raised by a whole percentage, exact, truncated toward zero.
 
     ``salary * 1.15`` in floating point gives 114 for 100; integer arithmetic
-    gives the exact 115.
+    gives the exact 115. A result past the integer range cannot be stored
+    and becomes NULL instead of failing the whole job.
     """
-    return F.call_function("div", salary.cast("long") * F.lit(100 + percent), F.lit(100)).cast("int")
+    return F.call_function("div", salary.cast("long") * F.lit(100 + percent), F.lit(100)).try_cast("int")
 
 
 def raise_repeatedly(salary: Column, times: Column, percent: int = 10) -> Column:
