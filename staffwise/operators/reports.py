@@ -620,7 +620,7 @@ def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
         .groupBy("dept_name", group_key)
         .agg(
             long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"),
-            *([F.first("full_name").alias("full_name")] if group_key != "full_name" else []),
+            *([F.min("full_name").alias("full_name")] if group_key != "full_name" else []),
         )
     )
 
@@ -657,10 +657,8 @@ def dept_employee_ranking_per_employee(t: HRTables) -> DataFrame:
     return ranked.select("emp_id", "full_name", "dept_name", "row_num", "dense_rnk")
 
 
-DEPT_EMPLOYEE_RANKING_PER_EMPLOYEE_COLUMNS = ["emp_id", "dept_name", "row_num", "dense_rnk"]
-
 DEPT_EMPLOYEE_RANKING_PER_EMPLOYEE_SQL = """
-SELECT e.emp_id, d.dept_name,
+SELECT e.emp_id, MIN(e.first_name || ' ' || e.last_name) AS full_name, d.dept_name,
   CAST(ROW_NUMBER() OVER (PARTITION BY d.dept_name
        ORDER BY SUM(r.manager_rating) // NULLIF(COUNT(r.manager_rating), 0) DESC NULLS LAST,
                 e.emp_id ASC) AS INTEGER) AS row_num,

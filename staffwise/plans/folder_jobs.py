@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.operators import hierarchy, reports, rules
+from staffwise.operators import approx, audits, hierarchy, learning, reports, rules
 from staffwise.sources.tables import HRTables, load_tables
 
 
@@ -71,3 +71,10 @@ promotion_eligibility = on_folder(rules.promotion_eligibility)
 best_employee_by_dept = on_folder(rules.best_employee_by_dept)
 employee_profile = on_folder(rules.employee_profile)
 reporting_chain = on_folder(hierarchy.reporting_chain)
+check_unique_manager = on_folder(audits.check_unique_manager)
+check_primary_keys = on_folder(audits.check_primary_keys)
+check_foreign_keys = on_folder(audits.check_foreign_keys)
+check_rating_range = on_folder(audits.check_rating_range)
+approx_reviewed_employees_by_month = on_folder(approx.approx_reviewed_employees_by_month)
+approx_salary_quantiles_by_role = on_folder(approx.approx_salary_quantiles_by_role)
+satisfaction_segments = on_folder(learning.satisfaction_segments)

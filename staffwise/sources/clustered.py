@@ -36,3 +36,9 @@ def cluster_by_employee(spark: SparkSession, base: str, buckets: int | None = No
     run = uuid.uuid4().hex[:12]
     write_clustered(read_table(spark, base, "review"), f"review_by_employee_{run}", f"{out}/review", buckets=buckets)
     return write_clustered(read_table(spark, base, "history"), f"history_by_employee_{run}", f"{out}/history", buckets=buckets)
+
+
+# The clustered copy holds exactly the rows of history.
+CLUSTER_BY_EMPLOYEE_SQL = """
+SELECT * FROM history
+"""

@@ -60,9 +60,4 @@ def test_report_matches_sql(spark, name, order_col, folder):
 def test_ranking_per_employee(spark, sf001):
     t = load_tables(spark, sf001)
     df = reports.dept_employee_ranking_per_employee(t)
-    assert_same(
-        df,
-        duck(sf001),
-        reports.DEPT_EMPLOYEE_RANKING_PER_EMPLOYEE_SQL,
-        columns=reports.DEPT_EMPLOYEE_RANKING_PER_EMPLOYEE_COLUMNS,
-    )
+    assert_same(df, duck(sf001), reports.DEPT_EMPLOYEE_RANKING_PER_EMPLOYEE_SQL)
