@@ -17,10 +17,18 @@ def col(c: str | Column) -> Column:
 
 
 def active() -> Column:
-    """An employee row is active when attrition is false; NULL is neither active nor a leaver."""
+    """An employee row is active when attrition is false; NULL is neither active nor a leaver.
+
+    Never NULL, so it can be combined freely inside aggregates and conditions.
+    """
     return F.coalesce(~F.col("attrition"), F.lit(False))
 
 
+def active_filter() -> Column:
+    """Row filter for active staff: ``attrition = false``, a predicate Parquet scans can push down."""
+    return F.col("attrition") == F.lit(False)
+
+
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """First name, one space, last name; NULL when either part is NULL."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.expressions import active
+from staffwise.functions.expressions import active_filter
 from staffwise.sources.tables import HRTables
 
 # Theta sketch size (log2 of its nominal entries). Counts up to 2^14 distinct
@@ -40,7 +40,7 @@ FROM review GROUP BY 1, 2
 
 def approx_salary_quantiles_by_role(t: HRTables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile salary of active staff per job role, with exact headcount."""
-    rows = t.employee.where(active() & F.col("job_role").isNotNull() & F.col("salary").isNotNull())
+    rows = t.employee.where(active_filter() & F.col("job_role").isNotNull() & F.col("salary").isNotNull())
     q = F.percentile_approx("salary", [0.5, 0.9], accuracy)
     return (
         rows.groupBy("job_role")

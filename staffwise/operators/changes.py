@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.expressions import active, iavg, raise_by, raise_repeatedly
+from staffwise.functions.expressions import active, active_filter, iavg, raise_by, raise_repeatedly
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, HRTables
 
@@ -130,7 +130,7 @@ def annual_raise(employee: DataFrame, low: int = 15, high: int = 10) -> DataFram
     unchanged. The role table has one row per role and is joined back; Spark
     broadcasts it only if its size is under the broadcast threshold.
     """
-    avg = employee.where(active() & F.col("job_role").isNotNull()).groupBy("job_role").agg(
+    avg = employee.where(active_filter() & F.col("job_role").isNotNull()).groupBy("job_role").agg(
         iavg("salary").alias("_role_avg")
     )
     j = employee.join(avg, "job_role", "left")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.expressions import active, full_name, iavg, long_div
+from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div
 from staffwise.functions.joins import per_employee_reviews
 from staffwise.functions.ranking import rank_within
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
@@ -286,7 +286,7 @@ LEFT JOIN rating_level r2 ON r.self_rating = r2.rating_id
 
 def active_employees(t: HRTables) -> DataFrame:
     """Employee rows whose attrition is false, all columns, repeats kept."""
-    return t.employee.where(active()).select(*EMPLOYEE_COLUMNS)
+    return t.employee.where(active_filter()).select(*EMPLOYEE_COLUMNS)
 
 
 ACTIVE_EMPLOYEES_SQL = """
@@ -297,7 +297,7 @@ SELECT * FROM employee WHERE attrition = false
 def _role_with_most(t: HRTables, score: int) -> DataFrame:
     hits = per_employee_reviews(t.review, where=F.col("job_satisfaction") == score)
     return (
-        t.employee.where(active())
+        t.employee.where(active_filter())
         .join(hits, "emp_id")
         .groupBy("job_role")
         .agg(F.sum("n_rev").alias("n_reviews"))
@@ -334,7 +334,7 @@ LEAST_SATISFIED_ROLE_SQL = _role_with_most_sql(1)
 def gender_by_dept(t: HRTables) -> DataFrame:
     """Active male and female headcount per department name, largest first."""
     return (
-        t.employee.where(active() & F.col("gender").isin("Male", "Female"))
+        t.employee.where(active_filter() & F.col("gender").isin("Male", "Female"))
         .join(t.department, "dept_id")
         .groupBy("dept_name", "gender")
         .agg(F.count(F.lit(1)).alias("n_employees"))
@@ -353,7 +353,7 @@ GROUP BY d.dept_name, e.gender ORDER BY n_employees DESC
 def older_than_average(t: HRTables) -> DataFrame:
     """Active rows older than the truncated average age of all rows."""
     avg_age = t.employee.agg(iavg("age")).scalar()
-    return t.employee.where(active() & (F.col("age") > avg_age)).agg(F.count(F.lit(1)).alias("n_employees"))
+    return t.employee.where(active_filter() & (F.col("age") > avg_age)).agg(F.count(F.lit(1)).alias("n_employees"))
 
 
 OLDER_THAN_AVERAGE_SQL = """
@@ -364,7 +364,7 @@ WHERE attrition = false AND age > (SELECT SUM(age) // COUNT(age) FROM employee)
 
 def _active_count_by(t: HRTables, key: str) -> DataFrame:
     return (
-        t.employee.where(active() & F.col(key).isNotNull())
+        t.employee.where(active_filter() & F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n_employees"))
         .orderBy(F.desc("n_employees"))
@@ -397,7 +397,7 @@ GROUP BY job_role ORDER BY n_employees DESC
 
 def long_commuters(t: HRTables, km: int = 35) -> DataFrame:
     """Active rows living strictly more than ``km`` away, and their truncated average age."""
-    return t.employee.where(active() & (F.col("distance_km") > km)).agg(
+    return t.employee.where(active_filter() & (F.col("distance_km") > km)).agg(
         F.count(F.lit(1)).alias("n_employees"), iavg("age").alias("avg_age")
     )
 
@@ -411,7 +411,7 @@ FROM employee WHERE attrition = false AND distance_km > 35
 def headcount_by_dept_state(t: HRTables) -> DataFrame:
     """Active headcount per department name and state."""
     return (
-        t.employee.where(active() & F.col("state").isNotNull())
+        t.employee.where(active_filter() & F.col("state").isNotNull())
         .join(t.department, "dept_id")
         .groupBy("dept_name", "state")
         .agg(F.count(F.lit(1)).alias("n_employees"))
@@ -429,7 +429,7 @@ GROUP BY d.dept_name, e.state
 def salary_by_education(t: HRTables) -> DataFrame:
     """Truncated average salary of active staff per education level, highest first."""
     return (
-        t.employee.where(active())
+        t.employee.where(active_filter())
         .join(t.education_level, "edu_id")
         .groupBy("education_level")
         .agg(iavg("salary").alias("avg_salary"))
@@ -448,7 +448,7 @@ GROUP BY el.education_level ORDER BY avg_salary DESC NULLS LAST
 def salary_by_role(t: HRTables) -> DataFrame:
     """Truncated average salary of active staff per job role, highest first."""
     return (
-        t.employee.where(active() & F.col("job_role").isNotNull())
+        t.employee.where(active_filter() & F.col("job_role").isNotNull())
         .groupBy("job_role")
         .agg(iavg("salary").alias("avg_salary"))
         .orderBy(F.desc_nulls_last("avg_salary"))
@@ -488,7 +488,7 @@ GROUP BY job_role, overtime ORDER BY job_role DESC NULLS LAST
 def _rating_by(t: HRTables, key: str, keep) -> DataFrame:
     per_emp = per_employee_reviews(t.review)
     return (
-        t.employee.where(active() & keep)
+        t.employee.where(active_filter() & keep)
         .join(per_emp, "emp_id")
         .groupBy(key)
         .agg(long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"))
@@ -536,7 +536,7 @@ def dept_manager_summary(t: HRTables) -> DataFrame:
     """
     per_emp = per_employee_reviews(t.review)
     salary = F.col("salary").cast("long")
-    joined = t.employee.where(active()).join(per_emp, "emp_id").join(t.department, "dept_id")
+    joined = t.employee.where(active_filter()).join(per_emp, "emp_id").join(t.department, "dept_id")
     return joined.groupBy("manager_id", "dept_name").agg(
         F.sum("n_rev").alias("n_employees"),
         F.sum(salary * F.col("n_rev")).alias("total_salary"),
@@ -566,7 +566,7 @@ def dept_summary_per_employee(t: HRTables) -> DataFrame:
     and the rating average covers every review of the group's people,
     reviewed or not.
     """
-    staff = t.employee.where(active()).join(t.department, "dept_id")
+    staff = t.employee.where(active_filter()).join(t.department, "dept_id")
     keys = ["manager_id", "dept_name"]
     pay = staff.groupBy(*keys).agg(
         F.count_distinct("emp_id").alias("n_employees"),
@@ -613,7 +613,7 @@ def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
     """Active staff joined to department and reviews, summed per (dept_name, group_key)."""
     per_emp = per_employee_reviews(t.review)
     return (
-        t.employee.where(active())
+        t.employee.where(active_filter())
         .withColumn("full_name", full_name())
         .join(t.department, "dept_id")
         .join(per_emp, "emp_id")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.expressions import active, full_name, iavg, long_div, pct
+from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div, pct
 from staffwise.sources.tables import RATING_COLUMNS, HRTables
 
 # ---------------------------------------------------------------- attrition
@@ -201,7 +201,7 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None) -> DataFrame:
     materializes. Anyone else is not qualified.
     """
     emp, rev, hist = t.employee, t.review, t.history
-    act_rows = emp.where(active()).groupBy("emp_id").agg(F.count(F.lit(1)).alias("a"))
+    act_rows = emp.where(active_filter()).groupBy("emp_id").agg(F.count(F.lit(1)).alias("a"))
     rev_sums = rev.groupBy("emp_id").agg(
         F.count(F.lit(1)).alias("nr"),
         F.sum(F.col("manager_rating").cast("long")).alias("sr"),
@@ -307,7 +307,7 @@ def best_employee(t: HRTables, dept_id: int | None = None, active_only: bool = F
     struct, so both steps are partial aggregates.
     """
     best_rating = t.review.groupBy("emp_id").agg(F.max("manager_rating").alias("best"))
-    staff = t.employee.where(active()) if active_only else t.employee
+    staff = t.employee.where(active_filter()) if active_only else t.employee
     rows = staff.join(t.department, "dept_id").join(best_rating, "emp_id")
     key = F.struct(
         F.col("best").isNull().alias("no_rating"),
