@@ -31,10 +31,14 @@ DEFAULT_CHUNK_SEQS = 1 << 16
 STATUSES = ("missing_id", "duplicate_id", "unknown_employee", "unknown_department", "applied")
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` to a new folder (never over an input) and return the written table."""
+def publish(spark: SparkSession, df: DataFrame, name: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to a new folder (never over an input) and return the written table.
+
+    ``mode="overwrite"`` is for a folder owned by one retried unit of work
+    (a streaming micro-batch), so its replay rewrites the same output.
+    """
     out = path or new_output_dir(spark, name)
-    df.write.mode("errorifexists").parquet(out)
+    df.write.mode(mode).parquet(out)
     return spark.read.schema(df.schema).parquet(out)
 
 
@@ -283,7 +287,17 @@ def _status(op: Column, present: Column, dept_ok: Column) -> Column:
     )
 
 
-def _annotated(employee: DataFrame, department: DataFrame, changes: DataFrame, chunk_seqs: int) -> DataFrame:
+def annotate_changes(
+    employee: DataFrame, department: DataFrame, changes: DataFrame, chunk_seqs: int = DEFAULT_CHUNK_SEQS
+) -> DataFrame:
+    """Every change with a non-NULL emp_id, one row per seq, with its replay ``status``.
+
+    Also carries ``_present`` (the id exists just before the change),
+    ``_e0`` (the id is in the starting snapshot) and ``_dept_ok`` (a
+    transfer's department exists): everything the new snapshot is derived
+    from. Jobs write this table once and derive both the statuses and the
+    snapshot from the written copy.
+    """
     dept_ids = department.select("dept_id").distinct().withColumn("_dept_ok", F.lit(True))
     ann = _presence_before(changes, employee, chunk_seqs)
     ann = ann.join(dept_ids, "dept_id", "left").withColumn("_dept_ok", F.coalesce(F.col("_dept_ok"), F.lit(False)))
@@ -305,7 +319,7 @@ def employee_change_status(
         .dropDuplicates(["seq"])
         .select("seq", "op", "emp_id", F.lit("missing_id").alias("status"))
     )
-    ann = _annotated(employee, department, changes, chunk_seqs)
+    ann = annotate_changes(employee, department, changes, chunk_seqs)
     return ann.select("seq", "op", "emp_id", "status").unionByName(missing)
 
 
@@ -325,7 +339,12 @@ def apply_employee_changes(
     salary, transfer and marital change after that point, with one 10% raise
     per ``Married`` change after the last salary was set.
     """
-    ann = _annotated(employee, department, changes, chunk_seqs)
+    ann = annotate_changes(employee, department, changes, chunk_seqs)
+    return snapshot_from_annotated(employee, ann)
+
+
+def snapshot_from_annotated(employee: DataFrame, ann: DataFrame) -> DataFrame:
+    """The new employee snapshot from the starting one and the annotated changes (see :func:`annotate_changes`)."""
     op, seq = F.col("op"), F.col("seq")
     applied_insert = (op == "insert") & (F.col("status") == "applied")
     summary = ann.groupBy("emp_id").agg(
@@ -444,8 +463,38 @@ def apply_employee_changes_job(spark: SparkSession, base: str) -> DataFrame:
     """Replay the feed on the snapshot; write the new snapshot and the per-change statuses."""
     t = HRTables(spark, base)
     out = new_output_dir(spark, "apply_employee_changes")
-    publish(spark, employee_change_status(t.employee, t.department, t.employee_change), "", f"{out}/employee_change_status")
-    return publish(spark, apply_employee_changes(t.employee, t.department, t.employee_change), "", f"{out}/employee")
+    return replay_and_publish(spark, t.employee, t.department, t.employee_change, out)
+
+
+def replay_and_publish(
+    spark: SparkSession,
+    employee: DataFrame,
+    department: DataFrame,
+    changes: DataFrame,
+    out: str,
+    chunk_seqs: int = DEFAULT_CHUNK_SEQS,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Replay ``changes`` on ``employee``; write statuses and the new snapshot under ``out``; return the snapshot.
+
+    The annotated feed is written once (``out/annotated``) and both outputs
+    are derived from that copy, so the seq-ordered scan runs once and a
+    retried stage restarts from written data rather than from the feed.
+    """
+    annotated = publish(spark, annotate_changes(employee, department, changes, chunk_seqs), "", f"{out}/annotated", mode)
+    missing = (
+        changes.where(F.col("emp_id").isNull())
+        .dropDuplicates(["seq"])
+        .select("seq", "op", "emp_id", F.lit("missing_id").alias("status"))
+    )
+    publish(
+        spark,
+        annotated.select("seq", "op", "emp_id", "status").unionByName(missing),
+        "",
+        f"{out}/employee_change_status",
+        mode,
+    )
+    return publish(spark, snapshot_from_annotated(employee, annotated), "", f"{out}/employee", mode)
 
 
 def employee_change_status_job(spark: SparkSession, base: str) -> DataFrame:

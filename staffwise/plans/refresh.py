@@ -9,6 +9,7 @@ touching a published one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,20 @@ REPORTS = {
 }
 
 
-def hr_report_refresh(t: HRTables, out: str) -> DataFrame:
-    """Write every report under ``out`` and then the manifest; return the manifest."""
+def hr_report_refresh(t: HRTables, out: str, parallel_jobs: int = 8) -> DataFrame:
+    """Write every report under ``out`` and then the manifest; return the manifest.
+
+    The reports are independent Spark jobs; up to ``parallel_jobs`` are
+    submitted at once so small reports do not leave the cluster idle.
+    """
     spark = t.spark
-    for name, op in REPORTS.items():
+
+    def write(item):
+        name, op = item
         op(t).write.parquet(f"{out}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(write, REPORTS.items()))
     counts = [
         spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report_name"), "n_rows"

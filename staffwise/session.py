@@ -34,16 +34,20 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write (snapshots, audits, stream state).
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which a
-    cluster points at shared storage. Only when the session has none, as in a
-    local test run, a fresh local folder is created and set.
+    cluster points at shared storage. Only a local session without one, as in
+    a test run, gets a fresh local folder; a cluster session without one is
+    an error, because a machine-local folder is not visible to executors and
+    does not survive their loss.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
-        else:
+        elif spark.sparkContext.master.startswith("local"):
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staffwise-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write their tables under it")
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")
 

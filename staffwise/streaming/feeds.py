@@ -186,13 +186,14 @@ def stream_employee_changes(
         touched = mine.where(F.col("emp_id").isNotNull()).select("emp_id").distinct()
         their_changes = logged.join(touched, "emp_id", "left_semi").unionByName(logged.where(F.col("emp_id").isNull()))
         their_start = employee.join(touched, "emp_id", "left_semi")
-        replayed = ch.apply_employee_changes(their_start, department, their_changes, chunk_seqs)
+        work = f"{out}/replay/batch_id={batch_id}"
+        replayed = ch.replay_and_publish(spark, their_start, department, their_changes, work, chunk_seqs, "overwrite")
         previous = current_snapshot(spark, employee, out, before=batch_id)
         untouched = previous.join(touched, "emp_id", "left_anti")
         untouched.select(*EMPLOYEE_COLUMNS).unionByName(replayed).write.mode("overwrite").parquet(
             f"{out}/snapshot/batch_id={batch_id}"
         )
-        ch.employee_change_status(their_start, department, their_changes, chunk_seqs).write.mode("overwrite").parquet(
+        spark.read.parquet(f"{work}/employee_change_status").write.mode("overwrite").parquet(
             f"{out}/status/batch_id={batch_id}"
         )
         spark.createDataFrame([(batch_id,)], "done_batch long").write.mode("overwrite").parquet(
