@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.operators import approx, audits, hierarchy, learning, reports, rules
+from staffwise.operators import approx, audits, hierarchy, insights, learning, reports, rules
 from staffwise.sources.tables import HRTables, load_tables
 
 
@@ -78,3 +78,6 @@ check_rating_range = on_folder(audits.check_rating_range)
 approx_reviewed_employees_by_month = on_folder(approx.approx_reviewed_employees_by_month)
 approx_salary_quantiles_by_role = on_folder(approx.approx_salary_quantiles_by_role)
 satisfaction_segments = on_folder(learning.satisfaction_segments)
+attrition_by_hire_year = on_folder(insights.attrition_by_hire_year)
+manager_span = on_folder(insights.manager_span)
+promotion_backlog_by_dept = on_folder(insights.promotion_backlog_by_dept)

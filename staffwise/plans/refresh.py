@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators import approx, audits, hierarchy, reports, rules
+from staffwise.operators import approx, audits, hierarchy, insights, reports, rules
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import HRTables, load_tables
 
@@ -60,6 +60,9 @@ REPORTS = {
     "reporting_chain": hierarchy.reporting_chain,
     "approx_salary_quantiles_by_role": approx.approx_salary_quantiles_by_role,
     "integrity_audit": audits.integrity_audit,
+    "attrition_by_hire_year": insights.attrition_by_hire_year,
+    "manager_span": insights.manager_span,
+    "promotion_backlog_by_dept": insights.promotion_backlog_by_dept,
 }
 
 
