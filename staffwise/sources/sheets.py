@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.session import new_output_dir
-from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EMPLOYEE_SHEET_SCHEMA
+from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EMPLOYEE_SHEET_SCHEMA, read_table
 
 INT_COLUMNS = ("age", "dept_id", "distance_km", "edu_id", "salary")
 FLAG_COLUMNS = ("overtime", "attrition")
@@ -99,7 +99,9 @@ def is_invalid(c: str) -> Column:
     return cleaned_text(c).isNotNull() & typed_value(c).isNull()
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """Every sheet row typed: source_file, sheet_row, the 16 typed columns and ``_invalid``,
+    the names of the columns whose value did not parse."""
     bad = F.array_compact(F.array(*[F.when(is_invalid(c), F.lit(c)) for c in EMPLOYEE_COLUMNS]))
     return raw.select(
         "source_file",
@@ -111,7 +113,11 @@ def _typed(raw: DataFrame) -> DataFrame:
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Rows set aside: one row per (sheet row, failing column); a missing emp_id fails as ``emp_id``."""
-    t = _typed(raw)
+    return quarantine_from_typed(typed_rows(raw))
+
+
+def quarantine_from_typed(t: DataFrame) -> DataFrame:
+    """:func:`quarantined_rows` from already typed rows."""
     failing = F.when(F.col("emp_id").isNull(), F.array_union(F.array(F.lit("emp_id")), F.col("_invalid"))).otherwise(
         F.col("_invalid")
     )
@@ -127,7 +133,12 @@ def import_employee_sheets(raw: DataFrame) -> DataFrame:
     The pick is a ``max`` over an ordered struct, a partial aggregate, so an
     id that appears in many files never gathers all its rows in one task.
     """
-    t = _typed(raw).where(F.col("emp_id").isNotNull() & (F.size("_invalid") == 0))
+    return latest_valid_from_typed(typed_rows(raw))
+
+
+def latest_valid_from_typed(typed: DataFrame) -> DataFrame:
+    """:func:`import_employee_sheets` from already typed rows."""
+    t = typed.where(F.col("emp_id").isNotNull() & (F.size("_invalid") == 0))
     pick = F.max(F.struct("source_file", "sheet_row", *EMPLOYEE_COLUMNS[1:])).alias("_p")
     return t.groupBy("emp_id").agg(pick).select("emp_id", *[F.col(f"_p.{c}").alias(c) for c in EMPLOYEE_COLUMNS[1:]])
 
@@ -210,14 +221,25 @@ IMPORT_EMPLOYEE_SHEETS_SQL = (
 
 
 def import_employee_sheets_job(spark: SparkSession, base: str) -> DataFrame:
-    """Import the raw sheet rows under ``base``: write the typed table, the quarantine and the check counts."""
+    """Import the raw sheet rows under ``base``: write the typed table, the quarantine and the check counts.
+
+    The rows are typed once and written; quarantine and employee table are
+    derived from that copy.
+    """
     raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
     out = new_output_dir(spark, "import_employee_sheets")
+    return _import_into(spark, raw, out)
+
+
+def _import_into(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     verify_sheet_import(raw).write.parquet(f"{out}/verify")
-    quarantined_rows(raw).write.parquet(f"{out}/quarantine")
-    typed = import_employee_sheets(raw)
-    typed.write.parquet(f"{out}/employee")
-    return spark.read.schema(typed.schema).parquet(f"{out}/employee")
+    typed = typed_rows(raw)
+    typed.write.parquet(f"{out}/typed")
+    written = spark.read.schema(typed.schema).parquet(f"{out}/typed")
+    quarantine_from_typed(written).write.parquet(f"{out}/quarantine")
+    employee = latest_valid_from_typed(written)
+    employee.write.parquet(f"{out}/employee")
+    return spark.read.schema(employee.schema).parquet(f"{out}/employee")
 
 
 def verify_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
@@ -225,13 +247,11 @@ def verify_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the cleaned sheet rows into the employee table; write the merged table and the quarantine."""
-    from staffwise.sources.tables import read_table
-
+    """Upsert the cleaned sheet rows into the employee table; write the import, the quarantine and the merged table."""
     raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
     out = new_output_dir(spark, "merge_sheet_import")
-    quarantined_rows(raw).write.parquet(f"{out}/quarantine")
-    merged = merge_sheet_import(read_table(spark, base, "employee"), import_employee_sheets(raw))
+    imported = _import_into(spark, raw, f"{out}/import")
+    merged = merge_sheet_import(read_table(spark, base, "employee"), imported)
     merged.write.parquet(f"{out}/employee")
     return spark.read.schema(merged.schema).parquet(f"{out}/employee")
 
