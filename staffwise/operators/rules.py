@@ -14,7 +14,7 @@ a second pass over the reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div, pct
@@ -23,17 +23,29 @@ from staffwise.sources.tables import RATING_COLUMNS, HRTables
 # ---------------------------------------------------------------- attrition
 
 
-def attrition_rate(t: HRTables, dept_id: int | None = None) -> DataFrame:
+def _sentence(value: Column, digits: int = 6) -> Column:
+    """A number as text with ``digits`` significant digits, trailing zeros dropped; 'unknown' for NULL."""
+    text = F.regexp_replace(F.regexp_replace(F.format_string(f"%.{digits}g", value), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(text, F.lit("unknown"))
+
+
+def attrition_rate(t: HRTables, dept_id: int | None = None, message: bool = False) -> DataFrame:
     """Percent of leavers among rows of known status, per department id with employees.
 
     Departments that share a name stay separate. NULL when no row of the
-    department has a known status.
+    department has a known status. ``message=True`` adds a sentence for people.
     """
     out = (
         t.employee.join(t.department, "dept_id")
         .groupBy("dept_id", "dept_name")
         .agg(pct(F.count_if(F.col("attrition")), F.count("attrition")).alias("attrition_pct"))
     )
+    if message:
+        out = out.withColumn(
+            "message",
+            F.concat(F.lit("Attrition rate in the "), F.coalesce(F.col("dept_name"), F.lit("unnamed")),
+                     F.lit(" department is "), _sentence(F.col("attrition_pct")), F.lit("%")),
+        )
     return out if dept_id is None else out.where(F.col("dept_id") == dept_id)
 
 
@@ -51,18 +63,30 @@ GROUP BY d.dept_id, d.dept_name
 # ---------------------------------------------------------------- overtime
 
 
-def overtime_share(t: HRTables, by: tuple[str, ...] = ()) -> DataFrame:
+def overtime_share(
+    t: HRTables, by: tuple[str, ...] = (), active_only: bool = False, message: bool = False
+) -> DataFrame:
     """Active staff with and without overtime, each as a percent of all rows with known overtime.
 
     The denominator includes leavers and unknown status, so the two shares
-    can add up to less than 100. ``by`` computes the shares within groups.
+    can add up to less than 100; ``active_only=True`` divides by active rows
+    with known overtime instead, so the shares add up to 100. ``by`` computes
+    the shares within groups; ``message=True`` adds a sentence.
     """
     ot = F.col("overtime")
+    denominator = F.count_if(ot.isNotNull() & active()) if active_only else F.count(ot)
     aggs = [
-        pct(F.count_if(ot & active()), F.count(ot)).alias("yes_pct"),
-        pct(F.count_if(~ot & active()), F.count(ot)).alias("no_pct"),
+        pct(F.count_if(ot & active()), denominator).alias("yes_pct"),
+        pct(F.count_if(~ot & active()), denominator).alias("no_pct"),
     ]
-    return t.employee.groupBy(*by).agg(*aggs) if by else t.employee.agg(*aggs)
+    out = t.employee.groupBy(*by).agg(*aggs) if by else t.employee.agg(*aggs)
+    if message:
+        out = out.withColumn(
+            "message",
+            F.concat(F.lit("Overtime: "), _sentence(F.col("yes_pct")), F.lit("% yes, "),
+                     _sentence(F.col("no_pct")), F.lit("% no")),
+        )
+    return out
 
 
 def overtime_share_by_role(t: HRTables) -> DataFrame:
@@ -189,7 +213,7 @@ FROM people p LEFT JOIN test_a ta ON p.emp_id = ta.emp_id
 # ---------------------------------------------------------------- promotion
 
 
-def promotion_eligibility(t: HRTables, emp_id: str | None = None) -> DataFrame:
+def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool = False) -> DataFrame:
     """Whether each employee qualifies for promotion.
 
     Qualified: active, with a known education level above 3, a history row
@@ -259,6 +283,11 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None) -> DataFrame:
         & (F.col("newest_passes") | F.col("hist_passes"))
     )
     out = j.select("emp_id", F.coalesce(qualified, F.lit(False)).alias("qualified"))
+    if message:
+        out = out.withColumn(
+            "message",
+            F.when(F.col("qualified"), F.lit("Qualified for promotion")).otherwise(F.lit("Not qualified for promotion")),
+        )
     return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
 
 
