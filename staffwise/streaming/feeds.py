@@ -15,7 +15,7 @@ in ``seq`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,6 +24,17 @@ from staffwise.session import new_output_dir
 from staffwise.sources.tables import EMPLOYEE_CHANGE_SCHEMA, EMPLOYEE_COLUMNS, REVIEW_SCHEMA, read_table
 
 
+# Logs and the kept-current employee table are stored in this many hash
+# buckets of emp_id; a micro-batch reads and rewrites only the buckets its
+# changes touch.
+DEFAULT_ID_BUCKETS = 256
+
+
+def id_bucket(n_buckets: int, c: str = "emp_id") -> Column:
+    """Hash bucket of an employee id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(n_buckets)).cast("int")
+
+
 def watchable(path: str) -> str:
     """A path the file stream source can watch.
 
@@ -109,12 +120,14 @@ def stream_onboarding_messages(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    n_buckets: int = DEFAULT_ID_BUCKETS,
 ):
     """Emit welcome or duplicate-id notices as insert changes arrive.
 
-    Every batch logs its inserts, then recomputes the notices of the ids it
-    touched from all inserts logged so far (precedence is by seq, not by
-    arrival) and appends them under ``out/notices``. A later notice for a
+    Every batch logs its inserts in hash buckets of emp_id, then recomputes
+    the notices of the ids it touched from all inserts logged so far for
+    them, reading only the touched buckets (precedence is by seq, not by
+    arrival), and appends them under ``out/notices``. A later notice for a
     seq supersedes an earlier one; :func:`onboarding_notices_table` reads
     the current notice of every seq.
     """
@@ -123,11 +136,18 @@ def stream_onboarding_messages(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{out}/inserts/batch_id={batch_id}")
-        logged = spark.read.schema(EMPLOYEE_CHANGE_SCHEMA).parquet(f"{out}/inserts/batch_id={batch_id}")
-        all_logged = _batches_so_far(spark, f"{out}/inserts", batch_id)
+        batch.dropDuplicates(["seq"]).withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(f"{out}/inserts/batch_id={batch_id}")
+        logged = spark.read.parquet(f"{out}/inserts/batch_id={batch_id}")
+        buckets = sorted(r.bucket for r in logged.select("bucket").distinct().collect())
+        all_logged = spark.read.parquet(f"{out}/inserts").where(
+            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)
+        )
         touched = logged.select("emp_id").distinct()
-        history = all_logged.join(touched, all_logged.emp_id.eqNullSafe(touched.emp_id), "left_semi").drop("batch_id")
+        history = all_logged.join(touched, all_logged.emp_id.eqNullSafe(touched.emp_id), "left_semi").select(
+            *[f.name for f in EMPLOYEE_CHANGE_SCHEMA.fields]
+        )
         ch.onboarding_messages(employee, history).write.mode("overwrite").parquet(f"{out}/notices/batch_id={batch_id}")
 
     w = inserts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -151,7 +171,6 @@ def stream_onboarding_messages_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- employee table kept current
 
-
 def stream_employee_changes(
     spark: SparkSession,
     employee: DataFrame,
@@ -162,40 +181,65 @@ def stream_employee_changes(
     max_files: int | None = None,
     available_now: bool = True,
     chunk_seqs: int = ch.DEFAULT_CHUNK_SEQS,
+    n_buckets: int = DEFAULT_ID_BUCKETS,
 ):
     """Keep the employee table current by applying the change feed as it arrives.
 
-    ``employee`` is the starting snapshot. Each batch:
-
-    1. logs its changes under ``out/changes/batch_id=<id>``;
-    2. replays, for the ids the batch touches only, their starting rows and
-       every change logged so far (in seq order, copies once), so late and
-       redelivered changes land where their seq puts them;
-    3. writes the new snapshot, untouched ids copied from the previous one,
-       and the statuses of the touched ids' changes;
-    4. records the batch id in ``out/progress``.
+    ``employee`` is the starting snapshot. The current table is stored in
+    ``n_buckets`` hash buckets of emp_id, and a manifest per batch records
+    which batch last wrote each bucket. Each batch:
+
+    1. logs its changes under ``out/changes/batch_id=<id>/bucket=<b>``;
+    2. replays, for the ids it touches only, their starting rows and every
+       change logged so far for them (in seq order, copies once), reading
+       only the touched buckets of the log, so late and redelivered changes
+       land where their seq puts them;
+    3. rewrites only the touched buckets of the table (untouched ids of
+       those buckets copied from their current version) and writes the
+       statuses of the touched ids' changes;
+    4. writes the new manifest and records the batch id in ``out/progress``.
+
+    Only the manifest (at most ``n_buckets`` rows) and the list of touched
+    buckets pass through the driver.
     """
     feed = _read_stream(spark, source, EMPLOYEE_CHANGE_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-        mine = spark.read.schema(EMPLOYEE_CHANGE_SCHEMA).parquet(f"{out}/changes/batch_id={batch_id}")
-        logged = _batches_so_far(spark, f"{out}/changes", batch_id).drop("batch_id")
-        touched = mine.where(F.col("emp_id").isNotNull()).select("emp_id").distinct()
-        their_changes = logged.join(touched, "emp_id", "left_semi").unionByName(logged.where(F.col("emp_id").isNull()))
+        batch.withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out}/changes/batch_id={batch_id}"
+        )
+        mine = spark.read.parquet(f"{out}/changes/batch_id={batch_id}")
+        with_id = mine.where(F.col("emp_id").isNotNull())
+        buckets = sorted(r.bucket for r in with_id.select("bucket").distinct().collect())
+        logged = spark.read.parquet(f"{out}/changes").where(
+            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)
+        )
+        touched = with_id.select("emp_id").distinct()
+        change_cols = [f.name for f in EMPLOYEE_CHANGE_SCHEMA.fields]
+        their_changes = (
+            logged.join(touched, "emp_id", "left_semi")
+            .select(*change_cols)
+            .unionByName(mine.where(F.col("emp_id").isNull()).select(*change_cols))
+        )
         their_start = employee.join(touched, "emp_id", "left_semi")
         work = f"{out}/replay/batch_id={batch_id}"
         replayed = ch.replay_and_publish(spark, their_start, department, their_changes, work, chunk_seqs, "overwrite")
-        previous = current_snapshot(spark, employee, out, before=batch_id)
-        untouched = previous.join(touched, "emp_id", "left_anti")
-        untouched.select(*EMPLOYEE_COLUMNS).unionByName(replayed).write.mode("overwrite").parquet(
+
+        manifest = _manifest(spark, out, before=batch_id)
+        current = _bucket_rows(spark, employee, out, manifest, n_buckets, only=buckets)
+        rewritten = current.join(touched, "emp_id", "left_anti").select(*EMPLOYEE_COLUMNS).unionByName(replayed)
+        rewritten.withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/snapshot/batch_id={batch_id}"
         )
         spark.read.parquet(f"{work}/employee_change_status").write.mode("overwrite").parquet(
             f"{out}/status/batch_id={batch_id}"
         )
+        manifest.update({b: batch_id for b in buckets})
+        spark.createDataFrame(sorted(manifest.items()), "bucket int, version long").write.mode("overwrite").parquet(
+            f"{out}/manifest/batch_id={batch_id}"
+        )
         spark.createDataFrame([(batch_id,)], "done_batch long").write.mode("overwrite").parquet(
             f"{out}/progress/batch_id={batch_id}"
         )
@@ -205,14 +249,43 @@ def stream_employee_changes(
     return w.start()
 
 
-def current_snapshot(spark: SparkSession, employee: DataFrame, out: str, before: int | None = None) -> DataFrame:
-    """The newest completed snapshot (optionally older than batch ``before``), or the starting one."""
+def _newest_batch(spark: SparkSession, out: str, before: int | None) -> int | None:
     progress = _batches_so_far(spark, f"{out}/progress", (before - 1) if before is not None else 1 << 62)
-    newest = progress.agg(F.max("done_batch")).scalar() if progress is not None else None
+    return progress.agg(F.max("done_batch")).first()[0] if progress is not None else None
+
+
+def _manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
+    """bucket -> batch that last wrote it, as of the newest completed batch (before ``before``)."""
+    newest = _newest_batch(spark, out, before)
     if newest is None:
-        return employee.select(*EMPLOYEE_COLUMNS)
-    snap = spark.read.parquet(f"{out}/snapshot").where(F.col("batch_id") == newest)
-    return snap.select(*EMPLOYEE_COLUMNS)
+        return {}
+    rows = spark.read.parquet(f"{out}/manifest/batch_id={newest}").collect()
+    return {r.bucket: r.version for r in rows}
+
+
+def _bucket_rows(
+    spark: SparkSession, employee: DataFrame, out: str, manifest: dict[int, int], n_buckets: int, only=None
+) -> DataFrame:
+    """Current rows of the given buckets (all when ``only`` is None): rewritten ones from their batch, the rest from the start."""
+    wanted = set(range(n_buckets)) if only is None else set(only)
+    written = {b: v for b, v in manifest.items() if b in wanted}
+    base = employee.where(id_bucket(n_buckets).isin(sorted(wanted - set(written)))).select(*EMPLOYEE_COLUMNS)
+    if not written:
+        return base
+    by_version: dict[int, list[int]] = {}
+    for b, v in written.items():
+        by_version.setdefault(v, []).append(b)
+    cond = None
+    for v, bs in by_version.items():
+        c = (F.col("batch_id") == v) & F.col("bucket").isin(sorted(bs))
+        cond = c if cond is None else cond | c
+    snap = spark.read.parquet(f"{out}/snapshot").where(cond).select(*EMPLOYEE_COLUMNS)
+    return base.unionByName(snap)
+
+
+def current_snapshot(spark: SparkSession, employee: DataFrame, out: str, n_buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
+    """The employee table as of the newest completed batch (the starting snapshot before any)."""
+    return _bucket_rows(spark, employee, out, _manifest(spark, out), n_buckets)
 
 
 def change_statuses_table(spark: SparkSession, out: str) -> DataFrame:
