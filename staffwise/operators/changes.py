@@ -256,7 +256,7 @@ def _presence_before(changes: DataFrame, employee: DataFrame, chunk_seqs: int) -
     """
     ch = (
         changes.where(F.col("emp_id").isNotNull())
-        .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk_seqs)).cast("long"))
+        .withColumn("_chunk", F.call_function("div", F.col("seq"), F.lit(chunk_seqs).cast("long")))
         .repartition("emp_id", "_chunk")
         .dropDuplicates(["emp_id", "_chunk", "seq"])
     )
