@@ -366,12 +366,16 @@ SELECT dept_id, full_name, dept_name FROM (
 
 
 def employee_profile(t: HRTables) -> DataFrame:
-    """One wide row per employee: names, department, education, review activity and the two rules."""
+    """One wide row per employee: names, department, education, review activity and the two rules.
+
+    Where an id has several rows, name, department and education come from
+    one of them, the smallest by (full_name, dept_name, education_level).
+    """
     emp = (
         t.employee.join(t.department.select("dept_id", "dept_name"), "dept_id", "left")
         .join(t.education_level, "edu_id", "left")
         .groupBy("emp_id")
-        .agg(F.first(F.struct(full_name().alias("full_name"), "dept_name", "education_level")).alias("p"))
+        .agg(F.min(F.struct(full_name().alias("full_name"), "dept_name", "education_level")).alias("p"))
         .select("emp_id", "p.full_name", "p.dept_name", "p.education_level")
     )
     activity = t.review.groupBy("emp_id").agg(
@@ -392,3 +396,21 @@ def employee_profile(t: HRTables) -> DataFrame:
             "qualified",
         )
     )
+
+
+EMPLOYEE_PROFILE_SQL = f"""
+WITH named AS (
+  SELECT e.emp_id, e.first_name || ' ' || e.last_name AS full_name, d.dept_name, el.education_level,
+         ROW_NUMBER() OVER (PARTITION BY e.emp_id ORDER BY e.first_name || ' ' || e.last_name ASC NULLS FIRST,
+                            d.dept_name ASC NULLS FIRST, el.education_level ASC NULLS FIRST) AS rn
+  FROM employee e LEFT JOIN department d ON e.dept_id = d.dept_id
+  LEFT JOIN education_level el ON e.edu_id = el.edu_id
+), activity AS (
+  SELECT emp_id, COUNT(*) AS n_reviews, MAX(review_date) AS latest_review_date FROM review GROUP BY emp_id
+), perf AS ({EMPLOYEE_PERFORMANCE_SQL}), promo AS ({PROMOTION_ELIGIBILITY_SQL})
+SELECT n.emp_id, n.full_name, n.dept_name, n.education_level, COALESCE(a.n_reviews, 0) AS n_reviews,
+       a.latest_review_date, perf.performance, promo.qualified
+FROM named n LEFT JOIN activity a ON n.emp_id = a.emp_id
+JOIN perf ON n.emp_id = perf.emp_id JOIN promo ON n.emp_id = promo.emp_id
+WHERE n.rn = 1
+"""

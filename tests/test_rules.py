@@ -19,6 +19,7 @@ RULES = [
     (rules, "promotion_eligibility"),
     (rules, "best_employee_by_dept"),
     (hierarchy, "reporting_chain"),
+    (rules, "employee_profile"),
 ]
 
 
