@@ -1,11 +1,12 @@
-"""Workforce insights beyond the standing reports: cohorts, spans of control, promotion backlog."""
+"""Workforce insights beyond the standing reports: cohorts, spans of control, promotion backlog,
+review coverage, salary bands and satisfaction by department."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.functions.expressions import active_filter, pct
+from staffwise.functions.expressions import active_filter, long_div, pct
 from staffwise.sources.tables import HRTables
 
 
@@ -86,3 +87,112 @@ SELECT p.dept_name, COUNT(*) AS n_people, COUNT(*) FILTER (WHERE h.waiting) AS n
        100.0 * COUNT(*) FILTER (WHERE h.waiting) / NULLIF(COUNT(*), 0) AS waiting_pct
 FROM p JOIN h ON p.emp_id = h.emp_id GROUP BY p.dept_name
 """
+
+
+def review_coverage_by_year(t: HRTables) -> DataFrame:
+    """Per review year: active people hired by then, how many of them were reviewed that year, and the share.
+
+    A person is a distinct emp_id with an active row and a hire date; their
+    hire year is the earliest among their active rows. Headcount per year is
+    a running sum over the calendar of hire and review years (a few dozen
+    rows whatever the workforce size, so one task suffices), and no
+    people-by-years product is ever formed.
+    """
+    people = (
+        t.employee.where(active_filter() & F.col("hire_date").isNotNull())
+        .groupBy("emp_id")
+        .agg(F.min(F.year("hire_date")).alias("hire_year"))
+    )
+    years = t.review.select(F.year("review_date").alias("review_year")).distinct()
+    hired = people.groupBy("hire_year").agg(F.count(F.lit(1)).alias("n_hired"))
+    timeline = years.join(hired, years.review_year == hired.hire_year, "full_outer").select(
+        F.coalesce("review_year", "hire_year").alias("year"),
+        F.col("review_year").isNotNull().alias("_is_review_year"),
+        F.coalesce("n_hired", F.lit(0)).alias("n_hired"),
+    )
+    w = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    headcount = timeline.select(
+        F.col("year").alias("review_year"), "_is_review_year", F.sum("n_hired").over(w).alias("n_active")
+    ).where("_is_review_year")
+    reviewed = (
+        t.review.select("emp_id", F.year("review_date").alias("review_year"))
+        .distinct()
+        .join(people, "emp_id")
+        .where(F.col("hire_year") <= F.col("review_year"))
+        .groupBy("review_year")
+        .agg(F.count(F.lit(1)).alias("n_reviewed"))
+    )
+    return (
+        headcount.join(reviewed, "review_year", "left")
+        .select(
+            "review_year",
+            F.col("n_active").cast("long").alias("n_active"),
+            F.coalesce("n_reviewed", F.lit(0)).alias("n_reviewed"),
+        )
+        .withColumn("coverage_pct", pct(F.col("n_reviewed"), F.col("n_active")))
+    )
+
+
+REVIEW_COVERAGE_BY_YEAR_SQL = """
+WITH people AS (
+  SELECT emp_id, MIN(year(hire_date)) AS hire_year FROM employee
+  WHERE attrition = false AND hire_date IS NOT NULL GROUP BY emp_id
+), years AS (SELECT DISTINCT year(review_date) AS review_year FROM review),
+act AS (SELECT y.review_year, COUNT(p.emp_id) AS n_active FROM years y LEFT JOIN people p ON p.hire_year <= y.review_year
+        GROUP BY y.review_year),
+rev AS (SELECT y, COUNT(*) AS n_reviewed FROM (SELECT DISTINCT r.emp_id, year(r.review_date) AS y FROM review r) x
+        JOIN people p ON p.emp_id = x.emp_id WHERE p.hire_year <= x.y GROUP BY y)
+SELECT CAST(a.review_year AS INTEGER) AS review_year, a.n_active, COALESCE(r.n_reviewed, 0) AS n_reviewed,
+       100.0 * COALESCE(r.n_reviewed, 0) / NULLIF(a.n_active, 0) AS coverage_pct
+FROM act a LEFT JOIN rev r ON a.review_year = r.y
+"""
+
+
+def salary_band_by_education(t: HRTables, accuracy: int = 10_000) -> DataFrame:
+    """Approximate salary quartiles of active staff per education level, with exact headcount.
+
+    A quantile sketch per group (rank error at most n / accuracy), so no
+    education level's salaries are ever gathered in one place.
+    """
+    rows = t.employee.where(active_filter() & F.col("salary").isNotNull()).join(t.education_level, "edu_id")
+    q = F.percentile_approx("salary", [0.25, 0.5, 0.75], accuracy)
+    return (
+        rows.groupBy("education_level")
+        .agg(F.count(F.lit(1)).alias("n_employees"), q.alias("_q"))
+        .select(
+            "education_level",
+            "n_employees",
+            F.col("_q")[0].cast("int").alias("q1_salary"),
+            F.col("_q")[1].cast("int").alias("median_salary"),
+            F.col("_q")[2].cast("int").alias("q3_salary"),
+        )
+    )
+
+
+SATISFACTION_COLUMNS = ("environment_satisfaction", "job_satisfaction", "relationship_satisfaction", "work_life_balance")
+
+
+def satisfaction_by_dept(t: HRTables) -> DataFrame:
+    """Per department name: reviews of active staff and the truncated average of each satisfaction rating.
+
+    Every joined review row counts, as in the rating reports; reviews are
+    first reduced to per-employee sums.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rev")]
+    for c in SATISFACTION_COLUMNS:
+        aggs += [F.sum(F.col(c).cast("long")).alias(f"s_{c}"), F.count(c).alias(f"c_{c}")]
+    per_emp = t.review.groupBy("emp_id").agg(*aggs)
+    j = t.employee.where(active_filter()).join(t.department, "dept_id").join(per_emp, "emp_id")
+    return j.groupBy("dept_name").agg(
+        F.sum("n_rev").alias("n_reviews"),
+        *[long_div(F.sum(f"s_{c}"), F.sum(f"c_{c}")).alias(f"avg_{c}") for c in SATISFACTION_COLUMNS],
+    )
+
+
+SATISFACTION_BY_DEPT_SQL = f"""
+SELECT d.dept_name, COUNT(*) AS n_reviews,
+  {", ".join(f"CAST(SUM(r.{c}) // NULLIF(COUNT(r.{c}), 0) AS BIGINT) AS avg_{c}" for c in SATISFACTION_COLUMNS)}
+FROM employee e JOIN department d ON e.dept_id = d.dept_id JOIN review r ON r.emp_id = e.emp_id
+WHERE e.attrition = false
+GROUP BY d.dept_name
+"""

@@ -81,3 +81,6 @@ satisfaction_segments = on_folder(learning.satisfaction_segments)
 attrition_by_hire_year = on_folder(insights.attrition_by_hire_year)
 manager_span = on_folder(insights.manager_span)
 promotion_backlog_by_dept = on_folder(insights.promotion_backlog_by_dept)
+review_coverage_by_year = on_folder(insights.review_coverage_by_year)
+salary_band_by_education = on_folder(insights.salary_band_by_education)
+satisfaction_by_dept = on_folder(insights.satisfaction_by_dept)

@@ -63,6 +63,9 @@ REPORTS = {
     "attrition_by_hire_year": insights.attrition_by_hire_year,
     "manager_span": insights.manager_span,
     "promotion_backlog_by_dept": insights.promotion_backlog_by_dept,
+    "review_coverage_by_year": insights.review_coverage_by_year,
+    "salary_band_by_education": insights.salary_band_by_education,
+    "satisfaction_by_dept": insights.satisfaction_by_dept,
 }
 
 
