@@ -256,7 +256,7 @@ def _presence_before(changes: DataFrame, employee: DataFrame, chunk_seqs: int) -
     """
     ch = (
         changes.where(F.col("emp_id").isNotNull())
-        .withColumn("_chunk", F.call_function("div", F.col("seq"), F.lit(chunk_seqs).cast("long")))
+        .withColumn("_chunk", _seq_range(chunk_seqs))
         .repartition("emp_id", "_chunk")
         .dropDuplicates(["emp_id", "_chunk", "seq"])
     )
@@ -340,10 +340,41 @@ def apply_employee_changes(
     per ``Married`` change after the last salary was set.
     """
     ann = annotate_changes(employee, department, changes, chunk_seqs)
-    return snapshot_from_annotated(employee, ann)
+    return snapshot_from_annotated(employee, ann, chunk_seqs)
 
 
-def snapshot_from_annotated(employee: DataFrame, ann: DataFrame) -> DataFrame:
+def _seq_range(chunk_seqs: int) -> Column:
+    return F.call_function("div", F.col("seq"), F.lit(chunk_seqs).cast("long"))
+
+
+def _count_after(events: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per emp_id, how many of its events (emp_id, seq, _chunk) have a seq above its ``_cut``.
+
+    Events are first counted per (emp_id, seq range). Ranges wholly above the
+    cut add their count; only the one range that holds the cut is looked at
+    row by row, on a (emp_id, range) key. So an id with a huge number of
+    events is never gathered in one task.
+    """
+    ranges = events.groupBy("emp_id", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_lo"), F.max("seq").alias("_hi")
+    )
+    r = ranges.join(cuts, "emp_id")
+    whole = r.where(F.col("_lo") > F.col("_cut")).groupBy("emp_id").agg(F.sum("_n").alias("_whole"))
+    straddling = r.where((F.col("_lo") <= F.col("_cut")) & (F.col("_hi") > F.col("_cut"))).select(
+        "emp_id", "_chunk", "_cut"
+    )
+    partial = (
+        events.join(straddling, ["emp_id", "_chunk"])
+        .where(F.col("seq") > F.col("_cut"))
+        .groupBy("emp_id")
+        .agg(F.count(F.lit(1)).alias("_part"))
+    )
+    return whole.join(partial, "emp_id", "full_outer").select(
+        "emp_id", (F.coalesce("_whole", F.lit(0)) + F.coalesce("_part", F.lit(0))).alias("_raises")
+    )
+
+
+def snapshot_from_annotated(employee: DataFrame, ann: DataFrame, chunk_seqs: int = DEFAULT_CHUNK_SEQS) -> DataFrame:
     """The new employee snapshot from the starting one and the annotated changes (see :func:`annotate_changes`)."""
     op, seq = F.col("op"), F.col("seq")
     applied_insert = (op == "insert") & (F.col("status") == "applied")
@@ -368,13 +399,10 @@ def snapshot_from_annotated(employee: DataFrame, ann: DataFrame) -> DataFrame:
         F.greatest(base_seq, F.when(after_base("last_salary"), F.col("last_salary.seq"))).alias("_salary_set_at"),
     )
 
-    married = ann.where((op == "marital") & (F.col("marital_status") == F.lit("Married"))).select("emp_id", "seq")
-    raises = (
-        married.join(summary.select("emp_id", "_salary_set_at"), "emp_id")
-        .where(F.col("seq") > F.col("_salary_set_at"))
-        .groupBy("emp_id")
-        .agg(F.count(F.lit(1)).alias("_raises"))
+    married = ann.where((op == "marital") & (F.col("marital_status") == F.lit("Married"))).select(
+        "emp_id", "seq", _seq_range(chunk_seqs).alias("_chunk")
     )
+    raises = _count_after(married, summary.select("emp_id", F.col("_salary_set_at").alias("_cut")))
     summary = summary.join(raises, "emp_id", "left").withColumn("_raises", F.coalesce(F.col("_raises"), F.lit(0)))
 
     # Original rows: kept unless the id was ever deleted, then updated.
@@ -494,7 +522,7 @@ def replay_and_publish(
         f"{out}/employee_change_status",
         mode,
     )
-    return publish(spark, snapshot_from_annotated(employee, annotated), "", f"{out}/employee", mode)
+    return publish(spark, snapshot_from_annotated(employee, annotated, chunk_seqs), "", f"{out}/employee", mode)
 
 
 def employee_change_status_job(spark: SparkSession, base: str) -> DataFrame:
