@@ -27,7 +27,7 @@ from staffwise.sources.tables import EMPLOYEE_CHANGE_SCHEMA, EMPLOYEE_COLUMNS, R
 # Logs and the kept-current employee table are stored in this many hash
 # buckets of emp_id; a micro-batch reads and rewrites only the buckets its
 # changes touch.
-DEFAULT_ID_BUCKETS = 256
+DEFAULT_ID_BUCKETS = 64
 
 
 def id_bucket(n_buckets: int, c: str = "emp_id") -> Column:
@@ -35,6 +35,11 @@ def id_bucket(n_buckets: int, c: str = "emp_id") -> Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(n_buckets)).cast("int")
 
 
+def _by_bucket(df: DataFrame, n_buckets: int) -> DataFrame:
+    """``df`` with its bucket column, shuffled so each bucket is written as one file, not one per task."""
+    return df.withColumn("bucket", id_bucket(n_buckets)).repartition("bucket")
+
+
 def watchable(path: str) -> str:
     """A path the file stream source can watch.
 
@@ -136,9 +141,9 @@ def stream_onboarding_messages(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.dropDuplicates(["seq"]).withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(f"{out}/inserts/batch_id={batch_id}")
+        _by_bucket(batch.dropDuplicates(["seq"]), n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out}/inserts/batch_id={batch_id}"
+        )
         logged = spark.read.parquet(f"{out}/inserts/batch_id={batch_id}")
         buckets = sorted(r.bucket for r in logged.select("bucket").distinct().collect())
         all_logged = spark.read.parquet(f"{out}/inserts").where(
@@ -207,7 +212,7 @@ def stream_employee_changes(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        _by_bucket(batch, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/changes/batch_id={batch_id}"
         )
         mine = spark.read.parquet(f"{out}/changes/batch_id={batch_id}")
@@ -230,7 +235,7 @@ def stream_employee_changes(
         manifest = _manifest(spark, out, before=batch_id)
         current = _bucket_rows(spark, employee, out, manifest, n_buckets, only=buckets)
         rewritten = current.join(touched, "emp_id", "left_anti").select(*EMPLOYEE_COLUMNS).unionByName(replayed)
-        rewritten.withColumn("bucket", id_bucket(n_buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        _by_bucket(rewritten, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/snapshot/batch_id={batch_id}"
         )
         spark.read.parquet(f"{work}/employee_change_status").write.mode("overwrite").parquet(
