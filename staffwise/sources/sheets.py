@@ -14,7 +14,7 @@ missing and how many fail their type, using exactly the same rules.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.session import new_output_dir
@@ -48,6 +48,36 @@ def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EMPLOYEE_SHEET_SCHEMA).parquet(path)
 
 
+# A spreadsheet holds at most this many rows, which bounds one exported file.
+SHEET_MAX_ROWS = 1_048_576
+
+
+def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sheet rows from spreadsheet exports saved as CSV (a header row, then one row per employee).
+
+    Returns the same columns as :func:`read_sheet_rows`: every value as text
+    (no inference), ``source_file`` the file's name and ``sheet_row`` the row
+    number in the sheet (the header is row 1). Each file is read whole by one
+    task (``multiLine``), which keeps its rows in order; a sheet cannot hold
+    more than ``SHEET_MAX_ROWS`` rows, so that task is bounded. Files are
+    read in parallel.
+    """
+    text_schema = EMPLOYEE_SHEET_SCHEMA[2:]
+    rows = (
+        spark.read.schema(text_schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+        .select("*", F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_pos"))
+    )
+    in_file = Window.partitionBy("source_file").orderBy("_pos")
+    return rows.select(
+        "source_file", (F.row_number().over(in_file) + 1).cast("int").alias("sheet_row"), *EMPLOYEE_COLUMNS
+    )
+
+
 def cleaned_text(c: str) -> Column:
     """Trimmed value, NULL when empty or a "no value" token."""
     v = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -63,3 +64,31 @@ def test_sheet_parse_rules(spark):
     assert (str(g.hire_date), g.attrition, g.age, g.marital_status) == ("2021-03-04", True, None, "Single")
     q = {(r.sheet_row, r.column_name) for r in sheets.quarantined_rows(raw).collect()}
     assert q == {(1, "salary"), (2, "age"), (3, "hire_date"), (4, "distance_km"), (5, "emp_id"), (7, "salary")}
+
+
+def test_sheet_exports_read_back_as_rows(spark, sf001, tmp_path):
+    raw = read_table(spark, sf001, "employee_sheet")
+    some = sorted({r.source_file for r in raw.select("source_file").distinct().collect()})[:3]
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    cols = [f.name for f in sheets.EMPLOYEE_SCHEMA.fields]
+
+    expected = []
+    for name in some:
+        part = raw.where(raw.source_file == name).dropDuplicates(["sheet_row"]).orderBy("sheet_row").collect()
+        with open(folder / name.replace(".xlsx", ".csv"), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh)
+            w.writerow(cols)
+            for i, r in enumerate(part):
+                w.writerow(["" if r[c] is None else r[c] for c in cols])
+                expected.append((name.replace(".xlsx", ".csv"), i + 2, *[r[c] for c in cols]))
+    got = sheets.read_sheet_exports(spark, str(folder))
+
+    def norm(v):
+        # An empty cell and a missing one read back the same.
+        return None if v in (None, "") else v
+
+    got_rows = sorted(tuple(norm(x) if i > 1 else x for i, x in enumerate(r)) for r in got.collect())
+    want_rows = sorted(tuple(norm(x) if i > 1 else x for i, x in enumerate(r)) for r in expected)
+    assert got_rows == want_rows
+    assert sheets.verify_sheet_import(got).count() == 16
