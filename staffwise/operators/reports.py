@@ -530,7 +530,8 @@ def dept_manager_summary(t: HRTables) -> DataFrame:
     """Per (manager, department name): active staff counted once per review.
 
     An employee with three reviews counts three times and unreviewed staff
-    not at all, as the department summary view has always read. The review
+    not at all: the summary weighs staff by review activity
+    (:func:`dept_summary_per_employee` counts each person once). The review
     join is replaced by per-employee sums, so the result is exact without
     shuffling review rows.
     """
@@ -628,8 +629,9 @@ def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
 def dept_employee_ranking(t: HRTables) -> DataFrame:
     """Rank active staff of each department name by truncated average manager rating.
 
-    Groups by (department name, full name) so namesakes merge, as the report
-    has always read. ``row_num`` breaks ties by name (NULL first);
+    Groups by (department name, full name), so namesakes in a department
+    merge; :func:`dept_employee_ranking_per_employee` keeps them apart.
+    ``row_num`` breaks ties by name (NULL first);
     ``dense_rnk`` gives equal averages equal ranks with no gaps.
     """
     groups = _staff_rating_groups(t, "full_name")

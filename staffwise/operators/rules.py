@@ -1,8 +1,8 @@
 """Business rules scored for the whole workforce at once.
 
-The rules were written to answer one id per call. Here each one answers for
-every id in one plan; an optional id argument only filters the result, after
-every company-wide average has been taken.
+Each rule answers for every id in one plan; an optional id argument only
+filters the result, after every company-wide average has been taken, so
+asking for one id gives exactly that id's row of the full answer.
 
 Company averages are one-row aggregates joined to the per-employee rows (a
 one-row side is the only thing ever broadcast here). The "newest review" is
