@@ -132,9 +132,11 @@ def stream_onboarding_messages(
     Every batch logs its inserts in hash buckets of emp_id, then recomputes
     the notices of the ids it touched from all inserts logged so far for
     them, reading only the touched buckets (precedence is by seq, not by
-    arrival), and appends them under ``out/notices``. A later notice for a
-    seq supersedes an earlier one; :func:`onboarding_notices_table` reads
-    the current notice of every seq.
+    arrival). It appends under ``out/notices`` only notices that are new or
+    differ from the one already emitted for that seq: a redelivered insert
+    yields nothing new, and a late insert with an earlier seq yields the
+    correction of the notice it changes. :func:`onboarding_notices_table`
+    reads the current notice of every seq.
     """
     inserts = _read_stream(spark, source, EMPLOYEE_CHANGE_SCHEMA, max_files).where(F.col("op") == "insert")
 
@@ -153,16 +155,32 @@ def stream_onboarding_messages(
         history = all_logged.join(touched, all_logged.emp_id.eqNullSafe(touched.emp_id), "left_semi").select(
             *[f.name for f in EMPLOYEE_CHANGE_SCHEMA.fields]
         )
-        ch.onboarding_messages(employee, history).write.mode("overwrite").parquet(f"{out}/notices/batch_id={batch_id}")
+        fresh = ch.onboarding_messages(employee, history)
+        prior = _batches_so_far(spark, f"{out}/notices", batch_id - 1)
+        if prior is not None:
+            emitted = _latest_per_key(prior.where(F.col("bucket").isin(buckets)), "seq", NOTICE_COLUMNS)
+            same = (
+                (fresh.seq == emitted.seq)
+                & fresh.emp_id.eqNullSafe(emitted.emp_id)
+                & (fresh.status == emitted.status)
+                & fresh.message.eqNullSafe(emitted.message)
+            )
+            fresh = fresh.join(emitted, same, "left_anti")
+        _by_bucket(fresh, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out}/notices/batch_id={batch_id}"
+        )
 
     w = inserts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
+NOTICE_COLUMNS = ["seq", "emp_id", "status", "message"]
+
+
 def onboarding_notices_table(spark: SparkSession, out: str) -> DataFrame:
     """The current notice of every insert seq emitted so far."""
-    return _latest_per_key(spark.read.parquet(f"{out}/notices"), "seq", ["seq", "emp_id", "status", "message"])
+    return _latest_per_key(spark.read.parquet(f"{out}/notices"), "seq", NOTICE_COLUMNS)
 
 
 def stream_onboarding_messages_job(spark: SparkSession, base: str) -> DataFrame:

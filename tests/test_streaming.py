@@ -74,6 +74,8 @@ def test_stream_onboarding_survives_restart(spark, sf0001):
     feeds.stream_onboarding_messages(spark, t.employee, src, out, ck, max_files=1).awaitTermination()
     got = feeds.onboarding_notices_table(spark, out).select("seq", "emp_id", "status", "message")
     assert _rows(got) == _rows(changes.onboarding_messages(t.employee, t.employee_change))
+    emitted = spark.read.parquet(f"{out}/notices").select("seq", "emp_id", "status", "message")
+    assert emitted.count() == emitted.distinct().count()
 
 
 def test_stream_reviews_by_month_survives_restart(spark, sf0001):
