@@ -86,11 +86,14 @@ def is_held_out(emp_id: str) -> Column:
 def attrition_features(t: HRTables) -> DataFrame:
     """One row per distinct emp_id: employee attributes, review means, history counters, and the label.
 
+    Attributes come from one of the id's rows, the smallest, so reruns build
+    the same features.
+
     ``label`` is 1.0 if any row of the id records a leaver, 0.0 if its known
     rows are all active, NULL if attrition is unknown.
     """
     emp = t.employee.groupBy("emp_id").agg(
-        F.first(
+        F.min(
             F.struct(
                 *CATEGORICAL,
                 "age",
@@ -100,8 +103,7 @@ def attrition_features(t: HRTables) -> DataFrame:
                 "dept_id",
                 F.col("overtime").cast("double").alias("overtime_flag"),
                 F.year("hire_date").cast("double").alias("hire_year"),
-            ),
-            ignorenulls=True,
+            )
         ).alias("e"),
         F.max(F.col("attrition").cast("double")).alias("label"),
     )
