@@ -3,8 +3,10 @@
 A person's manager is the manager of their department (the smallest
 department id among their rows). Above the first step, every link in a
 chain is a department manager, so the walk itself only ever visits the
-manager set, which is bounded by the department table. The walk runs as a
-few joins over that small set; the per-employee part is one join at the end.
+manager set, which is bounded by the department table. The walk runs as one
+join per link over that small set, each step written to the checkpoint
+folder so the plan never deepens, and stops when every chain has ended; the
+per-employee part is one join at the end.
 """
 
 from __future__ import annotations
@@ -12,12 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.session import work_dir
 from staffwise.sources.tables import HRTables
 
-# Cut the walk's lineage every this many steps (a large department table
-# could otherwise build a deep plan).
-_CHECKPOINT_EVERY = 8
-
 
 def manager_of(t: HRTables) -> DataFrame:
     """Per emp_id: ``next_id``, the manager of the department with its smallest dept_id (may be NULL)."""
@@ -61,9 +60,14 @@ def reporting_chain(t: HRTables) -> DataFrame:
             F.lit(False).alias("done"),
         )
     )
+    # A chain visits each manager at most once, so it has at most as many
+    # links as there are departments; the loop ends as soon as every walk has.
     max_steps = t.department.count()
-    spark = t.spark
-    for i in range(max_steps):
+    work_dir(t.spark)
+    walks = walks.checkpoint()
+    for _ in range(max_steps):
+        if walks.where(~F.col("done")).isEmpty():
+            break
         nxt = walks.join(links, "cur", "left")
         stop = (
             F.col("done")
@@ -77,12 +81,7 @@ def reporting_chain(t: HRTables) -> DataFrame:
             F.when(stop, F.col("cur")).otherwise(F.col("nxt")).alias("cur"),
             F.when(stop, F.col("chain")).otherwise(F.concat(F.col("chain"), F.array(F.col("nxt")))).alias("chain"),
             stop.alias("done"),
-        )
-        if (i + 1) % _CHECKPOINT_EVERY == 0:
-            from staffwise.session import work_dir
-
-            work_dir(spark)
-            walks = walks.checkpoint()
+        ).checkpoint()
     walks = walks.select(
         "start", "excl", F.size("chain").cast("long").alias("levels"), F.element_at("chain", -1).alias("top")
     )
