@@ -15,13 +15,16 @@ in ``seq`` order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from staffwise.operators import changes as ch
 from staffwise.session import new_output_dir
-from staffwise.sources.tables import EMPLOYEE_CHANGE_SCHEMA, EMPLOYEE_COLUMNS, REVIEW_SCHEMA, read_table
+from staffwise.sources.tables import EMPLOYEE_CHANGE_SCHEMA, EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, REVIEW_SCHEMA, read_table
 
 
 # Logs and the kept-current employee table are stored in this many hash
@@ -289,7 +292,11 @@ def _manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[
 def _bucket_rows(
     spark: SparkSession, employee: DataFrame, out: str, manifest: dict[int, int], n_buckets: int, only=None
 ) -> DataFrame:
-    """Current rows of the given buckets (all when ``only`` is None): rewritten ones from their batch, the rest from the start."""
+    """Current rows of the given buckets (all when ``only`` is None): rewritten ones from their batch, the rest from the start.
+
+    Only the batch folders the manifest points to are read (at most one per
+    bucket), so reads do not slow down as batches accumulate.
+    """
     wanted = set(range(n_buckets)) if only is None else set(only)
     written = {b: v for b, v in manifest.items() if b in wanted}
     base = employee.where(id_bucket(n_buckets).isin(sorted(wanted - set(written)))).select(*EMPLOYEE_COLUMNS)
@@ -298,12 +305,15 @@ def _bucket_rows(
     by_version: dict[int, list[int]] = {}
     for b, v in written.items():
         by_version.setdefault(v, []).append(b)
-    cond = None
-    for v, bs in by_version.items():
-        c = (F.col("batch_id") == v) & F.col("bucket").isin(sorted(bs))
-        cond = c if cond is None else cond | c
-    snap = spark.read.parquet(f"{out}/snapshot").where(cond).select(*EMPLOYEE_COLUMNS)
-    return base.unionByName(snap)
+    schema = EMPLOYEE_SCHEMA.fields + [StructField("bucket", IntegerType())]
+    parts = [
+        spark.read.schema(StructType(schema))
+        .parquet(f"{out}/snapshot/batch_id={v}")
+        .where(F.col("bucket").isin(sorted(bs)))
+        .select(*EMPLOYEE_COLUMNS)
+        for v, bs in sorted(by_version.items())
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts, base)
 
 
 def current_snapshot(spark: SparkSession, employee: DataFrame, out: str, n_buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
