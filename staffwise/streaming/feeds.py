@@ -19,7 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from staffwise.operators import changes as ch
@@ -43,6 +43,44 @@ def _by_bucket(df: DataFrame, n_buckets: int) -> DataFrame:
     return df.withColumn("bucket", id_bucket(n_buckets)).repartition("bucket")
 
 
+def _log_batch(df: DataFrame, path: str, batch_id: int, n_buckets: int) -> list[int]:
+    """Append one micro-batch to a log laid out bucket first (``bucket=<b>/batch_id=<id>``).
+
+    Only this batch's partitions are replaced, so a replayed batch rewrites
+    exactly what it wrote before. Returns the buckets the batch holds (at
+    most ``n_buckets`` numbers).
+    """
+    rows = _by_bucket(df, n_buckets).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(
+        path
+    )
+    return sorted(r.bucket for r in df.select(id_bucket(n_buckets).alias("bucket")).distinct().collect())
+
+
+def _read_log(
+    spark: SparkSession, path: str, schema: StructType, buckets: list[int], upto: int | None = None, only: int | None = None
+) -> DataFrame:
+    """Rows of the given buckets of a bucket-first log, up to (or exactly at) a batch id.
+
+    Only those buckets' folders are listed, however many batches the log
+    holds; buckets with nothing logged yet read as empty.
+    """
+    full = StructType(schema.fields + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
+    if not buckets:
+        return spark.createDataFrame([], full)
+    # One glob over the wanted bucket folders; it matches only those that exist.
+    pattern = f"{path}/bucket={{{','.join(str(b) for b in buckets)}}}"
+    try:
+        df = spark.read.schema(full).option("basePath", path).parquet(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    if upto is not None:
+        df = df.where(F.col("batch_id") <= upto)
+    if only is not None:
+        df = df.where(F.col("batch_id") == only)
+    return df
+
+
 def watchable(path: str) -> str:
     """A path the file stream source can watch.
 
@@ -146,32 +184,24 @@ def stream_onboarding_messages(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _by_bucket(batch.dropDuplicates(["seq"]), n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{out}/inserts/batch_id={batch_id}"
-        )
-        logged = spark.read.parquet(f"{out}/inserts/batch_id={batch_id}")
-        buckets = sorted(r.bucket for r in logged.select("bucket").distinct().collect())
-        all_logged = spark.read.parquet(f"{out}/inserts").where(
-            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)
-        )
+        buckets = _log_batch(batch.dropDuplicates(["seq"]), f"{out}/inserts", batch_id, n_buckets)
+        logged = _read_log(spark, f"{out}/inserts", EMPLOYEE_CHANGE_SCHEMA, buckets, only=batch_id)
+        all_logged = _read_log(spark, f"{out}/inserts", EMPLOYEE_CHANGE_SCHEMA, buckets, upto=batch_id)
         touched = logged.select("emp_id").distinct()
         history = all_logged.join(touched, all_logged.emp_id.eqNullSafe(touched.emp_id), "left_semi").select(
             *[f.name for f in EMPLOYEE_CHANGE_SCHEMA.fields]
         )
         fresh = ch.onboarding_messages(employee, history)
-        prior = _batches_so_far(spark, f"{out}/notices", batch_id - 1)
-        if prior is not None:
-            emitted = _latest_per_key(prior.where(F.col("bucket").isin(buckets)), "seq", NOTICE_COLUMNS)
-            same = (
-                (fresh.seq == emitted.seq)
-                & fresh.emp_id.eqNullSafe(emitted.emp_id)
-                & (fresh.status == emitted.status)
-                & fresh.message.eqNullSafe(emitted.message)
-            )
-            fresh = fresh.join(emitted, same, "left_anti")
-        _by_bucket(fresh, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{out}/notices/batch_id={batch_id}"
+        prior = _read_log(spark, f"{out}/notices", NOTICE_SCHEMA, buckets, upto=batch_id - 1)
+        emitted = _latest_per_key(prior, "seq", NOTICE_COLUMNS)
+        same = (
+            (fresh.seq == emitted.seq)
+            & fresh.emp_id.eqNullSafe(emitted.emp_id)
+            & (fresh.status == emitted.status)
+            & fresh.message.eqNullSafe(emitted.message)
         )
+        fresh = fresh.join(emitted, same, "left_anti")
+        _log_batch(fresh, f"{out}/notices", batch_id, n_buckets)
 
     w = inserts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
@@ -179,6 +209,14 @@ def stream_onboarding_messages(
 
 
 NOTICE_COLUMNS = ["seq", "emp_id", "status", "message"]
+NOTICE_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("emp_id", StringType()),
+        StructField("status", StringType()),
+        StructField("message", StringType()),
+    ]
+)
 
 
 def onboarding_notices_table(spark: SparkSession, out: str) -> DataFrame:
@@ -215,7 +253,7 @@ def stream_employee_changes(
     ``n_buckets`` hash buckets of emp_id, and a manifest per batch records
     which batch last wrote each bucket. Each batch:
 
-    1. logs its changes under ``out/changes/batch_id=<id>/bucket=<b>``;
+    1. logs its changes under ``out/changes/bucket=<b>/batch_id=<id>``;
     2. replays, for the ids it touches only, their starting rows and every
        change logged so far for them (in seq order, copies once), reading
        only the touched buckets of the log, so late and redelivered changes
@@ -233,15 +271,11 @@ def stream_employee_changes(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _by_bucket(batch, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{out}/changes/batch_id={batch_id}"
-        )
-        mine = spark.read.parquet(f"{out}/changes/batch_id={batch_id}")
+        all_buckets = _log_batch(batch, f"{out}/changes", batch_id, n_buckets)
+        mine = _read_log(spark, f"{out}/changes", EMPLOYEE_CHANGE_SCHEMA, all_buckets, only=batch_id)
         with_id = mine.where(F.col("emp_id").isNotNull())
         buckets = sorted(r.bucket for r in with_id.select("bucket").distinct().collect())
-        logged = spark.read.parquet(f"{out}/changes").where(
-            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)
-        )
+        logged = _read_log(spark, f"{out}/changes", EMPLOYEE_CHANGE_SCHEMA, buckets, upto=batch_id)
         touched = with_id.select("emp_id").distinct()
         change_cols = [f.name for f in EMPLOYEE_CHANGE_SCHEMA.fields]
         their_changes = (
