@@ -59,6 +59,7 @@ def _check_replay(spark, employee, department, feed, chunk_seqs):
     assert _rows(got.select(*EMPLOYEE_COLUMNS)) == exp
     st = changes.employee_change_status(employee, department, feed, chunk_seqs=chunk_seqs)
     assert _rows(st) == sorted([tuple(_norm(x) for x in s) for s in exp_status], key=_key)
+    assert {r.status for r in st.collect()} <= set(changes.STATUSES)
 
 
 @pytest.mark.parametrize("chunk_seqs", [3, changes.DEFAULT_CHUNK_SEQS])
