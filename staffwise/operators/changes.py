@@ -26,7 +26,7 @@ from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, HRTables
 
 # Width of the seq ranges the presence scan is split into. Each window of
 # the scan holds at most this many changes of one id.
-DEFAULT_CHUNK_SEQS = 1 << 16
+DEFAULT_CHUNK_SEQS = 1 << 14
 
 # Every outcome a replayed change can have, in the order they are tested.
 STATUSES = ("missing_id", "duplicate_id", "unknown_employee", "unknown_department", "applied")
