@@ -31,12 +31,28 @@ from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
 # ---------------------------------------------------------------- everyone
 
 
+def _per_lookup_key(rows: DataFrame, lookup: DataFrame, key: str, by: list[str], aggs: list) -> DataFrame:
+    """Aggregate ``rows`` per (``key``, *by*) first, then join the small result to ``lookup`` on ``key``.
+
+    One department can hold a third of all staff; aggregating before the
+    lookup join keeps that department from reaching one task, whether or not
+    the lookup is small enough to broadcast.
+    """
+    return rows.groupBy(key, *by).agg(*aggs).join(lookup, key)
+
+
 def dept_payroll(t: HRTables) -> DataFrame:
     """Headcount and total payroll per department name, largest payroll first."""
+    per_dept = _per_lookup_key(
+        t.employee,
+        t.department,
+        "dept_id",
+        [],
+        [F.count("emp_id").alias("_n"), F.sum(F.col("salary").cast("long")).alias("_s")],
+    )
     return (
-        t.employee.join(t.department, "dept_id")
-        .groupBy("dept_name")
-        .agg(F.count("emp_id").alias("n_employees"), F.sum(F.col("salary").cast("long")).alias("total_salary"))
+        per_dept.groupBy("dept_name")
+        .agg(F.sum("_n").alias("n_employees"), F.sum("_s").alias("total_salary"))
         .orderBy(F.desc_nulls_last("total_salary"))
     )
 
@@ -51,14 +67,22 @@ ORDER BY total_salary DESC NULLS LAST
 
 def dept_salary_stats(t: HRTables) -> DataFrame:
     """Highest, lowest and truncated average salary per department name."""
-    return (
-        t.employee.join(t.department, "dept_id")
-        .groupBy("dept_name")
-        .agg(
-            F.max("salary").alias("max_salary"),
-            F.min("salary").alias("min_salary"),
-            iavg("salary").alias("avg_salary"),
-        )
+    per_dept = _per_lookup_key(
+        t.employee,
+        t.department,
+        "dept_id",
+        [],
+        [
+            F.max("salary").alias("_max"),
+            F.min("salary").alias("_min"),
+            F.sum(F.col("salary").cast("long")).alias("_s"),
+            F.count("salary").alias("_c"),
+        ],
+    )
+    return per_dept.groupBy("dept_name").agg(
+        F.max("_max").alias("max_salary"),
+        F.min("_min").alias("min_salary"),
+        long_div(F.sum("_s"), F.sum("_c")).alias("avg_salary"),
     )
 
 
@@ -113,12 +137,8 @@ FROM employee
 
 def dept_headcount(t: HRTables) -> DataFrame:
     """Employee rows per department name, smallest first."""
-    return (
-        t.employee.join(t.department, "dept_id")
-        .groupBy("dept_name")
-        .agg(F.count(F.lit(1)).alias("n_employees"))
-        .orderBy("n_employees")
-    )
+    per_dept = _per_lookup_key(t.employee, t.department, "dept_id", [], [F.count(F.lit(1)).alias("_n")])
+    return per_dept.groupBy("dept_name").agg(F.sum("_n").alias("n_employees")).orderBy("n_employees")
 
 
 DEPT_HEADCOUNT_SQL = """
@@ -333,11 +353,11 @@ LEAST_SATISFIED_ROLE_SQL = _role_with_most_sql(1)
 
 def gender_by_dept(t: HRTables) -> DataFrame:
     """Active male and female headcount per department name, largest first."""
+    rows = t.employee.where(active_filter() & F.col("gender").isin("Male", "Female"))
+    per_dept = _per_lookup_key(rows, t.department, "dept_id", ["gender"], [F.count(F.lit(1)).alias("_n")])
     return (
-        t.employee.where(active_filter() & F.col("gender").isin("Male", "Female"))
-        .join(t.department, "dept_id")
-        .groupBy("dept_name", "gender")
-        .agg(F.count(F.lit(1)).alias("n_employees"))
+        per_dept.groupBy("dept_name", "gender")
+        .agg(F.sum("_n").alias("n_employees"))
         .orderBy(F.desc("n_employees"))
     )
 
@@ -410,12 +430,9 @@ FROM employee WHERE attrition = false AND distance_km > 35
 
 def headcount_by_dept_state(t: HRTables) -> DataFrame:
     """Active headcount per department name and state."""
-    return (
-        t.employee.where(active_filter() & F.col("state").isNotNull())
-        .join(t.department, "dept_id")
-        .groupBy("dept_name", "state")
-        .agg(F.count(F.lit(1)).alias("n_employees"))
-    )
+    rows = t.employee.where(active_filter() & F.col("state").isNotNull())
+    per_dept = _per_lookup_key(rows, t.department, "dept_id", ["state"], [F.count(F.lit(1)).alias("_n")])
+    return per_dept.groupBy("dept_name", "state").agg(F.sum("_n").alias("n_employees"))
 
 
 HEADCOUNT_BY_DEPT_STATE_SQL = """
@@ -428,11 +445,16 @@ GROUP BY d.dept_name, e.state
 
 def salary_by_education(t: HRTables) -> DataFrame:
     """Truncated average salary of active staff per education level, highest first."""
+    per_level = _per_lookup_key(
+        t.employee.where(active_filter()),
+        t.education_level,
+        "edu_id",
+        [],
+        [F.sum(F.col("salary").cast("long")).alias("_s"), F.count("salary").alias("_c")],
+    )
     return (
-        t.employee.where(active_filter())
-        .join(t.education_level, "edu_id")
-        .groupBy("education_level")
-        .agg(iavg("salary").alias("avg_salary"))
+        per_level.groupBy("education_level")
+        .agg(long_div(F.sum("_s"), F.sum("_c")).alias("avg_salary"))
         .orderBy(F.desc_nulls_last("avg_salary"))
     )
 

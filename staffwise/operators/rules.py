@@ -33,12 +33,16 @@ def attrition_rate(t: HRTables, dept_id: int | None = None, message: bool = Fals
     """Percent of leavers among rows of known status, per department id with employees.
 
     Departments that share a name stay separate. NULL when no row of the
-    department has a known status. ``message=True`` adds a sentence for people.
+    department has a known status. Employees are counted per department id
+    before the department names are joined, so a department holding a large
+    share of staff never meets the lookup row by row. ``message=True`` adds
+    a sentence for people.
     """
-    out = (
-        t.employee.join(t.department, "dept_id")
-        .groupBy("dept_id", "dept_name")
-        .agg(pct(F.count_if(F.col("attrition")), F.count("attrition")).alias("attrition_pct"))
+    per_dept = t.employee.groupBy("dept_id").agg(
+        F.count_if(F.col("attrition")).alias("_left"), F.count("attrition").alias("_known")
+    )
+    out = per_dept.join(t.department, "dept_id").select(
+        "dept_id", "dept_name", pct(F.col("_left"), F.col("_known")).alias("attrition_pct")
     )
     if message:
         out = out.withColumn(
