@@ -176,14 +176,22 @@ def satisfaction_by_dept(t: HRTables) -> DataFrame:
     """Per department name: reviews of active staff and the truncated average of each satisfaction rating.
 
     Every joined review row counts, as in the rating reports; reviews are
-    first reduced to per-employee sums.
+    first reduced to per-employee sums and those to per-department sums
+    before department names are joined.
     """
     aggs = [F.count(F.lit(1)).alias("n_rev")]
     for c in SATISFACTION_COLUMNS:
         aggs += [F.sum(F.col(c).cast("long")).alias(f"s_{c}"), F.count(c).alias(f"c_{c}")]
     per_emp = t.review.groupBy("emp_id").agg(*aggs)
-    j = t.employee.where(active_filter()).join(t.department, "dept_id").join(per_emp, "emp_id")
-    return j.groupBy("dept_name").agg(
+    sums = ["n_rev"] + [f"{k}_{c}" for c in SATISFACTION_COLUMNS for k in ("s", "c")]
+    per_dept = (
+        t.employee.where(active_filter())
+        .join(per_emp, "emp_id")
+        .groupBy("dept_id")
+        .agg(*[F.sum(x).alias(x) for x in sums])
+        .join(t.department, "dept_id")
+    )
+    return per_dept.groupBy("dept_name").agg(
         F.sum("n_rev").alias("n_reviews"),
         *[long_div(F.sum(f"s_{c}"), F.sum(f"c_{c}")).alias(f"avg_{c}") for c in SATISFACTION_COLUMNS],
     )

@@ -559,15 +559,24 @@ def dept_manager_summary(t: HRTables) -> DataFrame:
     """
     per_emp = per_employee_reviews(t.review)
     salary = F.col("salary").cast("long")
-    joined = t.employee.where(active_filter()).join(per_emp, "emp_id").join(t.department, "dept_id")
-    return joined.groupBy("manager_id", "dept_name").agg(
-        F.sum("n_rev").alias("n_employees"),
-        F.sum(salary * F.col("n_rev")).alias("total_salary"),
-        long_div(
-            F.sum(salary * F.col("n_rev")),
-            F.sum(F.when(F.col("salary").isNotNull(), F.col("n_rev")).otherwise(0)),
-        ).alias("avg_salary"),
-        long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"),
+    per_dept = _per_lookup_key(
+        t.employee.where(active_filter()).join(per_emp, "emp_id"),
+        t.department,
+        "dept_id",
+        [],
+        [
+            F.sum("n_rev").alias("_n"),
+            F.sum(salary * F.col("n_rev")).alias("_pay"),
+            F.sum(F.when(F.col("salary").isNotNull(), F.col("n_rev")).otherwise(0)).alias("_paid"),
+            F.sum("sum_rating").alias("_sr"),
+            F.sum("cnt_rating").alias("_cr"),
+        ],
+    )
+    return per_dept.groupBy("manager_id", "dept_name").agg(
+        F.sum("_n").alias("n_employees"),
+        F.sum("_pay").alias("total_salary"),
+        long_div(F.sum("_pay"), F.sum("_paid")).alias("avg_salary"),
+        long_div(F.sum("_sr"), F.sum("_cr")).alias("avg_rating"),
     )
 
 
@@ -635,16 +644,17 @@ FROM pay LEFT JOIN rat ON pay.manager_id IS NOT DISTINCT FROM rat.manager_id AND
 def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
     """Active staff joined to department and reviews, summed per (dept_name, group_key)."""
     per_emp = per_employee_reviews(t.review)
-    return (
-        t.employee.where(active_filter())
-        .withColumn("full_name", full_name())
-        .join(t.department, "dept_id")
-        .join(per_emp, "emp_id")
-        .groupBy("dept_name", group_key)
-        .agg(
-            long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"),
-            *([F.min("full_name").alias("full_name")] if group_key != "full_name" else []),
-        )
+    names = [F.min("full_name").alias("full_name")] if group_key != "full_name" else []
+    per_dept = _per_lookup_key(
+        t.employee.where(active_filter()).withColumn("full_name", full_name()).join(per_emp, "emp_id"),
+        t.department,
+        "dept_id",
+        [group_key],
+        [F.sum("sum_rating").alias("_sr"), F.sum("cnt_rating").alias("_cr"), *names],
+    )
+    return per_dept.groupBy("dept_name", group_key).agg(
+        long_div(F.sum("_sr"), F.sum("_cr")).alias("avg_rating"),
+        *([F.min("full_name").alias("full_name")] if names else []),
     )
 
 
