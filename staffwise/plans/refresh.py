@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from staffwise.operators import approx, audits, hierarchy, insights, reports, rules
 from staffwise.session import new_output_dir
@@ -96,3 +97,18 @@ def hr_report_refresh(t: HRTables, out: str, parallel_jobs: int = 8) -> DataFram
 
 def hr_report_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     return hr_report_refresh(load_tables(spark, base), new_output_dir(spark, "hr_report_refresh"))
+
+
+def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One report of a published refresh run.
+
+    Refuses runs without a manifest (a refresh that stopped before
+    publishing) and reports the manifest does not list.
+    """
+    try:
+        listed = {r.report_name for r in spark.read.parquet(f"{out}/_manifest").select("report_name").collect()}
+    except AnalysisException as exc:
+        raise ValueError(f"{out} is not a published refresh run") from exc
+    if name not in listed:
+        raise KeyError(f"report {name!r} is not published in {out}")
+    return spark.read.parquet(f"{out}/{name}")

@@ -131,7 +131,11 @@ def test_refresh_publishes_every_report(spark, sf001):
     manifest = {r.report_name: r.n_rows for r in refresh.hr_report_refresh(t, out).collect()}
     assert set(manifest) == set(refresh.REPORTS)
     assert manifest["dept_payroll"] == reports.dept_payroll(t).count()
-    assert _rows(spark.read.parquet(f"{out}/dept_payroll")) == _rows(reports.dept_payroll(t))
+    assert _rows(refresh.read_published(spark, out, "dept_payroll")) == _rows(reports.dept_payroll(t))
+    with pytest.raises(KeyError):
+        refresh.read_published(spark, out, "not_a_report")
+    with pytest.raises(ValueError):
+        refresh.read_published(spark, tempfile.mkdtemp(prefix="unpublished-"), "dept_payroll")
 
 
 def test_profile_agrees_with_rules(spark, sf001):
