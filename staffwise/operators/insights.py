@@ -204,3 +204,40 @@ FROM employee e JOIN department d ON e.dept_id = d.dept_id JOIN review r ON r.em
 WHERE e.attrition = false
 GROUP BY d.dept_name
 """
+
+
+def dept_turnover_by_year(t: HRTables) -> DataFrame:
+    """Per department name and hire year: rows hired, rows of known status, leavers, and the leaver share.
+
+    Employee rows are counted per (dept_id, hire year) before department
+    names are joined; departments sharing a name merge.
+    """
+    per_dept = (
+        t.employee.where(F.col("hire_date").isNotNull())
+        .groupBy("dept_id", F.year("hire_date").alias("hire_year"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count("attrition").alias("_known"),
+            F.count_if(F.col("attrition")).alias("_left"),
+        )
+        .join(t.department, "dept_id")
+    )
+    return (
+        per_dept.groupBy("dept_name", "hire_year")
+        .agg(
+            F.sum("_n").alias("n_employees"),
+            F.sum("_known").alias("n_known"),
+            F.sum("_left").alias("n_leavers"),
+        )
+        .withColumn("attrition_pct", pct(F.col("n_leavers"), F.col("n_known")))
+    )
+
+
+DEPT_TURNOVER_BY_YEAR_SQL = """
+SELECT d.dept_name, CAST(year(e.hire_date) AS INTEGER) AS hire_year, COUNT(*) AS n_employees,
+       COUNT(e.attrition) AS n_known, COUNT(*) FILTER (WHERE e.attrition) AS n_leavers,
+       100.0 * COUNT(*) FILTER (WHERE e.attrition) / NULLIF(COUNT(e.attrition), 0) AS attrition_pct
+FROM employee e JOIN department d ON e.dept_id = d.dept_id
+WHERE e.hire_date IS NOT NULL
+GROUP BY d.dept_name, 2
+"""

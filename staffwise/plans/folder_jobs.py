@@ -84,3 +84,4 @@ promotion_backlog_by_dept = on_folder(insights.promotion_backlog_by_dept)
 review_coverage_by_year = on_folder(insights.review_coverage_by_year)
 salary_band_by_education = on_folder(insights.salary_band_by_education)
 satisfaction_by_dept = on_folder(insights.satisfaction_by_dept)
+dept_turnover_by_year = on_folder(insights.dept_turnover_by_year)

@@ -67,6 +67,7 @@ REPORTS = {
     "review_coverage_by_year": insights.review_coverage_by_year,
     "salary_band_by_education": insights.salary_band_by_education,
     "satisfaction_by_dept": insights.satisfaction_by_dept,
+    "dept_turnover_by_year": insights.dept_turnover_by_year,
 }
 
 
