@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.llm import pieces, quality, sharding, simhash
+from staffwise.llm import passages, pieces, quality, sharding, simhash, windows
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,3 +29,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as checksums."""
     return pieces.document_pieces(read(spark, folder, "documents"), pieces.load_model())
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte passages removed from each document because an earlier one has them."""
+    return passages.document_passages(read(spark, folder, "documents"))
+
+
+def document_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Word windows removed from each document because an earlier one has them."""
+    return windows.document_windows(read(spark, folder, "documents"))
