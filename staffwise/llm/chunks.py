@@ -116,8 +116,8 @@ class Sketch:
 
 def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, slice]]:
     """The slices of ascending 64-bit keys that fall into each of equal ranges."""
-    step = np.uint64(2**64 // ranges)
-    cuts = [0, *np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) * step).tolist(), len(keys)]
+    bounds = np.array([k * 2**64 // ranges for k in range(1, ranges)], dtype=np.uint64)
+    cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
         if b > a:
             yield k, slice(a, b)
