@@ -191,7 +191,7 @@ def _remove(table: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 12 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 4 << 20) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and the kept bytes of every document.
 
     chunk_bytes: text that one task holds at a time.
