@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.llm import pieces, quality, simhash
+from staffwise.llm import line_templates, pieces, quality, simhash, templates
 from staffwise.session import new_output_dir
 
 
@@ -17,12 +17,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.clean(docs)
 
 
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without lines whose template earlier documents have."""
+    return line_templates.drop_recurring_lines(spark, docs)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
     groups = simhash.near_duplicate_groups(spark, docs).where("doc_id = component_id").select("doc_id")
     return docs.join(groups, "doc_id", "left_semi")
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return docs.join(templates.benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids, spans and decoded text of every document."""
     return pieces.encode_documents(docs, pieces.load_model())
@@ -30,7 +41,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("line dedup", drop_recurring_lines),
     ("near duplicates", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("pieces", encode),
 ]
 

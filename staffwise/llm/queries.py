@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.llm import passages, pieces, quality, sharding, simhash, windows
+from staffwise.llm import (
+    context_tree,
+    line_templates,
+    passages,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    templates,
+    toxicity,
+    windows,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -39,3 +50,23 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Word windows removed from each document because an earlier one has them."""
     return windows.document_windows(read(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    return templates.benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by compression distance."""
+    return toxicity.document_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a context tree learned from the corpus."""
+    return context_tree.document_scores(spark, read(spark, folder, "documents"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.document_lines(spark, read(spark, folder, "documents"))
