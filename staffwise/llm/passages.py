@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.chunks import Sketch, by_range, first_owner, in_chunks, in_order
-from staffwise.llm.hashing import pack, pack_numbers, span_hashes, unpack, unpack_numbers
+from staffwise.llm.hashing import mixed, pack, pack_numbers, span_hashes, unpack, unpack_numbers
 
 LENGTH = 50
 GRAM = 24
@@ -73,7 +73,8 @@ class Runs:
             anchors.append(hashes[anchor[inside[head]]])
         joined = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
         self.first, self.last = joined(firsts, np.int64), joined(lasts, np.int64)
-        self.anchors = joined(anchors, np.uint64)
+        # Anchors are smallest hashes, so most are low; mixed again, they spread evenly over the ranges.
+        self.anchors = mixed(joined(anchors, np.uint64) + np.uint64(1))
         self.owners = numbers[np.searchsorted(self.cuts, self.first, "right") - 1] if len(self.first) else self.first
 
     def hashes(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
