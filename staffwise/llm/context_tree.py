@@ -8,8 +8,8 @@ never seen predicts like the next shorter one.
 
 The tree is never in one place. Chunks of documents send their distinct byte strings
 with training counts to the tasks that own the last two context bytes; these build their
-branches and send back the code length of every string asked for. Only the weights above
-the second byte, of fixed size, go to all tasks.
+branches and send back the code length of every string asked for. Only the nodes above
+the second byte, of fixed size, go to all of these tasks.
 
 Texts are lower-cased (A to Z) and their words joined by single spaces, with an end mark.
 Defined results for unusual rows: a null or empty text is the end mark alone; rows with
@@ -18,21 +18,24 @@ equal ids are scored one by one; a null id counts as training text.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.chunks import in_chunks, in_order
 from staffwise.llm.hashing import pack, pack_numbers, span_hashes, unpack, unpack_numbers
-from staffwise.session import new_output_dir
 
 DEPTH = 6
 END = 10
+ANSWER = pa.schema(
+    [("chunk", pa.int32()), ("part", pa.int32()), ("values", pa.binary()), ("tokens", pa.int64()), ("vocabulary", pa.int64())]
+)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -156,9 +159,7 @@ def _sent(chunk: int, keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -
     return [(chunk, int(parts[at[0]]), pack(keys[at]), pack_numbers(counts[at])) for at in np.split(order, cuts) if len(at)]
 
 
-def score_texts(
-    spark: SparkSession, docs: DataFrame, held_out: Callable[[int | None], bool], chunk_bytes: int = 6 << 20
-) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_bytes: int = 6 << 20) -> DataFrame:
     """Per document: held_out, its token figures, and its log10 probability by token counts (base_score) and by the tree (score).
 
     held_out: whether the document with this id is kept out of the training text.
@@ -175,9 +176,7 @@ def score_texts(
         rows = _sent(chunk, strings, count, branch_of(strings, ranges)) + _sent(chunk, words, seen, owner_of(words, ranges))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["chunk", "part", "keys", "counts"])
 
-    path = new_output_dir(spark, "context_tree")
-    chunks.docs.groupBy("chunk").applyInArrow(ask, "chunk int, part int, keys binary, counts binary").write.parquet(path)
-    asked = spark.read.parquet(path)
+    asked = chunks.docs.groupBy("chunk").applyInArrow(ask, "chunk int, part int, keys binary, counts binary")
 
     def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return _grouped(np.concatenate([unpack(x.as_py()) for x in table["keys"]]), np.concatenate([unpack_numbers(x.as_py()) for x in table["counts"]]))
@@ -196,39 +195,61 @@ def score_texts(
             rows += [(b, k, v) for b in range(8) for k, v in zip(tree[2, b].keys.tolist(), tree[2, b].log_weighted.tolist(), strict=True)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.float64()), strict=True)], names=["bit", "key", "value"])
 
-    # At most 2^16 contexts of two bytes with 2^8 next bytes each, however long the corpus.
-    tops = asked.groupBy("part").applyInArrow(top, "bit int, key long, value double")
-    found = tops.groupBy("bit", "key").agg(F.sum("value").alias("value"), F.count("*").alias("n")).toArrow()
-    bit, key, value, n = (found[c].to_numpy() for c in ("bit", "key", "value", "n"))
-    train_tokens = int(value[bit == -1].sum())
-    vocabulary = int((key * n)[bit == -1].sum())
-    pairs = _grouped(key[bit == 8].astype(np.uint64), value[bit == 8])
-    below = [(shorter(key[bit == b].astype(np.uint64), b), value[bit == b]) for b in range(8)]
-    crown = build(*_grouped(shorter(pairs[0], 8), pairs[1]), 1, 0, below)
-
-    def answer(table: pa.Table) -> pa.Table:
+    def crown(table: pa.Table) -> pa.Table:
+        """The nodes of no and of one context byte, and the corpus totals, for each task that answers."""
+        bit, key, value, n = (table[c].to_numpy() for c in ("bit", "key", "value", "n"))
+        pairs = _grouped(key[bit == 8].astype(np.uint64), value[bit == 8])
+        below = [(shorter(key[bit == b].astype(np.uint64), b), value[bit == b]) for b in range(8)]
+        nodes = pickle.dumps(build(*_grouped(shorter(pairs[0], 8), pairs[1]), 1, 0, below))
+        tokens, vocabulary = int(value[bit == -1].sum()), int((key * n)[bit == -1].sum())
+        return pa.table(
+            {
+                "part": pa.array(range(2 * ranges), pa.int32()),
+                "nodes": pa.array([nodes] * ranges + [b""] * ranges, pa.binary()),
+                "tokens": pa.array([tokens] * 2 * ranges, pa.int64()),
+                "vocabulary": pa.array([vocabulary] * 2 * ranges, pa.int64()),
+            }
+        )
+
+    # One task gets at most 2^16 contexts of two bytes with 2^9 rows each, however long the corpus.
+    crowns = (
+        asked.groupBy("part")
+        .applyInArrow(top, "bit int, key long, value double")
+        .groupBy("bit", "key")
+        .agg(F.sum("value").alias("value"), F.count("*").alias("n"))
+        .withColumn("all", F.lit(0))
+        .groupBy("all")
+        .applyInArrow(crown, "part int, nodes binary, tokens long, vocabulary long")
+    )
+
+    def answer(table: pa.Table, crowns: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table([pa.array([], f.type) for f in ANSWER], schema=ANSWER)
         keys, counts = merged(table)
+        above = crowns.to_pylist()[0]
         if table["part"][0].as_py() >= ranges:
-            values = counts
+            values = counts.astype(np.int64)
         else:
             bits = predict(build(keys, counts, DEPTH, 2), keys, DEPTH, 2)
             strings = keys
             for _ in range(DEPTH - 1):
                 strings = shorter(strings, 8)
-            bits = predict(crown, strings, 1, 0, bits)
-            values = np.log10(np.where(np.isnan(bits), 0.5, bits)).sum(axis=1)
-        own = [values[np.searchsorted(keys, unpack(x.as_py()))].astype("<f8").tobytes() for x in table["keys"]]
-        return pa.table({"chunk": table["chunk"], "part": table["part"], "values": pa.array(own, pa.binary())})
+            bits = predict(pickle.loads(above["nodes"]), strings, 1, 0, bits)
+            values = np.log10(np.where(np.isnan(bits), 0.5, bits)).sum(axis=1).astype(np.float32).view(np.int32)
+        own = [pack_numbers(values[np.searchsorted(keys, unpack(x.as_py()))]) for x in table["keys"]]
+        totals = [[above[c]] * len(own) for c in ("tokens", "vocabulary")]
+        return pa.table([table["chunk"], table["part"], pa.array(own, pa.binary()), *map(pa.array, totals)], schema=ANSWER)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         own = Tokens(table, held_out)
         values = dict(zip(answers["part"].to_pylist(), answers["values"].to_pylist(), strict=True))
+        train_tokens, vocabulary = answers["tokens"][0].as_py(), answers["vocabulary"][0].as_py()
 
         def looked_up(keys: np.ndarray, part_of: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
             distinct, spot = np.unique(keys, return_inverse=True)
             order = np.argsort(part := part_of(distinct, ranges), kind="stable")
-            out = np.empty(len(distinct))
-            out[order] = np.frombuffer(b"".join(values[p] for p in np.unique(part).tolist()), "<f8")
+            out = np.empty(len(distinct), np.int64)
+            out[order] = np.concatenate([unpack_numbers(values[p]) for p in np.unique(part).tolist()])
             return out[spot]
 
         size = len(own.doc_ids)
@@ -242,12 +263,16 @@ def score_texts(
                 "n_known": np.bincount(own.word_doc[counts > 0], minlength=size),
                 "train_tokens": np.full(size, train_tokens),
                 "base_score": np.bincount(own.word_doc, base, size),
-                "score": np.bincount(own.doc, looked_up(own.keys, branch_of), size),
+                "score": np.bincount(own.doc, looked_up(own.keys, branch_of).astype(np.int32).view(np.float32), size),
                 "n_bytes": np.bincount(own.doc, minlength=size),
             }
         )
 
-    answers = asked.groupBy("part").applyInArrow(answer, "chunk int, part int, values binary")
+    answers = (
+        asked.groupBy("part")
+        .cogroup(crowns.groupBy("part"))
+        .applyInArrow(answer, "chunk int, part int, values binary, tokens long, vocabulary long")
+    )
     return (
         chunks.docs.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
@@ -258,9 +283,9 @@ def score_texts(
     )
 
 
-def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def document_scores(docs: DataFrame) -> DataFrame:
     """Log10 probability of every document; a seventh of the ids, by checksum, is held out, and bits per byte are added."""
-    scored = score_texts(spark, docs, lambda doc_id: doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2)
+    scored = score_texts(docs, lambda doc_id: doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", (-F.col("score") / F.lit(np.log10(2).item()) / F.col("n_bytes")).alias("bits_per_byte")
     )

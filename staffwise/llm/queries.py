@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a context tree learned from the corpus."""
-    return context_tree.document_scores(spark, read(spark, folder, "documents"))
+    return context_tree.document_scores(read(spark, folder, "documents"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
