@@ -6,9 +6,10 @@ a fixed part of its place if enough documents have it there, and a variable fiel
 otherwise. Lines with the same fixed parts share a template. Where a template is found in
 enough documents, its lines are dropped from all but the first.
 
-Lines are compared by 32-bit codes of their tokens, so the texts move only once, when
-their lines are dropped. Counting is by partial sums, so that a template which a third of
-all documents share is no heavier than others.
+Lines are told apart by a 64-bit hash and generalised by 16-bit codes of their tokens, and
+only lines of leaves that enough documents reach are. Texts move once, and only those that
+lose lines. Counting is by partial sums, so that a template which a third of all documents
+share is no heavier than others.
 
 Defined results for unusual rows: null and empty texts have no lines to drop; blank lines
 stay; rows with equal ids count as one document and lose the same lines; null ids come first.
@@ -24,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.llm.bit_filters import bits_of, may_match
 from staffwise.llm.chunks import NO_ID
 from staffwise.session import new_output_dir
 
@@ -64,54 +66,71 @@ def line_rows(docs: DataFrame) -> DataFrame:
                     at.append(row)
                     leaves.append(signed(array("i", [len(found), *found[:LEADING_TOKENS]]).tobytes()))
                     lines.append(key)
-                    tokens.append(found)
+                    tokens.append([code & 0x7FFF for code in found])
                     numbers.append(seen[key])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(at, pa.int64())),
                     pa.array(leaves, pa.int64()),
                     pa.array(lines, pa.int64()),
-                    pa.array(tokens, pa.list_(pa.int32())),
+                    pa.array(tokens, pa.list_(pa.int16())),
                     pa.array(numbers, pa.list_(pa.int32())),
                 ],
                 names=["doc_id", "leaf", "line", "tokens", "numbers"],
             )
 
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    return docs.select(ids, "text").mapInArrow(run, "doc_id long, leaf long, line long, tokens array<int>, numbers array<int>")
+    return docs.select(ids, "text").mapInArrow(run, "doc_id long, leaf long, line long, tokens array<smallint>, numbers array<int>")
 
 
-def recurring_lines(rows: DataFrame, least_docs: int, fixed_share: float) -> DataFrame:
+def recurring_lines(spark: SparkSession, rows: DataFrame, least_docs: int, fixed_share: float) -> DataFrame:
     """line and first_id, the first document of its template, for lines whose template is in least_docs documents or more."""
-    busy = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("leaf")
-    lines = (
-        rows.join(busy, "leaf", "left_semi")
-        .groupBy("line", "leaf")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"))
+    path = new_output_dir(spark, "line_counts")
+    rows.groupBy("line", "leaf").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    # A line that recurs as it is needs no template; the others of its leaf may share one.
+    alone, rare = counts.where(F.col("n_docs") >= least_docs), counts.where(F.col("n_docs") < least_docs)
+    busy = rare.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
+    open_path = new_output_dir(spark, "open_lines")
+    rare.join(busy, "leaf", "left_semi").write.parquet(open_path)
+    open_lines = spark.read.parquet(open_path)
+    tokens = (
+        rows.select("line", "tokens")
+        .where(may_match(bits_of(open_lines, "line"), F.col("line")))
+        .groupBy("line")
+        .agg(F.first("tokens").alias("tokens"))
     )
-    # A line that recurs as it is needs no template; the others in its leaf may share one.
-    alone = lines.where(F.col("n_docs") >= least_docs).select("line", "first_id")
-    places = lines.where(F.col("n_docs") < least_docs).select(
-        "line", "leaf", "n_docs", "first_id", F.posexplode("tokens").alias("place", "token")
+    places = (
+        open_lines.join(tokens, "line")
+        .select("line", "leaf", "n_docs", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
+        .select("line", "n_docs", "n_tokens", F.xxhash64("leaf", "place", "token").alias("part"), "token")
     )
     fixed = (
-        places.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).drop("n")
-    )
-    parts = (
-        places.join(fixed.where(F.col("token") != VARIABLE), ["leaf", "place", "token"], "left_semi")
-        .groupBy("line", "leaf", "n_docs", "first_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("fixed"))
-        .join(lines.select("line", F.size("tokens").alias("n_tokens")), "line")
-        .where(F.size("fixed") >= F.col("n_tokens") * fixed_share)
-        .select("line", "n_docs", "first_id", F.xxhash64("leaf", "fixed").alias("template"))
+        places.where(F.col("token") != VARIABLE)
+        .groupBy("part")
+        .agg(F.sum("n_docs").alias("n"))
+        .where(F.col("n") >= least_docs)
+        .select("part")
     )
     templates = (
-        parts.groupBy("template")
+        places.where(may_match(bits_of(fixed, "part"), F.col("part")))
+        .select("line", "n_tokens", "part")
+        .join(fixed, "part", "left_semi")
+        .groupBy("line")
+        .agg(F.bit_xor("part").alias("parts"), F.count("*").alias("n_fixed"), F.first("n_tokens").alias("n_tokens"))
+        .where(F.col("n_fixed") >= F.col("n_tokens") * fixed_share)
+        .join(open_lines, "line")
+        .select("line", "n_docs", "first_id", F.xxhash64("leaf", "n_fixed", "parts").alias("template"))
+    )
+    recurring = (
+        templates.groupBy("template")
         .agg(F.sum("n_docs").alias("n"), F.min("first_id").alias("first_id"))
         .where(F.col("n") >= least_docs)
         .drop("n")
     )
-    return alone.unionByName(parts.select("line", "template").join(templates, "template").select("line", "first_id"))
+    return alone.select("line", "first_id").unionByName(
+        templates.select("line", "template").join(recurring, "template").select("line", "first_id")
+    )
 
 
 def drop_recurring_lines(
@@ -122,24 +141,34 @@ def drop_recurring_lines(
     least_docs: documents a template must be in to count as recurring. fixed_share: share
     of a template's tokens that must be fixed parts, so that unlike lines never share one.
     """
-    path = new_output_dir(spark, "lines")
+    path, gone_path = new_output_dir(spark, "lines"), new_output_dir(spark, "dropped_lines")
     line_rows(docs).write.parquet(path)
     rows = spark.read.parquet(path)
-    gone = (
-        rows.join(recurring_lines(rows, least_docs, fixed_share), "line")
+    (
+        rows.select("line", "doc_id", "numbers")
+        .join(recurring_lines(spark, rows, least_docs, fixed_share), "line")
         .where(F.col("doc_id") > F.col("first_id"))
-        .groupBy(F.col("doc_id").alias("gone_id"))
+        .groupBy(F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("gone_id"))
         .agg(F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("gone"))
+        .write.parquet(gone_path)
     )
-    whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("gone_id"))
+    gone = spark.read.parquet(gone_path)
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    loses = may_match(bits_of(gone, "key"), F.xxhash64(own_id))
+    marked = docs.select(F.struct("*").alias("row"), own_id.alias("gone_id"), loses.alias("loses"))
     kept = F.transform(
         F.array(F.split("row.text", "\n")),
-        lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: lines[i]), "\n"),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: lines[i]), "\n"
+        ),
     )[0]
-    joined = whole.join(gone, "gone_id", "left").select(
-        "row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("kept")
+    shortened = (
+        marked.where("loses")
+        .join(gone.drop("key"), "gone_id", "left")
+        .select("row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("kept"))
     )
-    return joined.select(*[F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    every = shortened.unionByName(marked.where("not loses").select("row", F.col("row.text").alias("kept")))
+    return every.select(*[F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

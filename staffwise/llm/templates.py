@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.llm.bit_filters import bits_of, is_set
 from staffwise.llm.hashing import mixed
 
 # Units of measure, money and time that may follow a number.
@@ -94,8 +95,7 @@ def _windows_of(docs: DataFrame, key: str, size: int, min_words: int, bits: np.n
                 words = (text.as_py() or "").encode().split()
                 places, hashes, slot, width = template_windows(words, codes, size, min_words)
                 if bits is not None:
-                    low = hashes & np.uint64(len(bits) * 8 - 1)
-                    some = bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    some = is_set(bits, hashes)
                     places, hashes = places[some], hashes[some]
                 for place, window in zip(places.tolist(), hashes.view(np.int64).tolist(), strict=True):
                     inside = (np.flatnonzero(slot[place : place + width]) + place).tolist()
@@ -115,16 +115,6 @@ def _windows_of(docs: DataFrame, key: str, size: int, min_words: int, bits: np.n
     return docs.select(key, "text").mapInArrow(run, f"{key} {kind}, {WINDOW_ROWS}")
 
 
-def window_bits(windows: DataFrame, size_bits: int = 23) -> np.ndarray:
-    """A bit array of fixed size with the low bits of every window set; more windows only make it less selective."""
-    low = windows.select(F.expr(f"window & {(1 << size_bits) - 1}").alias("low")).distinct()
-    bytes_of = low.groupBy(F.expr("low div 8").alias("spot")).agg(F.expr("bit_or(cast(1 << cast(low % 8 as int) as int))").alias("bits"))
-    bits = np.zeros(1 << (size_bits - 3), np.uint8)
-    rows = bytes_of.toArrow()
-    bits[rows["spot"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint8)
-    return bits
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_words: int = 4, least_share: float = 0.5) -> DataFrame:
     """doc_id, item_id, share of the item's windows found, and whether values were exchanged, for every contaminated document.
 
@@ -132,7 +122,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_
     """
     items = _windows_of(benchmark, "item_id", size, min_words, None).toDF("item_id", "item_place", "window", "item_slots")
     totals = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
-    found = _windows_of(docs, "doc_id", size, min_words, window_bits(items))
+    found = _windows_of(docs, "doc_id", size, min_words, bits_of(items, "window"))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own"))
     aligned = (
         found.join(items, "window")
