@@ -91,6 +91,15 @@ def _grouped(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return distinct, *(np.bincount(spot, v, len(distinct)) for v in values)
 
 
+def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys ascending and how often each is among those to learn from."""
+    distinct = np.unique(keys)
+    known, often = np.unique(keys[learn], return_counts=True)
+    counts = np.zeros(len(distinct), np.int64)
+    counts[np.searchsorted(distinct, known)] = often
+    return distinct, counts
+
+
 @dataclass
 class Nodes:
     """The nodes of one depth and one bit place: contexts with the bits of the next byte so far."""
@@ -170,8 +179,8 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
     def ask(table: pa.Table) -> pa.Table:
         own = Tokens(table, held_out)
         learn = ~own.held_out
-        strings, count = _grouped(own.keys, learn[own.doc])
-        words, seen = _grouped(own.words, learn[own.word_doc])
+        strings, count = _counted(own.keys, learn[own.doc])
+        words, seen = _counted(own.words, learn[own.word_doc])
         chunk = table["chunk"][0].as_py()
         rows = _sent(chunk, strings, count, branch_of(strings, ranges)) + _sent(chunk, words, seen, owner_of(words, ranges))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["chunk", "part", "keys", "counts"])
