@@ -159,7 +159,8 @@ def predict(tree: dict[tuple[int, int], Nodes], strings: np.ndarray, deepest: in
         for depth in range(deepest, shallowest - 1, -1):
             out[:, bit] = tree[depth, bit].predict(keys, one, out[:, bit])
             keys = shorter(keys, bit) if depth else keys
-    return out
+    # Bits that not even the root has seen are even chances.
+    return np.where(np.isnan(out), 0.5, out) if shallowest == 0 else out
 
 
 def _sent(chunk: int, keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> list[tuple[int, int, bytes, bytes]]:
@@ -244,7 +245,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
             for _ in range(DEPTH - 1):
                 strings = shorter(strings, 8)
             bits = predict(pickle.loads(above["nodes"]), strings, 1, 0, bits)
-            values = np.log10(np.where(np.isnan(bits), 0.5, bits)).sum(axis=1).astype(np.float32).view(np.int32)
+            values = np.log10(bits).sum(axis=1).astype(np.float32).view(np.int32)
         own = [pack_numbers(values[np.searchsorted(keys, unpack(x.as_py()))]) for x in table["keys"]]
         totals = [[above[c]] * len(own) for c in ("tokens", "vocabulary")]
         return pa.table([table["chunk"], table["part"], pa.array(own, pa.binary()), *map(pa.array, totals)], schema=ANSWER)
