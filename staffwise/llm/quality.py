@@ -119,13 +119,14 @@ def assess(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataF
             F.filter(lines, lambda line: _line_passes(line, rules)).alias("passed"),
         ),
     )
-    found = docs.select(
-        F.struct("*").alias("row"),
+    # Spark does not push filters below a generator, so a filter on the verdict reuses these figures.
+    figures = F.struct(
         F.length(whole).alias("n_chars"),
         F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         of_words.alias("w"),
         of_lines.alias("l"),
     )
+    found = docs.select(F.struct("*").alias("row"), F.inline(F.array(figures)))
     clean = F.array_join("l.passed", "\n")
     base_failed = (F.col("w.n_words") < rules.min_words) | (
         F.col("w.n_repeat_words") > F.col("w.n_words") * rules.max_repeat_share
