@@ -20,7 +20,9 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from staffwise.session import new_output_dir
 
 LEADING_TOKENS = 3
 VARIABLE = 0
-REMEMBERED_TOKENS = 400_000
+REMEMBERED_TOKENS = 150_000
 DIGITS = frozenset(b"0123456789")
 
 
@@ -45,13 +47,21 @@ class TokenCodes(dict):
         return code
 
 
+def in_parts(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about so many bytes of text, to bound what is held at once."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def line_rows(docs: DataFrame) -> DataFrame:
     """Per document and distinct line: the leaf it falls in, a hash of the line, its token codes and its line numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, signed = TokenCodes(), lambda data: int.from_bytes(xxhash.xxh64_digest(data), "little", signed=True)
-        for batch in batches:
-            at, leaves, lines, tokens, numbers = [], [], [], [], []
+        for batch in (part for whole in batches for part in in_parts(whole)):
+            at, leaves, lines, tokens, ends, numbers = [], [], [], array("h"), [0], []
             for row, text in enumerate(batch["text"]):
                 seen: dict[int, list[int]] = {}
                 for number, line in enumerate((text.as_py() or "").encode().split(b"\n")):
@@ -66,14 +76,15 @@ def line_rows(docs: DataFrame) -> DataFrame:
                     at.append(row)
                     leaves.append(signed(array("i", [len(found), *found[:LEADING_TOKENS]]).tobytes()))
                     lines.append(key)
-                    tokens.append([code & 0x7FFF for code in found])
+                    tokens.extend(code & 0x7FFF for code in found)
+                    ends.append(len(tokens))
                     numbers.append(seen[key])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(at, pa.int64())),
                     pa.array(leaves, pa.int64()),
                     pa.array(lines, pa.int64()),
-                    pa.array(tokens, pa.list_(pa.int16())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(tokens, np.int16))),
                     pa.array(numbers, pa.list_(pa.int32())),
                 ],
                 names=["doc_id", "leaf", "line", "tokens", "numbers"],
