@@ -57,30 +57,39 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
 
 
-def raise_by(salary: Column, percent: int) -> Column:
+MAX_SALARY = 2_147_483_647
+
+
+def _storable(raised: Column, emp_id: str) -> Column:
+    """The raised salary as an int; one past the integer range stops the job and names the employee."""
+    refused = F.raise_error(F.concat(F.lit("raised salary does not fit an integer, emp_id "), F.coalesce(emp_id, F.lit("NULL"))))
+    return F.when(F.abs(raised) > MAX_SALARY, refused).otherwise(raised.cast("int"))
+
+
+def raise_by(salary: Column, percent: int, emp_id: str = "emp_id") -> Column:
     """Salary raised by a whole percentage, exact, truncated toward zero.
 
     ``salary * 1.15`` in floating point gives 114 for 100; integer arithmetic
-    gives the exact 115. A result past the integer range cannot be stored
-    and becomes NULL instead of failing the whole job.
+    gives the exact 115. A result past the integer range cannot be stored:
+    it stops the job with the employee's id, so that no salary is lost.
     """
-    return F.call_function("div", salary.cast("long") * F.lit(100 + percent), F.lit(100)).try_cast("int")
+    return _storable(F.call_function("div", salary.cast("long") * F.lit(100 + percent), F.lit(100)), emp_id)
 
 
-def raise_repeatedly(salary: Column, times: Column, percent: int = 10) -> Column:
+def raise_repeatedly(salary: Column, times: Column, percent: int = 10, emp_id: str = "emp_id") -> Column:
     """``raise_by`` applied ``times`` times in a row, truncating after each step.
 
     Values below 10 in magnitude never grow under a 10% truncating raise, and
     anything at least 10 leaves the integer range within a few hundred steps,
     so the loop is bounded at 400 steps and stops once the value is past the
-    integer range; such a salary cannot be stored and becomes NULL.
+    integer range; such a salary stops the job, as in ``raise_by``.
     """
     steps = F.least(times.cast("int"), F.lit(400))
     grown = F.aggregate(
         F.sequence(F.lit(1), F.greatest(steps, F.lit(1))),
         salary.cast("long"),
-        lambda acc, _: F.when(F.abs(acc) > F.lit(2147483647), acc).otherwise(
+        lambda acc, _: F.when(F.abs(acc) > MAX_SALARY, acc).otherwise(
             F.call_function("div", acc * F.lit(100 + percent), F.lit(100))
         ),
     )
-    return F.when(times > 0, F.when(F.abs(grown) <= F.lit(2147483647), grown.cast("int"))).otherwise(salary)
+    return F.when(times > 0, _storable(grown, emp_id)).otherwise(salary)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, iavg, raise_by, raise_repeatedly
 from staffwise.session import new_output_dir
-from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, HRTables
+from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, HRTables, read_table
 
 # Width of the seq ranges the presence scan is split into. Each window of
 # the scan holds at most this many changes of one id.
@@ -44,8 +44,8 @@ def publish(spark: SparkSession, df: DataFrame, name: str, path: str | None = No
 
 
 def _ops(changes: DataFrame, op: str) -> DataFrame:
-    """Changes of one kind, each seq once (copies of a seq are identical)."""
-    return changes.where(F.col("op") == op).dropDuplicates(["seq"])
+    """Changes of one kind. Copies of a seq are identical, so a first or last change by seq needs no deduplication."""
+    return changes.where(F.col("op") == op)
 
 
 def _last_per_id(changes: DataFrame, *cols: str) -> DataFrame:
@@ -85,6 +85,41 @@ def insert_employees(employee: DataFrame, changes: DataFrame) -> DataFrame:
     return employee.select(*EMPLOYEE_COLUMNS).unionByName(new_rows)
 
 
+def accepted_hires(employee: DataFrame, forms: DataFrame) -> DataFrame:
+    """form_id and the employee columns of each form that hires: the first of its emp_id, if nobody has that id yet.
+
+    Copies of a form have the same form_id and count once.
+    """
+    first = F.min(F.struct("form_id", *EMPLOYEE_COLUMNS)).alias("first")
+    forms = forms.where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(first).select("first.*")
+    return forms.join(employee.select("emp_id"), "emp_id", "left_anti")
+
+
+def refused_forms(forms: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every form that hires nobody, once, with the reason: a missing id or one that exists already."""
+    reason = F.when(F.col("emp_id").isNull(), "missing id").otherwise("id exists already")
+    return forms.dropDuplicates(["form_id"]).join(accepted.select("form_id"), "form_id", "left_anti").withColumn("reason", reason)
+
+
+def hire_from_forms_job(spark: SparkSession, base: str) -> DataFrame:
+    """Employee table with the hires of the forms; accepted and refused forms and the new table are written to a new folder."""
+    employee, forms = read_table(spark, base, "employee"), read_table(spark, base, "hire_form")
+    out = new_output_dir(spark, "hire_from_forms")
+    accepted = publish(spark, accepted_hires(employee, forms), "accepted", f"{out}/accepted")
+    publish(spark, refused_forms(forms, accepted), "refused", f"{out}/refused")
+    hired = employee.select(*EMPLOYEE_COLUMNS).unionByName(accepted.select(*EMPLOYEE_COLUMNS))
+    return publish(spark, hired, "employee", f"{out}/employee")
+
+
+HIRE_FROM_FORMS_SQL = """
+SELECT * FROM employee
+UNION ALL
+SELECT * EXCLUDE (form_id) FROM (SELECT DISTINCT ON (form_id) * FROM hire_form)
+WHERE emp_id IS NOT NULL AND emp_id NOT IN (SELECT emp_id FROM employee)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY emp_id ORDER BY form_id) = 1
+"""
+
+
 def update_salaries(employee: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite salaries from salary changes; per id the largest seq wins, NULL included."""
     last = _last_per_id(_ops(changes, "salary").where(F.col("emp_id").isNotNull()), "salary")
@@ -152,7 +187,7 @@ def onboarding_messages(employee: DataFrame, changes: DataFrame) -> DataFrame:
     named it. The earlier-insert test joins on (emp_id, first seq), a key
     that never concentrates one id's inserts in one task.
     """
-    ins = _ops(changes, "insert")
+    ins = _ops(changes, "insert").dropDuplicates(["seq"])
     first = ins.where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(F.min("seq").alias("seq"))
     accepted = first.join(employee.select("emp_id"), "emp_id", "left_anti").withColumn("_ok", F.lit(True))
     j = ins.join(accepted, ["emp_id", "seq"], "left")

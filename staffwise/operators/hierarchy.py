@@ -39,16 +39,14 @@ def reporting_chain(t: HRTables) -> DataFrame:
     step = manager_of(t).where(F.col("next_id").isNotNull())
     managers = t.department.where(F.col("manager_id").isNotNull()).select(F.col("manager_id").alias("mid")).distinct()
     # Links among managers: the only edges the walk can follow after the first step.
-    links = step.join(managers, step.emp_id == managers.mid, "left_semi").select(
-        F.col("emp_id").alias("cur"), F.col("next_id").alias("nxt")
-    )
+    work_dir(t.spark)
+    of_managers = step.join(managers, step.emp_id == managers.mid, "left_semi").checkpoint()
+    links = of_managers.select(F.col("emp_id").alias("cur"), F.col("next_id").alias("nxt"))
 
     # Starts: every manager walking freely, and every employee-manager walking
     # from their own manager with themselves excluded.
     free = managers.select(F.col("mid").alias("start"), F.lit(None).cast("string").alias("excl"))
-    own = step.join(managers, step.emp_id == managers.mid, "left_semi").select(
-        F.col("next_id").alias("start"), F.col("emp_id").alias("excl")
-    )
+    own = of_managers.select(F.col("next_id").alias("start"), F.col("emp_id").alias("excl"))
     walks = (
         free.unionByName(own)
         .where(F.col("excl").isNull() | (F.col("start") != F.col("excl")))
@@ -63,7 +61,6 @@ def reporting_chain(t: HRTables) -> DataFrame:
     # A chain visits each manager at most once, so it has at most as many
     # links as there are departments; the loop ends as soon as every walk has.
     max_steps = t.department.count()
-    work_dir(t.spark)
     walks = walks.checkpoint()
     for _ in range(max_steps):
         if walks.where(~F.col("done")).isEmpty():

@@ -241,3 +241,83 @@ FROM employee e JOIN department d ON e.dept_id = d.dept_id
 WHERE e.hire_date IS NOT NULL
 GROUP BY d.dept_name, 2
 """
+
+
+def review_gap_by_employee(t: HRTables) -> DataFrame:
+    """Active employees whose newest review is more than a year older than the latest review of anyone."""
+    latest = t.review.agg(F.max("review_date")).scalar()
+    newest = t.review.groupBy("emp_id").agg(F.max("review_date").alias("last_review_date"))
+    return (
+        newest.where(F.col("last_review_date") < F.add_months(latest, -12))
+        .join(t.employee.where(active_filter()).select("emp_id"), "emp_id", "left_semi")
+        .withColumn("days_since_review", F.date_diff(latest, "last_review_date"))
+    )
+
+
+REVIEW_GAP_BY_EMPLOYEE_SQL = """
+WITH latest AS (SELECT MAX(review_date) AS r FROM review)
+SELECT emp_id, MAX(review_date) AS last_review_date, CAST(ANY_VALUE(r) - MAX(review_date) AS INTEGER) AS days_since_review
+FROM review, latest WHERE emp_id IN (SELECT emp_id FROM employee WHERE attrition = false)
+GROUP BY emp_id HAVING MAX(review_date) < ANY_VALUE(r) - INTERVAL 1 YEAR
+"""
+
+
+def rating_differences(t: HRTables) -> DataFrame:
+    """Exact average manager rating of active staff, with the reviews behind it, by gender, marital status and state.
+
+    Reviews are summed per employee before they meet employee rows; every employee row counts, repeats included.
+    """
+    per_employee = t.review.groupBy("emp_id").agg(
+        F.count("manager_rating").alias("n"), F.sum(F.col("manager_rating").cast("long")).alias("total")
+    )
+    gender = F.when(F.col("gender").isin("Male", "Female"), F.col("gender"))
+    values = {"gender": gender, "marital_status": F.col("marital_status"), "state": F.col("state")}
+    groups = F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in values.items()])
+    return (
+        t.employee.where(active_filter())
+        .join(per_employee, "emp_id")
+        .select("n", "total", F.inline(groups))
+        .where(F.col("value").isNotNull())
+        .groupBy("attribute", "value")
+        .agg(F.sum("n").alias("n_reviews"), F.sum("total").alias("total"))
+        .select("attribute", "value", "n_reviews", F.try_divide("total", "n_reviews").alias("avg_rating"))
+    )
+
+
+RATING_DIFFERENCES_SQL = """
+WITH rated AS (SELECT e.*, r.manager_rating FROM employee e JOIN review r USING (emp_id) WHERE e.attrition = false)
+SELECT 'gender' AS attribute, gender AS value, COUNT(manager_rating) AS n_reviews, AVG(manager_rating) AS avg_rating
+FROM rated WHERE gender IN ('Male', 'Female') GROUP BY gender
+UNION ALL
+SELECT 'marital_status', marital_status, COUNT(manager_rating), AVG(manager_rating)
+FROM rated WHERE marital_status IS NOT NULL GROUP BY marital_status
+UNION ALL
+SELECT 'state', state, COUNT(manager_rating), AVG(manager_rating) FROM rated WHERE state IS NOT NULL GROUP BY state
+"""
+
+
+def pay_gap_by_role(t: HRTables) -> DataFrame:
+    """Average pay of active women and men in each role; the gap is positive where men earn more."""
+    woman, man = F.col("gender") == "Female", F.col("gender") == "Male"
+    return (
+        t.employee.where(active_filter() & F.col("job_role").isNotNull() & F.col("salary").isNotNull() & (woman | man))
+        .groupBy("job_role")
+        .agg(
+            F.count_if(woman).alias("n_women"),
+            F.count_if(man).alias("n_men"),
+            F.avg(F.when(woman, F.col("salary"))).alias("avg_women"),
+            F.avg(F.when(man, F.col("salary"))).alias("avg_men"),
+        )
+        .withColumn("gap_pct", pct(F.col("avg_men") - F.col("avg_women"), F.col("avg_men")))
+    )
+
+
+PAY_GAP_BY_ROLE_SQL = """
+WITH paid AS (
+  SELECT job_role, COUNT(*) FILTER (WHERE gender = 'Female') AS n_women, COUNT(*) FILTER (WHERE gender = 'Male') AS n_men,
+         AVG(salary) FILTER (WHERE gender = 'Female') AS avg_women, AVG(salary) FILTER (WHERE gender = 'Male') AS avg_men
+  FROM employee
+  WHERE attrition = false AND job_role IS NOT NULL AND salary IS NOT NULL AND gender IN ('Female', 'Male') GROUP BY job_role
+)
+SELECT *, (avg_men - avg_women) / NULLIF(avg_men, 0) * 100 AS gap_pct FROM paid
+"""

@@ -27,6 +27,13 @@ def _on_scale(c: str) -> Column:
     return F.when(F.col(c).between(1, 5), F.col(c))
 
 
+def _written(features: DataFrame, name: str) -> DataFrame:
+    """The features written once, for the many passes of a fit and the scoring."""
+    path = new_output_dir(features.sparkSession, name)
+    features.write.parquet(path)
+    return features.sparkSession.read.parquet(path)
+
+
 def satisfaction_profiles(t: HRTables) -> DataFrame:
     """Per employee id present in ``employee``: number of reviews and mean of each satisfaction rating (1-5 only)."""
     per_emp = t.review.groupBy("emp_id").agg(
@@ -44,7 +51,7 @@ def satisfaction_segments(t: HRTables, k: int = 4, seed: int = 7) -> DataFrame:
     for a rating takes the company mean for it. Output: emp_id, segment,
     n_reviews and the four mean ratings.
     """
-    prof = satisfaction_profiles(t)
+    prof = _written(satisfaction_profiles(t), "satisfaction_profiles")
     feats = [f"avg_{c}" for c in SATISFACTION_COLUMNS]
     filled = [f"_f_{c}" for c in feats]
     pipe = Pipeline(
@@ -143,6 +150,7 @@ def attrition_risk(t: HRTables) -> DataFrame:
     feats = attrition_features(t)
     for c in NUMERIC:
         feats = feats.withColumn(c, F.col(c).cast("double"))
+    feats = _written(feats, "attrition_features")
     train = feats.where(F.col("label").isNotNull() & ~is_held_out("emp_id"))
     model = _pipeline().fit(train)
     scored = model.transform(feats)

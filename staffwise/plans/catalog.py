@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffwise.operators import reports, rules
-from staffwise.sources.tables import SCHEMAS, HRTables, load_tables
+from staffwise.sources.tables import HRTables, load_tables
+
+# The tables that the views read.
+TABLES = ("employee", "review", "history", "department", "education_level")
 
 # View name -> operator. Names follow the analysts' vocabulary.
 VIEWS = {
@@ -54,7 +57,7 @@ def register_hr_catalog(t: HRTables) -> DataFrame:
     employee), so publishing also proves each object resolves.
     """
     spark = t.spark
-    for name in SCHEMAS:
+    for name in TABLES:
         t.table(name).createOrReplaceTempView(name)
     for name, op in VIEWS.items():
         op(t).createOrReplaceTempView(name)

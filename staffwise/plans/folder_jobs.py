@@ -1,8 +1,4 @@
-"""Every job as a function of (spark, folder): the folder holds one Parquet file per table.
-
-These are the entry points a scheduler calls; each reads the snapshot under
-the folder and returns the job's lazy result.
-"""
+"""Reports and rules as functions of (spark, folder), as a scheduler calls them: the folder holds one Parquet file per table."""
 
 from __future__ import annotations
 
@@ -10,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.operators import approx, audits, hierarchy, insights, learning, reports, rules
 from staffwise.sources.tables import HRTables, load_tables
 
 
@@ -24,64 +19,3 @@ def on_folder(op: Callable[[HRTables], DataFrame]) -> Callable[[SparkSession, st
     run.__qualname__ = op.__name__
     run.__doc__ = op.__doc__
     return run
-
-
-dept_payroll = on_folder(reports.dept_payroll)
-dept_salary_stats = on_folder(reports.dept_salary_stats)
-top_two_salaries = on_folder(reports.top_two_salaries)
-average_age = on_folder(reports.average_age)
-age_bands = on_folder(reports.age_bands)
-dept_headcount = on_folder(reports.dept_headcount)
-hires_by_year = on_folder(reports.hires_by_year)
-reviews_by_month = on_folder(reports.reviews_by_month)
-environment_satisfaction_counts = on_folder(reports.environment_satisfaction_counts)
-job_satisfaction_counts = on_folder(reports.job_satisfaction_counts)
-relationship_satisfaction_counts = on_folder(reports.relationship_satisfaction_counts)
-work_life_balance_counts = on_folder(reports.work_life_balance_counts)
-self_rating_counts = on_folder(reports.self_rating_counts)
-review_trends_by_year = on_folder(reports.review_trends_by_year)
-decoded_reviews = on_folder(reports.decoded_reviews)
-active_employees = on_folder(reports.active_employees)
-most_satisfied_role = on_folder(reports.most_satisfied_role)
-least_satisfied_role = on_folder(reports.least_satisfied_role)
-gender_by_dept = on_folder(reports.gender_by_dept)
-older_than_average = on_folder(reports.older_than_average)
-travel_frequency = on_folder(reports.travel_frequency)
-headcount_by_role = on_folder(reports.headcount_by_role)
-long_commuters = on_folder(reports.long_commuters)
-headcount_by_dept_state = on_folder(reports.headcount_by_dept_state)
-salary_by_education = on_folder(reports.salary_by_education)
-salary_by_role = on_folder(reports.salary_by_role)
-overtime_by_role = on_folder(reports.overtime_by_role)
-rating_by_marital_status = on_folder(reports.rating_by_marital_status)
-rating_by_gender = on_folder(reports.rating_by_gender)
-rating_by_state = on_folder(reports.rating_by_state)
-dept_manager_summary = on_folder(reports.dept_manager_summary)
-dept_summary_per_employee = on_folder(reports.dept_summary_per_employee)
-dept_employee_ranking = on_folder(reports.dept_employee_ranking)
-dept_employee_ranking_per_employee = on_folder(reports.dept_employee_ranking_per_employee)
-
-
-attrition_rate_by_dept = on_folder(rules.attrition_rate_by_dept)
-overtime_share = on_folder(rules.overtime_share)
-overtime_share_by_role = on_folder(rules.overtime_share_by_role)
-latest_review = on_folder(rules.latest_review)
-employee_performance = on_folder(rules.employee_performance)
-promotion_eligibility = on_folder(rules.promotion_eligibility)
-best_employee_by_dept = on_folder(rules.best_employee_by_dept)
-employee_profile = on_folder(rules.employee_profile)
-reporting_chain = on_folder(hierarchy.reporting_chain)
-check_unique_manager = on_folder(audits.check_unique_manager)
-check_primary_keys = on_folder(audits.check_primary_keys)
-check_foreign_keys = on_folder(audits.check_foreign_keys)
-check_rating_range = on_folder(audits.check_rating_range)
-approx_reviewed_employees_by_month = on_folder(approx.approx_reviewed_employees_by_month)
-approx_salary_quantiles_by_role = on_folder(approx.approx_salary_quantiles_by_role)
-satisfaction_segments = on_folder(learning.satisfaction_segments)
-attrition_by_hire_year = on_folder(insights.attrition_by_hire_year)
-manager_span = on_folder(insights.manager_span)
-promotion_backlog_by_dept = on_folder(insights.promotion_backlog_by_dept)
-review_coverage_by_year = on_folder(insights.review_coverage_by_year)
-salary_band_by_education = on_folder(insights.salary_band_by_education)
-satisfaction_by_dept = on_folder(insights.satisfaction_by_dept)
-dept_turnover_by_year = on_folder(insights.dept_turnover_by_year)

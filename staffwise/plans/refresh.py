@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from staffwise.operators import approx, audits, hierarchy, insights, reports, rules
+from staffwise.operators import approx, hierarchy, insights, reports, rules
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import HRTables, load_tables
 
@@ -60,7 +60,13 @@ REPORTS = {
     "employee_profile": rules.employee_profile,
     "reporting_chain": hierarchy.reporting_chain,
     "approx_salary_quantiles_by_role": approx.approx_salary_quantiles_by_role,
-    "integrity_audit": audits.integrity_audit,
+    "approx_reviewed_employees_by_month": approx.approx_reviewed_employees_by_month,
+    "dept_summary_per_employee": reports.dept_summary_per_employee,
+    "dept_employee_ranking_per_employee": reports.dept_employee_ranking_per_employee,
+    "latest_review": rules.latest_review,
+    "review_gap_by_employee": insights.review_gap_by_employee,
+    "rating_differences": insights.rating_differences,
+    "pay_gap_by_role": insights.pay_gap_by_role,
     "attrition_by_hire_year": insights.attrition_by_hire_year,
     "manager_span": insights.manager_span,
     "promotion_backlog_by_dept": insights.promotion_backlog_by_dept,

@@ -16,11 +16,14 @@ from staffwise.sources.tables import read_table
 
 
 def write_clustered(df: DataFrame, table: str, path: str, key: str = "emp_id", buckets: int | None = None) -> DataFrame:
-    """Write ``df`` bucketed and sorted by ``key`` as table ``table`` stored at ``path``; return it read back."""
+    """Write ``df`` bucketed and sorted by ``key`` as table ``table`` stored at ``path``; return it read back.
+
+    Adaptive execution splits a bucket that a busy key makes large over several tasks, each with its own file.
+    """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition(n, key)
+        df.hint("rebalance", n, key)
         .write.bucketBy(n, key)
         .sortBy(key)
         .option("path", path)

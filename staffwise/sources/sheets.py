@@ -48,39 +48,41 @@ def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EMPLOYEE_SHEET_SCHEMA).parquet(path)
 
 
-# A spreadsheet holds at most this many rows, which bounds one exported file.
-SHEET_MAX_ROWS = 1_048_576
-
-
 def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
     """Raw sheet rows from spreadsheet exports saved as CSV (a header row, then one row per employee).
 
     Returns the same columns as :func:`read_sheet_rows`: every value as text
-    (no inference), ``source_file`` the file's name and ``sheet_row`` the row
-    number in the sheet (the header is row 1). Each file is read whole by one
-    task (``multiLine``), which keeps its rows in order; a sheet cannot hold
-    more than ``SHEET_MAX_ROWS`` rows, so that task is bounded. Files are
-    read in parallel.
+    (no inference), ``source_file`` the file's path and ``sheet_row`` the row
+    number in the sheet (the header is row 1). Columns are found by their
+    name in the header, in any order; a missing one is an error, and so is a
+    file whose header differs from the others'. Each file is read whole by
+    one task (``multiLine``), which keeps its rows in order.
     """
-    text_schema = EMPLOYEE_SHEET_SCHEMA[2:]
     rows = (
-        spark.read.schema(text_schema)
-        .option("header", True)
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
-        .select("*", F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_pos"))
     )
+    missing = [c for c in EMPLOYEE_COLUMNS if c not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    rows = rows.select("*", F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("_pos"))
     in_file = Window.partitionBy("source_file").orderBy("_pos")
     return rows.select(
         "source_file", (F.row_number().over(in_file) + 1).cast("int").alias("sheet_row"), *EMPLOYEE_COLUMNS
     )
 
 
+# White space at the ends of a cell, non-breaking and other Unicode spaces included.
+OUTER_SPACE = r"^[\s\x0B\x85\pZ]+|[\s\x0B\x85\pZ]+$"
+
+
 def cleaned_text(c: str) -> Column:
     """Trimmed value, NULL when empty or a "no value" token."""
-    v = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+    v = F.regexp_replace(F.col(c), OUTER_SPACE, "")
     return F.when((v == "") | F.lower(v).isin(*NULL_TOKENS), F.lit(None)).otherwise(v)
 
 
@@ -201,7 +203,8 @@ def merge_sheet_import(employee: DataFrame, imported: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL statements of the same rules
 
-_SQL_CLEAN = "CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '' OR lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('n/a', '-', 'null') THEN NULL ELSE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') END"
+_SQL_TRIMMED = f"regexp_replace({{c}}, '{OUTER_SPACE}', '', 'g')"
+_SQL_CLEAN = f"CASE WHEN {_SQL_TRIMMED} = '' OR lower({_SQL_TRIMMED}) IN ('n/a', '-', 'null') THEN NULL ELSE {_SQL_TRIMMED} END"
 
 
 def _sql_typed(c: str) -> str:

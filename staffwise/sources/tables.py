@@ -101,6 +101,9 @@ EMPLOYEE_SHEET_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in EMPLOYEE_COLUMNS]
 )
 
+# Hire forms: the form's number and every employee column.
+HIRE_FORM_SCHEMA = T.StructType([T.StructField("form_id", T.LongType()), *EMPLOYEE_SCHEMA.fields])
+
 SCHEMAS: dict[str, T.StructType] = {
     "employee": EMPLOYEE_SCHEMA,
     "review": REVIEW_SCHEMA,
@@ -111,17 +114,18 @@ SCHEMAS: dict[str, T.StructType] = {
     "satisfaction_level": SATISFACTION_LEVEL_SCHEMA,
     "employee_change": EMPLOYEE_CHANGE_SCHEMA,
     "employee_sheet": EMPLOYEE_SHEET_SCHEMA,
+    "hire_form": HIRE_FORM_SCHEMA,
 }
 
-# Tables whose size is fixed by the business (a handful of departments and
-# five-level scales). Only these are ever broadcast, and only after
-# ``functions.joins.small_side`` has checked their row count.
-LOOKUP_TABLES = ("department", "education_level", "rating_level", "satisfaction_level")
-
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Typed scan of one table stored as ``{base}/{name}.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Typed scan of one table stored as ``{base}/{name}.parquet``; a missing or otherwise typed column is an error."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name] if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} does not have the columns {', '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass

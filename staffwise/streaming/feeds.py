@@ -39,8 +39,43 @@ def id_bucket(n_buckets: int, c: str = "emp_id") -> Column:
 
 
 def _by_bucket(df: DataFrame, n_buckets: int) -> DataFrame:
-    """``df`` with its bucket column, shuffled so each bucket is written as one file, not one per task."""
-    return df.withColumn("bucket", id_bucket(n_buckets)).repartition("bucket")
+    """``df`` with its bucket column, each bucket in few tasks: small ones share a task, one with a busy id is split."""
+    return df.withColumn("bucket", id_bucket(n_buckets)).hint("rebalance", "bucket")
+
+
+def _read_existing(spark: SparkSession, path: str, schema: StructType | str, base: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any other failure is raised."""
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _stored_buckets(spark: SparkSession, out: str) -> int | None:
+    """The number of id buckets that the tables under ``out`` were laid out with, None before the first run."""
+    layout = _read_existing(spark, f"{out}/layout", "n_buckets int")
+    row = layout.first() if layout is not None else None
+    return row.n_buckets if row else None
+
+
+def _lay_out(spark: SparkSession, out: str, n_buckets: int | None, employee: DataFrame | None = None) -> int:
+    """The number of id buckets under ``out``. The first run stores it, after the starting snapshot in buckets if given.
+
+    A later run with another number is refused, since ids would be looked up in the wrong buckets.
+    """
+    stored = _stored_buckets(spark, out)
+    if stored is None:
+        stored = n_buckets or DEFAULT_ID_BUCKETS
+        if employee is not None:
+            start = _by_bucket(employee.select(*EMPLOYEE_COLUMNS), stored)
+            start.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/start")
+        spark.range(1).select(F.lit(stored).alias("n_buckets")).write.mode("overwrite").parquet(f"{out}/layout")
+    if n_buckets not in (None, stored):
+        raise ValueError(f"{out} is laid out in {stored} buckets, not {n_buckets}")
+    return stored
 
 
 def _log_batch(df: DataFrame, path: str, batch_id: int, n_buckets: int) -> list[int]:
@@ -70,9 +105,8 @@ def _read_log(
         return spark.createDataFrame([], full)
     # One glob over the wanted bucket folders; it matches only those that exist.
     pattern = f"{path}/bucket={{{','.join(str(b) for b in buckets)}}}"
-    try:
-        df = spark.read.schema(full).option("basePath", path).parquet(pattern)
-    except AnalysisException:
+    df = _read_existing(spark, pattern, full, base=path)
+    if df is None:
         return spark.createDataFrame([], full)
     if upto is not None:
         df = df.where(F.col("batch_id") <= upto)
@@ -105,13 +139,6 @@ def _latest_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return df.groupBy(key).agg(last).select(key, *[F.col(f"_l.{c}").alias(c) for c in cols if c != key])
 
 
-def _batches_so_far(spark: SparkSession, path: str, upto: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") <= upto)
-    except AnalysisException:
-        return None
-
-
 # ---------------------------------------------------------------- review counts per month
 
 
@@ -166,7 +193,7 @@ def stream_onboarding_messages(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-    n_buckets: int = DEFAULT_ID_BUCKETS,
+    n_buckets: int | None = None,
 ):
     """Emit welcome or duplicate-id notices as insert changes arrive.
 
@@ -179,6 +206,7 @@ def stream_onboarding_messages(
     correction of the notice it changes. :func:`onboarding_notices_table`
     reads the current notice of every seq.
     """
+    n_buckets = _lay_out(spark, out, n_buckets)
     inserts = _read_stream(spark, source, EMPLOYEE_CHANGE_SCHEMA, max_files).where(F.col("op") == "insert")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -221,7 +249,8 @@ NOTICE_SCHEMA = StructType(
 
 def onboarding_notices_table(spark: SparkSession, out: str) -> DataFrame:
     """The current notice of every insert seq emitted so far."""
-    return _latest_per_key(spark.read.parquet(f"{out}/notices"), "seq", NOTICE_COLUMNS)
+    notices = _read_existing(spark, f"{out}/notices", StructType(NOTICE_SCHEMA.fields + [StructField("batch_id", LongType())]))
+    return spark.createDataFrame([], NOTICE_SCHEMA) if notices is None else _latest_per_key(notices, "seq", NOTICE_COLUMNS)
 
 
 def stream_onboarding_messages_job(spark: SparkSession, base: str) -> DataFrame:
@@ -245,13 +274,14 @@ def stream_employee_changes(
     max_files: int | None = None,
     available_now: bool = True,
     chunk_seqs: int = ch.DEFAULT_CHUNK_SEQS,
-    n_buckets: int = DEFAULT_ID_BUCKETS,
+    n_buckets: int | None = None,
 ):
     """Keep the employee table current by applying the change feed as it arrives.
 
-    ``employee`` is the starting snapshot. The current table is stored in
-    ``n_buckets`` hash buckets of emp_id, and a manifest per batch records
-    which batch last wrote each bucket. Each batch:
+    ``employee`` is the starting snapshot, which the first run copies to
+    ``out/start`` in ``n_buckets`` hash buckets of emp_id (64 unless given).
+    The current table has the same buckets, and a manifest per batch records
+    which batch last wrote each. Each batch:
 
     1. logs its changes under ``out/changes/bucket=<b>/batch_id=<id>``;
     2. replays, for the ids it touches only, their starting rows and every
@@ -266,6 +296,7 @@ def stream_employee_changes(
     Only the manifest (at most ``n_buckets`` rows) and the list of touched
     buckets pass through the driver.
     """
+    n_buckets = _lay_out(spark, out, n_buckets, employee)
     feed = _read_stream(spark, source, EMPLOYEE_CHANGE_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -283,12 +314,12 @@ def stream_employee_changes(
             .select(*change_cols)
             .unionByName(mine.where(F.col("emp_id").isNull()).select(*change_cols))
         )
-        their_start = employee.join(touched, "emp_id", "left_semi")
+        their_start = _starting_rows(spark, out, buckets).join(touched, "emp_id", "left_semi")
         work = f"{out}/replay/batch_id={batch_id}"
         replayed = ch.replay_and_publish(spark, their_start, department, their_changes, work, chunk_seqs, "overwrite")
 
         manifest = _manifest(spark, out, before=batch_id)
-        current = _bucket_rows(spark, employee, out, manifest, n_buckets, only=buckets)
+        current = _bucket_rows(spark, out, manifest, buckets)
         rewritten = current.join(touched, "emp_id", "left_anti").select(*EMPLOYEE_COLUMNS).unionByName(replayed)
         _by_bucket(rewritten, n_buckets).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/snapshot/batch_id={batch_id}"
@@ -309,55 +340,63 @@ def stream_employee_changes(
     return w.start()
 
 
-def _newest_batch(spark: SparkSession, out: str, before: int | None) -> int | None:
-    progress = _batches_so_far(spark, f"{out}/progress", (before - 1) if before is not None else 1 << 62)
-    return progress.agg(F.max("done_batch")).first()[0] if progress is not None else None
-
-
 def _manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
     """bucket -> batch that last wrote it, as of the newest completed batch (before ``before``)."""
-    newest = _newest_batch(spark, out, before)
+    progress = _read_existing(spark, f"{out}/progress", "done_batch long")
+    if progress is None:
+        return {}
+    done = progress if before is None else progress.where(F.col("done_batch") < before)
+    newest = done.agg(F.max("done_batch")).first()[0]
     if newest is None:
         return {}
     rows = spark.read.parquet(f"{out}/manifest/batch_id={newest}").collect()
     return {r.bucket: r.version for r in rows}
 
 
-def _bucket_rows(
-    spark: SparkSession, employee: DataFrame, out: str, manifest: dict[int, int], n_buckets: int, only=None
-) -> DataFrame:
-    """Current rows of the given buckets (all when ``only`` is None): rewritten ones from their batch, the rest from the start.
+BUCKETED_EMPLOYEE = StructType(EMPLOYEE_SCHEMA.fields + [StructField("bucket", IntegerType())])
+
+
+def _starting_rows(spark: SparkSession, out: str, buckets: list[int]) -> DataFrame:
+    """Rows of the starting snapshot in the given buckets; no other bucket is read."""
+    start = spark.read.schema(BUCKETED_EMPLOYEE).parquet(f"{out}/start")
+    return start.where(F.col("bucket").isin(buckets)).select(*EMPLOYEE_COLUMNS)
+
+
+def _bucket_rows(spark: SparkSession, out: str, manifest: dict[int, int], buckets: list[int]) -> DataFrame:
+    """Current rows of the given buckets: rewritten ones from their batch, the rest from the start.
 
     Only the batch folders the manifest points to are read (at most one per
     bucket), so reads do not slow down as batches accumulate.
     """
-    wanted = set(range(n_buckets)) if only is None else set(only)
-    written = {b: v for b, v in manifest.items() if b in wanted}
-    base = employee.where(id_bucket(n_buckets).isin(sorted(wanted - set(written)))).select(*EMPLOYEE_COLUMNS)
-    if not written:
-        return base
     by_version: dict[int, list[int]] = {}
-    for b, v in written.items():
-        by_version.setdefault(v, []).append(b)
-    schema = EMPLOYEE_SCHEMA.fields + [StructField("bucket", IntegerType())]
+    for b in buckets:
+        if b in manifest:
+            by_version.setdefault(manifest[b], []).append(b)
     parts = [
-        spark.read.schema(StructType(schema))
+        spark.read.schema(BUCKETED_EMPLOYEE)
         .parquet(f"{out}/snapshot/batch_id={v}")
-        .where(F.col("bucket").isin(sorted(bs)))
+        .where(F.col("bucket").isin(bs))
         .select(*EMPLOYEE_COLUMNS)
         for v, bs in sorted(by_version.items())
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts, base)
+    return reduce(DataFrame.unionByName, parts, _starting_rows(spark, out, [b for b in buckets if b not in manifest]))
 
 
-def current_snapshot(spark: SparkSession, employee: DataFrame, out: str, n_buckets: int = DEFAULT_ID_BUCKETS) -> DataFrame:
-    """The employee table as of the newest completed batch (the starting snapshot before any)."""
-    return _bucket_rows(spark, employee, out, _manifest(spark, out), n_buckets)
+def current_snapshot(spark: SparkSession, employee: DataFrame, out: str) -> DataFrame:
+    """The employee table as of the newest completed batch (the starting snapshot ``employee`` before the first run)."""
+    n_buckets = _stored_buckets(spark, out)
+    if n_buckets is None:
+        return employee.select(*EMPLOYEE_COLUMNS)
+    return _bucket_rows(spark, out, _manifest(spark, out), list(range(n_buckets)))
 
 
 def change_statuses_table(spark: SparkSession, out: str) -> DataFrame:
     """The current status of every change seq processed so far."""
-    return _latest_per_key(spark.read.parquet(f"{out}/status"), "seq", ["seq", "op", "emp_id", "status"])
+    columns = "seq long, op string, emp_id string, status string"
+    statuses = _read_existing(spark, f"{out}/status", f"{columns}, batch_id long")
+    if statuses is None:
+        return spark.createDataFrame([], columns)
+    return _latest_per_key(statuses, "seq", ["seq", "op", "emp_id", "status"])
 
 
 def stream_employee_changes_job(spark: SparkSession, base: str) -> DataFrame:

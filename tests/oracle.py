@@ -18,6 +18,7 @@ HR_TABLES = [
     "satisfaction_level",
     "employee_change",
     "employee_sheet",
+    "hire_form",
 ]
 
 

@@ -6,6 +6,7 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffwise.operators import audits
 from staffwise.sources import sheets
@@ -82,7 +83,9 @@ def test_sheet_exports_read_back_as_rows(spark, sf001, tmp_path):
             for i, r in enumerate(part):
                 w.writerow(["" if r[c] is None else r[c] for c in cols])
                 expected.append((name.replace(".xlsx", ".csv"), i + 2, *[r[c] for c in cols]))
-    got = sheets.read_sheet_exports(spark, str(folder))
+    exports = sheets.read_sheet_exports(spark, str(folder))
+    assert exports.where(~exports.source_file.contains("/exports/")).isEmpty()
+    got = exports.withColumn("source_file", F.element_at(F.split("source_file", "/"), -1))
 
     def norm(v):
         # An empty cell and a missing one read back the same.
@@ -92,3 +95,24 @@ def test_sheet_exports_read_back_as_rows(spark, sf001, tmp_path):
     want_rows = sorted(tuple(norm(x) if i > 1 else x for i, x in enumerate(r)) for r in expected)
     assert got_rows == want_rows
     assert sheets.verify_sheet_import(got).count() == 16
+
+
+def test_sheet_columns_are_found_by_name(spark, tmp_path):
+    cols = [f.name for f in sheets.EMPLOYEE_SCHEMA.fields]
+    (tmp_path / "turned.csv").write_text(",".join(reversed(cols)) + "\n" + ",".join(f"my {c}" for c in reversed(cols)) + "\n")
+    row = sheets.read_sheet_exports(spark, str(tmp_path / "turned.csv")).first()
+    assert [row[c] for c in cols] == [f"my {c}" for c in cols]
+    (tmp_path / "short.csv").write_text(",".join(cols[1:]) + "\n")
+    with pytest.raises(ValueError, match=cols[0]):
+        sheets.read_sheet_exports(spark, str(tmp_path / "short.csv"))
+
+
+def test_table_with_another_column_name_is_refused(spark, sf001, tmp_path):
+    read_table(spark, sf001, "employee").withColumnRenamed("salary", "pay").write.parquet(str(tmp_path / "employee.parquet"))
+    with pytest.raises(ValueError, match="salary int"):
+        read_table(spark, str(tmp_path), "employee")
+
+
+def test_non_breaking_spaces_are_trimmed(spark):
+    df = spark.createDataFrame([("\u00a0 AB1\u2003",)], "emp_id string")
+    assert df.select(sheets.cleaned_text("emp_id")).first()[0] == "AB1"

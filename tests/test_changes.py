@@ -38,11 +38,38 @@ def test_single_kind_change_matches_sql(spark, name, fn, folder):
 
 
 def test_raise_is_exact(spark):
-    df = spark.createDataFrame([(100,), (-100,), (None,), (2147483647,), (9,)], "s int")
-    got = [r[0] for r in df.select(raise_by(F.col("s"), 15)).collect()]
-    assert got[:3] == [115, -115, None]
-    rep = df.select(raise_repeatedly(F.col("s"), F.lit(2))).collect()
-    assert [r[0] for r in rep] == [121, -121, None, None, 9]
+    df = spark.createDataFrame([("a", 100), ("b", -100), ("c", None), ("d", 9)], "emp_id string, s int")
+    assert [r[0] for r in df.select(raise_by(F.col("s"), 15)).collect()] == [115, -115, None, 10]
+    assert [r[0] for r in df.select(raise_repeatedly(F.col("s"), F.lit(2))).collect()] == [121, -121, None, 9]
+
+
+def test_raise_past_the_int_range_names_the_employee(spark):
+    rich = spark.createDataFrame(
+        [("RICH", "Sales", 2_000_000_000, False)], "emp_id string, job_role string, salary int, attrition boolean"
+    )
+    employee = rich.select(*[F.col(c) if c in rich.columns else F.lit(None).cast(EMPLOYEE_SCHEMA[c].dataType).alias(c) for c in EMPLOYEE_COLUMNS])
+    feed = spark.createDataFrame([(1, "marital", "RICH", None, None, None, "Married", None)], EMPLOYEE_CHANGE_SCHEMA)
+    department = spark.createDataFrame([], "dept_id int")
+    for raised in (
+        changes.annual_raise(employee),
+        changes.marital_status_raise(employee, feed),
+        changes.apply_employee_changes(employee, department, feed),
+        employee.limit(1).select(raise_repeatedly(F.lit(10), F.lit(100_000))),
+    ):
+        with pytest.raises(Exception, match="emp_id RICH"):
+            raised.collect()
+
+
+def test_hire_forms(spark):
+    base = _base("odd")
+    t = load_tables(spark, base)
+    accepted = changes.accepted_hires(t.employee, t.hire_form)
+    refused = changes.refused_forms(t.hire_form, accepted)
+    assert accepted.count() + refused.count() == t.hire_form.select("form_id").distinct().count()
+    assert {r.reason for r in refused.where("emp_id IS NULL").collect()} <= {"missing id"}
+    hired = changes.hire_from_forms_job(spark, base)
+    assert_same(hired, duck(base), changes.HIRE_FROM_FORMS_SQL)
+    assert changes.accepted_hires(hired, t.hire_form).isEmpty()
 
 
 def _rows(df):

@@ -15,7 +15,7 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize(
     "name",
     ["attrition_by_hire_year", "manager_span", "promotion_backlog_by_dept", "review_coverage_by_year", "satisfaction_by_dept",
-     "dept_turnover_by_year"],
+     "dept_turnover_by_year", "review_gap_by_employee", "rating_differences", "pay_gap_by_role"],
 )
 def test_insight_matches_sql(spark, name, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)

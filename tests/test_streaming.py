@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,3 +102,38 @@ def test_stream_jobs_over_a_folder(spark, sf0001):
     assert _rows(got) == _rows(reports.reviews_by_month(t))
     got = feeds.stream_employee_changes_job(spark, sf0001)
     assert _rows(got) == _rows(changes.apply_employee_changes(t.employee, t.department, t.employee_change))
+
+
+def test_bucket_count_is_stored_and_a_stop_inside_a_batch_is_repaired(spark, sf0001, monkeypatch):
+    t = load_tables(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="stream-stop-")
+    source = f"{sf0001}/employee_change.parquet"
+
+    def run(n_buckets=None):
+        feeds.stream_employee_changes(
+            spark, t.employee, t.department, source, f"{out}/t", f"{out}/ck", n_buckets=n_buckets
+        ).awaitTermination()
+
+    replay = changes.replay_and_publish
+
+    def stop_after_replay(*args, **kwargs):
+        replay(*args, **kwargs)
+        raise RuntimeError("stopped inside the batch")
+
+    monkeypatch.setattr(changes, "replay_and_publish", stop_after_replay)
+    with pytest.raises(Exception, match="stopped inside the batch"):
+        run(8)
+    monkeypatch.setattr(changes, "replay_and_publish", replay)
+    with pytest.raises(ValueError, match="8 buckets"):
+        run(16)
+    run()
+    want = changes.apply_employee_changes(t.employee, t.department, t.employee_change)
+    assert _rows(feeds.current_snapshot(spark, t.employee, f"{out}/t")) == _rows(want)
+
+
+def test_feed_without_inserts_gives_no_notices(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    work = tempfile.mkdtemp(prefix="stream-none-")
+    t.employee_change.where("op <> 'insert'").write.parquet(f"{work}/feed")
+    feeds.stream_onboarding_messages(spark, t.employee, f"{work}/feed", f"{work}/out", f"{work}/ck").awaitTermination()
+    assert feeds.onboarding_notices_table(spark, f"{work}/out").isEmpty()
