@@ -29,14 +29,13 @@ def _sentence(value: Column, digits: int = 6) -> Column:
     return F.coalesce(text, F.lit("unknown"))
 
 
-def attrition_rate(t: HRTables, dept_id: int | None = None, message: bool = False) -> DataFrame:
+def attrition_rate(t: HRTables, dept_id: int | None = None) -> DataFrame:
     """Percent of leavers among rows of known status, per department id with employees.
 
     Departments that share a name stay separate. NULL when no row of the
     department has a known status. Employees are counted per department id
     before the department names are joined, so a department holding a large
-    share of staff never meets the lookup row by row. ``message=True`` adds
-    a sentence for people.
+    share of staff never meets the lookup row by row.
     """
     per_dept = t.employee.groupBy("dept_id").agg(
         F.count_if(F.col("attrition")).alias("_left"), F.count("attrition").alias("_known")
@@ -44,12 +43,6 @@ def attrition_rate(t: HRTables, dept_id: int | None = None, message: bool = Fals
     out = per_dept.join(t.department, "dept_id").select(
         "dept_id", "dept_name", pct(F.col("_left"), F.col("_known")).alias("attrition_pct")
     )
-    if message:
-        out = out.withColumn(
-            "message",
-            F.concat(F.lit("Attrition rate in the "), F.coalesce(F.col("dept_name"), F.lit("unnamed")),
-                     F.lit(" department is "), _sentence(F.col("attrition_pct")), F.lit("%")),
-        )
     return out if dept_id is None else out.where(F.col("dept_id") == dept_id)
 
 
