@@ -292,7 +292,7 @@ def _presence_before(changes: DataFrame, employee: DataFrame, chunk_seqs: int) -
     """
     ch = (
         changes.where(F.col("emp_id").isNotNull())
-        .withColumn("_chunk", _seq_range(chunk_seqs))
+        .withColumn("_chunk", seq_range(chunk_seqs))
         .repartition("emp_id", "_chunk")
         .dropDuplicates(["emp_id", "_chunk", "seq"])
     )
@@ -379,7 +379,7 @@ def apply_employee_changes(
     return snapshot_from_annotated(employee, ann, chunk_seqs)
 
 
-def _seq_range(chunk_seqs: int) -> Column:
+def seq_range(chunk_seqs: int) -> Column:
     return F.call_function("div", F.col("seq"), F.lit(chunk_seqs).cast("long"))
 
 
@@ -436,7 +436,7 @@ def snapshot_from_annotated(employee: DataFrame, ann: DataFrame, chunk_seqs: int
     )
 
     married = ann.where((op == "marital") & (F.col("marital_status") == F.lit("Married"))).select(
-        "emp_id", "seq", _seq_range(chunk_seqs).alias("_chunk")
+        "emp_id", "seq", seq_range(chunk_seqs).alias("_chunk")
     )
     raises = _count_after(married, summary.select("emp_id", F.col("_salary_set_at").alias("_cut")))
     summary = summary.join(raises, "emp_id", "left").withColumn("_raises", F.coalesce(F.col("_raises"), F.lit(0)))

@@ -13,6 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,3 +173,60 @@ def attrition_risk_model_job(spark: SparkSession, base: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/scores")
     held_out_auc(written).write.parquet(f"{out}/metrics")
     return written.select("emp_id", "risk")
+
+
+# ---------------------------------------------------------------- expected salary
+
+PAY_CATEGORICAL = ("job_role", "gender", "business_travel", "marital_status", "state")
+PAY_NUMERIC = ("age", "distance_km", "edu_id", "dept_id", "overtime", "hire_year", "years_at_company", "years_in_role")
+
+
+def pay_features(t: HRTables) -> DataFrame:
+    """One row per active emp_id: its details, history counters, and the mean logarithm of its known salaries."""
+    details = F.struct(
+        *PAY_CATEGORICAL, "age", "distance_km", "edu_id", "dept_id",
+        F.col("overtime").cast("double").alias("overtime"), F.year("hire_date").alias("hire_year"),
+    )
+    people = t.employee.where("attrition = false").groupBy("emp_id").agg(
+        F.min(details).alias("e"), F.avg(F.when(F.col("salary") > 0, F.ln("salary"))).alias("log_salary")
+    )
+    counters = t.history.groupBy("emp_id").agg(*[F.avg(c).alias(c) for c in ("years_at_company", "years_in_role")])
+    joined = people.select("emp_id", "e.*", "log_salary").join(counters, "emp_id", "left")
+    return joined.select("emp_id", *PAY_CATEGORICAL, *[F.col(c).cast("double").alias(c) for c in PAY_NUMERIC], "log_salary")
+
+
+def expected_salary(t: HRTables) -> DataFrame:
+    """What every active employee would earn given role, age and background, learned from those not held out.
+
+    Boosted trees estimate the logarithm of the salary, so estimates are positive and
+    a few executives don't pull them up.
+    """
+    feats = _written(pay_features(t), "pay_features")
+    indexed, filled = [f"{c}_index" for c in PAY_CATEGORICAL], [f"{c}_filled" for c in PAY_NUMERIC]
+    steps = Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(PAY_CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+            Imputer(inputCols=list(PAY_NUMERIC), outputCols=filled, strategy="median"),
+            VectorAssembler(inputCols=indexed + filled, outputCol="features"),
+            GBTRegressor(labelCol="log_salary", maxIter=20, maxDepth=4, maxBins=128, seed=1),
+        ]
+    )
+    model = steps.fit(feats.where(F.col("log_salary").isNotNull() & ~is_held_out("emp_id")))
+    return model.transform(feats).select("emp_id", F.exp("prediction").alias("expected_salary"))
+
+
+def held_out_pay_error(employee: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Median relative error of the estimates over active held-out employees with a known salary."""
+    known = employee.where("attrition = false AND salary > 0").where(is_held_out("emp_id")).select("emp_id", "salary")
+    error = F.abs(F.col("expected_salary") - F.col("salary")) / F.col("salary")
+    return known.join(estimates, "emp_id").agg(F.percentile_approx(error, 0.5, 10_000).alias("median_error"))
+
+
+def expected_salary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Estimate the salary of every active employee, write the estimates and their held-out error, return the estimates."""
+    t = HRTables(spark, base)
+    out = new_output_dir(spark, "expected_salary")
+    expected_salary(t).write.parquet(f"{out}/estimates")
+    estimates = spark.read.parquet(f"{out}/estimates")
+    held_out_pay_error(t.employee, estimates).write.parquet(f"{out}/metrics")
+    return estimates

@@ -201,6 +201,34 @@ def merge_sheet_import(employee: DataFrame, imported: DataFrame) -> DataFrame:
     return kept.unionByName(imported.select(*EMPLOYEE_COLUMNS))
 
 
+def sheet_import_differences(employee: DataFrame, imported: DataFrame) -> DataFrame:
+    """Every value of the imported rows that no employee row of the same id holds, with the table's value beside it.
+
+    Where an id has several rows, the table's value is the first of theirs in string order.
+    """
+    columns = EMPLOYEE_COLUMNS[1:]
+    both = employee.select("emp_id", F.struct(*columns).alias("t")).join(
+        imported.select("emp_id", F.struct(*columns).alias("s")), "emp_id"
+    )
+    compared = both.groupBy("emp_id").agg(
+        F.first("s").alias("s"),
+        *[F.bool_or(F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))).alias(f"same_{c}") for c in columns],
+        *[F.min(F.col(f"t.{c}").cast("string")).alias(f"table_{c}") for c in columns],
+    )
+    values = [
+        F.when(
+            ~F.col(f"same_{c}"),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"table_{c}").alias("table_value"),
+                F.col(f"s.{c}").cast("string").alias("sheet_value"),
+            ),
+        )
+        for c in columns
+    ]
+    return compared.select("emp_id", F.inline(F.array_compact(F.array(*values))))
+
+
 # ---------------------------------------------------------------- SQL statements of the same rules
 
 _SQL_TRIMMED = f"regexp_replace({{c}}, '{OUTER_SPACE}', '', 'g')"
@@ -289,6 +317,23 @@ def merge_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(merged.schema).parquet(f"{out}/employee")
 
 
+def sheet_import_differences_job(spark: SparkSession, base: str) -> DataFrame:
+    """Import the sheet rows under ``base`` and list where they disagree with the employee table."""
+    raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
+    imported = _import_into(spark, raw, new_output_dir(spark, "sheet_import_differences"))
+    return sheet_import_differences(read_table(spark, base, "employee"), imported)
+
+
+SHEET_IMPORT_DIFFERENCES_SQL = (
+    "WITH s AS (" + IMPORT_EMPLOYEE_SHEETS_SQL + "), e AS (SELECT * FROM employee WHERE emp_id IN (SELECT emp_id FROM s)) "
+    + " UNION ALL ".join(
+        f"SELECT s.emp_id, '{c}' AS column_name, (SELECT MIN(CAST(e.{c} AS VARCHAR)) FROM e WHERE e.emp_id = s.emp_id) "
+        f"AS table_value, CAST(s.{c} AS VARCHAR) AS sheet_value FROM s WHERE emp_id IN (SELECT emp_id FROM e) "
+        f"AND NOT EXISTS (SELECT 1 FROM e WHERE e.emp_id = s.emp_id AND e.{c} IS NOT DISTINCT FROM s.{c})"
+        for c in EMPLOYEE_COLUMNS[1:]
+    )
+)
+
 MERGE_SHEET_IMPORT_SQL = (
     "WITH s AS (" + IMPORT_EMPLOYEE_SHEETS_SQL + ") "
     "SELECT * FROM employee WHERE emp_id NOT IN (SELECT emp_id FROM s) UNION ALL SELECT * FROM s"

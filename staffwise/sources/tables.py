@@ -104,6 +104,28 @@ EMPLOYEE_SHEET_SCHEMA = T.StructType(
 # Hire forms: the form's number and every employee column.
 HIRE_FORM_SCHEMA = T.StructType([T.StructField("form_id", T.LongType()), *EMPLOYEE_SCHEMA.fields])
 
+# Dated steps of each person's career, with the position held from that day.
+CAREER_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("emp_id", T.StringType()),
+        T.StructField("event", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("job_role", T.StringType()),
+        T.StructField("dept_id", T.IntegerType()),
+        T.StructField("manager_id", T.StringType()),
+    ]
+)
+
+EDUCATION_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("emp_id", T.StringType()),
+        T.StructField("edu_id", T.IntegerType()),
+        T.StructField("education_field", T.StringType()),
+        T.StructField("completed_on", T.DateType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "employee": EMPLOYEE_SCHEMA,
     "review": REVIEW_SCHEMA,
@@ -115,6 +137,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "employee_change": EMPLOYEE_CHANGE_SCHEMA,
     "employee_sheet": EMPLOYEE_SHEET_SCHEMA,
     "hire_form": HIRE_FORM_SCHEMA,
+    "career_event": CAREER_EVENT_SCHEMA,
+    "education_record": EDUCATION_RECORD_SCHEMA,
 }
 
 
