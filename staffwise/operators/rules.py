@@ -6,10 +6,8 @@ asking for one id gives exactly that id's row of the full answer.
 
 Company averages are one-row aggregates joined to the per-employee rows (a
 one-row side is the only thing ever broadcast here). The "newest review" is
-the one with the greatest (review_date, review_id); rules read it through a
-single aggregate that carries the rule's test along with the review's key,
-so ties between equally newest rows resolve to "any of them passes" without
-a second pass over the reviews.
+the one with the greatest (review_date, review_id). All that the rules read
+from the reviews comes from one aggregate per employee (``review_facts``).
 """
 
 from __future__ import annotations
@@ -135,20 +133,53 @@ FROM (
 """
 
 
-def _newest_review_passes(review: DataFrame, test) -> DataFrame:
-    """Per emp_id: whether any equally newest review passes ``test`` (NULL counts as failing).
+# ---------------------------------------------------------------- what the rules weigh, one row per employee
 
-    ``max`` over (date, id, passed) picks the newest key and, among rows
-    tied on it, prefers a passing one.
+
+def people_facts(t: HRTables) -> DataFrame:
+    """Per emp_id of employee: active rows, and whether any active row works overtime."""
+    return t.employee.groupBy("emp_id").agg(
+        F.count_if(active()).alias("n_active"),
+        F.bool_or(active() & F.coalesce(F.col("overtime"), F.lit(False))).alias("active_overtime"),
+    )
+
+
+def review_facts(t: HRTables) -> DataFrame:
+    """Per emp_id of review, in one pass: rows, manager ratings, and the newest review with its best rating.
+
+    Rules compare the newest rating with a lower bound, so among equally newest
+    reviews the one with the greatest rating decides.
     """
-    passed = F.coalesce(test, F.lit(False))
-    return (
-        review.groupBy("emp_id")
-        .agg(F.max(F.struct("review_date", "review_id", passed.alias("passed"))).alias("newest"))
-        .select("emp_id", F.col("newest.passed").alias("newest_passes"))
+    return t.review.groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.sum(F.col("manager_rating").cast("long")).alias("sum_rating"),
+        F.count("manager_rating").alias("n_ratings"),
+        F.max(F.struct("review_date", "review_id", "manager_rating")).alias("newest"),
     )
 
 
+def career_facts(t: HRTables) -> DataFrame:
+    """Per emp_id of history: rows, and sum, count and maximum of the two counters that the promotion rule reads."""
+    counters = ("years_in_role", "years_since_promotion")
+    return t.history.groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("n_history"),
+        *[F.sum(F.col(c).cast("long")).alias(f"sum_{c}") for c in counters],
+        *[F.count(c).alias(f"n_{c}") for c in counters],
+        *[F.max(c).alias(f"max_{c}") for c in counters],
+    )
+
+
+def education_facts(t: HRTables) -> DataFrame:
+    """Per emp_id of employee: whether any active row has a known education level above 3."""
+    levels = t.education_level.select("edu_id", F.lit(True).alias("known"))
+    high = active() & F.col("known").isNotNull() & F.coalesce(F.col("edu_id") > 3, F.lit(False))
+    return t.employee.join(levels, "edu_id", "left").groupBy("emp_id").agg(F.bool_or(high).alias("edu_ok"))
+
+
+def _true(test: Column) -> Column:
+    return F.coalesce(test, F.lit(False))
+
+
 # ---------------------------------------------------------------- performance
 
 
@@ -161,25 +192,21 @@ def employee_performance(t: HRTables, emp_id: str | None = None) -> DataFrame:
     not active or never reviewed. Where an id has several rows, the best
     label any combination earns wins.
     """
-    avg_rating = t.review.agg(iavg("manager_rating").alias("avg_rating"))
-    rated = t.review.crossJoin(F.broadcast(avg_rating))
-    newest = _newest_review_passes(rated, F.col("manager_rating") > F.col("avg_rating"))
-    people = t.employee.groupBy("emp_id").agg(
-        F.bool_or(active()).alias("any_active"),
-        F.bool_or(active() & F.coalesce(F.col("overtime"), F.lit(False))).alias("active_overtime"),
-    )
-    j = people.join(newest, "emp_id", "left")
-    a = F.coalesce(F.col("newest_passes"), F.lit(False))
-    b = F.col("active_overtime")
-    eligible = F.col("any_active") & F.col("newest_passes").isNotNull()
-    label = (
-        F.when(~eligible, "Needs Evaluation")
-        .when(a & b, "Excellent")
-        .when(a | b, "Good")
+    average = F.broadcast(t.review.agg(iavg("manager_rating").alias("company_rating")))
+    rows = people_facts(t).join(review_facts(t), "emp_id", "left").crossJoin(average)
+    out = rows.select("emp_id", _performance().alias("performance"))
+    return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
+
+
+def _performance() -> Column:
+    above = _true(F.col("newest.manager_rating") > F.col("company_rating"))
+    overtime = F.col("active_overtime")
+    return (
+        F.when((F.col("n_active") == 0) | F.col("newest").isNull(), "Needs Evaluation")
+        .when(above & overtime, "Excellent")
+        .when(above | overtime, "Good")
         .otherwise("Needs Evaluation")
     )
-    out = j.select("emp_id", label.alias("performance"))
-    return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
 
 
 EMPLOYEE_PERFORMANCE_SQL = """
@@ -221,65 +248,8 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool
     counting; they are computed from per-employee sums so the join never
     materializes. Anyone else is not qualified.
     """
-    emp, rev, hist = t.employee, t.review, t.history
-    act_rows = emp.where(active_filter()).groupBy("emp_id").agg(F.count(F.lit(1)).alias("a"))
-    rev_sums = rev.groupBy("emp_id").agg(
-        F.count(F.lit(1)).alias("nr"),
-        F.sum(F.col("manager_rating").cast("long")).alias("sr"),
-        F.count("manager_rating").alias("cr"),
-    )
-    hist_sums = hist.groupBy("emp_id").agg(
-        F.count(F.lit(1)).alias("nh"),
-        F.sum(F.col("years_in_role").cast("long")).alias("sy"),
-        F.count("years_in_role").alias("cy"),
-        F.sum(F.col("years_since_promotion").cast("long")).alias("sp"),
-        F.count("years_since_promotion").alias("cp"),
-    )
-    w = act_rows.join(rev_sums, "emp_id").join(hist_sums, "emp_id")
-    averages = w.agg(
-        long_div(F.sum(F.col("a") * F.col("nh") * F.col("sr")), F.sum(F.col("a") * F.col("nh") * F.col("cr"))).alias(
-            "avg_rating"
-        ),
-        long_div(F.sum(F.col("a") * F.col("nr") * F.col("sy")), F.sum(F.col("a") * F.col("nr") * F.col("cy"))).alias(
-            "avg_role"
-        ),
-        long_div(F.sum(F.col("a") * F.col("nr") * F.col("sp")), F.sum(F.col("a") * F.col("nr") * F.col("cp"))).alias(
-            "avg_promo"
-        ),
-    )
-    avg1 = F.broadcast(averages)
-
-    newest = _newest_review_passes(
-        rev.crossJoin(avg1.select("avg_rating")), F.col("manager_rating") >= F.col("avg_rating")
-    )
-    hist_pass = (
-        hist.crossJoin(avg1.select("avg_role", "avg_promo"))
-        .groupBy("emp_id")
-        .agg(
-            F.bool_or(
-                F.coalesce(F.col("years_in_role") > F.col("avg_role"), F.lit(False))
-                | F.coalesce(F.col("years_since_promotion") > F.col("avg_promo"), F.lit(False))
-            ).alias("hist_passes")
-        )
-    )
-    levels = t.education_level.select("edu_id", F.lit(True).alias("_known_level"))
-    people = (
-        emp.join(levels, "edu_id", "left")
-        .groupBy("emp_id")
-        .agg(
-            F.bool_or(
-                active() & F.col("_known_level").isNotNull() & F.coalesce(F.col("edu_id") > 3, F.lit(False))
-            ).alias("edu_ok")
-        )
-    )
-    j = people.join(hist_pass, "emp_id", "left").join(newest, "emp_id", "left")
-    qualified = (
-        F.col("edu_ok")
-        & F.col("hist_passes").isNotNull()
-        & F.col("newest_passes").isNotNull()
-        & (F.col("newest_passes") | F.col("hist_passes"))
-    )
-    out = j.select("emp_id", F.coalesce(qualified, F.lit(False)).alias("qualified"))
+    rows = _all_facts(t)
+    out = rows.where("n_active IS NOT NULL").crossJoin(F.broadcast(_averages(rows))).select("emp_id", _qualified().alias("qualified"))
     if message:
         out = out.withColumn(
             "message",
@@ -288,6 +258,43 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool
     return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
 
 
+def _all_facts(t: HRTables) -> DataFrame:
+    """All facts per emp_id of employee or review; ids without an employee row have no ``n_active``."""
+    people = people_facts(t).join(education_facts(t), "emp_id").join(career_facts(t), "emp_id", "left")
+    return people.join(review_facts(t), "emp_id", "full_outer")
+
+
+def _averages(facts: DataFrame) -> DataFrame:
+    """One row: the company's rating average, and the three averages of the promotion rule.
+
+    An employee's sums count once for each row that the other tables would join to them.
+    """
+
+    def joined(total: str, count: str, other_rows: str) -> Column:
+        copies = F.col("n_active") * F.col(other_rows)
+        return long_div(F.sum(copies * F.col(total)), F.sum(copies * F.col(count)))
+
+    return facts.agg(
+        long_div(F.sum("sum_rating"), F.sum("n_ratings")).alias("company_rating"),
+        joined("sum_rating", "n_ratings", "n_history").alias("average_rating"),
+        joined("sum_years_in_role", "n_years_in_role", "n_reviews").alias("average_in_role"),
+        joined("sum_years_since_promotion", "n_years_since_promotion", "n_reviews").alias("average_since_promotion"),
+    )
+
+
+def _qualified() -> Column:
+    return _true(
+        F.col("edu_ok")
+        & F.col("n_history").isNotNull()
+        & F.col("newest").isNotNull()
+        & (
+            _true(F.col("newest.manager_rating") >= F.col("average_rating"))
+            | _true(F.col("max_years_in_role") > F.col("average_in_role"))
+            | _true(F.col("max_years_since_promotion") > F.col("average_since_promotion"))
+        )
+    )
+
+
 PROMOTION_ELIGIBILITY_SQL = """
 WITH j AS (
   SELECT r.manager_rating, h.years_in_role, h.years_since_promotion
@@ -375,22 +382,19 @@ def employee_profile(t: HRTables) -> DataFrame:
         .agg(F.min(F.struct(full_name().alias("full_name"), "dept_name", "education_level")).alias("p"))
         .select("emp_id", "p.full_name", "p.dept_name", "p.education_level")
     )
-    activity = t.review.groupBy("emp_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.max("review_date").alias("latest_review_date")
-    )
+    facts = _all_facts(t)
     return (
-        emp.join(activity, "emp_id", "left")
-        .join(employee_performance(t), "emp_id")
-        .join(promotion_eligibility(t), "emp_id")
+        emp.join(facts, "emp_id")
+        .crossJoin(F.broadcast(_averages(facts)))
         .select(
             "emp_id",
             "full_name",
             "dept_name",
             "education_level",
             F.coalesce(F.col("n_reviews"), F.lit(0)).alias("n_reviews"),
-            "latest_review_date",
-            "performance",
-            "qualified",
+            F.col("newest.review_date").alias("latest_review_date"),
+            _performance().alias("performance"),
+            _qualified().alias("qualified"),
         )
     )
 
