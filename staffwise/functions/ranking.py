@@ -5,59 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffwise.session import new_output_dir
 
-def rank_within(groups: DataFrame, part: str, score: str, tie: str, prefix_len: int = 3) -> DataFrame:
+# monotonically_increasing_id holds the task above these bits and the row within it below.
+ROW_BITS = 33
+
+
+def rank_within(groups: DataFrame, part: str, score: str, tie: str) -> DataFrame:
     """Add ``row_num`` and ``dense_rnk`` within ``part``: ``score`` descending (NULL last).
 
     ``row_num`` breaks ties by ``tie`` ascending (NULL first) and must be
     unique within ``part``; ``dense_rnk`` ignores the tie-breaker.
 
     A plain ``row_number().over(partitionBy(part))`` sorts a whole partition
-    in one task, and one department may hold a third of all staff. Scores
-    here are truncated integer averages with few distinct values, so:
-
-    * dense ranks and the offset of each score come from a small
-      (part, score) count table;
-    * rows are numbered inside (part, score, first characters of ``tie``)
-      buckets, and the counts of the earlier prefixes give each bucket its
-      offset (character prefixes sort in the same order as the full strings).
-
-    Every window is then bounded by one prefix bucket, and the two count
-    tables are partial aggregates.
+    in one task, and one department may hold a third of all staff. Here all
+    rows are sorted across tasks, by ranges that Spark balances, and written
+    once with their place in the task's range. How many rows of a part lie
+    in earlier ranges then turns that place into the row number. Windows
+    only run over these counts, so more tasks always mean less work for each.
     """
-    pfx = F.substring(F.col(tie), 1, prefix_len)
-    g = groups.withColumn("_pfx", pfx)
-
-    per_score = g.groupBy(part, score).agg(F.count(F.lit(1)).alias("_n"))
-    w_score = Window.partitionBy(part).orderBy(F.desc_nulls_last(score))
-    per_score = per_score.select(
-        F.col(part).alias("_s_part"),
-        F.col(score).alias("_s_score"),
-        F.dense_rank().over(w_score).alias("dense_rnk"),
-        F.coalesce(F.sum("_n").over(w_score.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_score_off"),
+    path = new_output_dir(groups.sparkSession, "ranked")
+    in_order = groups.orderBy(F.asc_nulls_first(part), F.desc_nulls_last(score), F.asc_nulls_first(tie))
+    in_order.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    rows = groups.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", ROW_BITS))
+
+    earlier = Window.partitionBy("_r_part").orderBy("_r_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (
+        rows.groupBy(F.col(part).alias("_r_part"), F.col("_range").alias("_r_range"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     )
-
-    per_pfx = g.groupBy(part, score, "_pfx").agg(F.count(F.lit(1)).alias("_n"))
-    w_pfx = Window.partitionBy(part, score).orderBy(F.asc_nulls_first("_pfx"))
-    per_pfx = per_pfx.select(
-        F.col(part).alias("_p_part"),
-        F.col(score).alias("_p_score"),
-        F.col("_pfx").alias("_p_pfx"),
-        F.coalesce(F.sum("_n").over(w_pfx.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_pfx_off"),
+    by_score = Window.partitionBy("_s_part").orderBy(F.desc_nulls_last("_s_score"))
+    per_score = (
+        rows.select(F.col(part).alias("_s_part"), F.col(score).alias("_s_score"))
+        .distinct()
+        .withColumn("dense_rnk", F.dense_rank().over(by_score))
     )
-
-    w_row = Window.partitionBy(part, score, "_pfx").orderBy(F.asc_nulls_first(tie))
-    numbered = g.withColumn("_rn", F.row_number().over(w_row))
-
-    joined = numbered.join(
-        per_pfx,
-        (F.col(part).eqNullSafe(F.col("_p_part")))
-        & (F.col(score).eqNullSafe(F.col("_p_score")))
-        & (F.col("_pfx").eqNullSafe(F.col("_p_pfx"))),
-    ).join(
-        per_score,
-        (F.col(part).eqNullSafe(F.col("_s_part"))) & (F.col(score).eqNullSafe(F.col("_s_score"))),
+    return (
+        rows.join(per_range, F.col(part).eqNullSafe(F.col("_r_part")) & (F.col("_range") == F.col("_r_range")))
+        .join(per_score, F.col(part).eqNullSafe(F.col("_s_part")) & F.col(score).eqNullSafe(F.col("_s_score")))
+        .select(*groups.columns, "dense_rnk", (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int").alias("row_num"))
     )
-    return joined.withColumn(
-        "row_num", (F.col("_score_off") + F.col("_pfx_off") + F.col("_rn")).cast("int")
-    ).drop("_pfx", "_rn", "_p_part", "_p_score", "_p_pfx", "_pfx_off", "_s_part", "_s_score", "_score_off")

@@ -82,9 +82,14 @@ def test_segments_are_a_kmeans_fixed_point(spark, sf001):
 def test_rank_within_equals_plain_window(spark):
     # Made-up groups: one huge partition, ties on score, NULL scores and names.
     rows = [("big", (i % 4) if i % 17 else None, None if i % 50 == 0 else f"n{i:05d}") for i in range(3000)]
-    rows += [("small", 1, "a"), ("small", 2, "b")]
+    rows += [("small", 1, "a"), ("small", 2, "b"), (None, 3, "c"), (None, None, "d")]
     g = spark.createDataFrame(rows, "part string, score int, name string").dropDuplicates(["part", "name"])
-    got = rank_within(g, "part", "score", "name", prefix_len=2).select("part", "name", "row_num", "dense_rnk")
+    # One range per shuffle partition, so that parts span several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rank_within(g, "part", "score", "name").select("part", "name", "row_num", "dense_rnk")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     w = Window.partitionBy("part").orderBy(F.desc_nulls_last("score"), F.asc_nulls_first("name"))
     wd = Window.partitionBy("part").orderBy(F.desc_nulls_last("score"))
     want = g.select("part", "name", F.row_number().over(w).alias("row_num"), F.dense_rank().over(wd).alias("dense_rnk"))
