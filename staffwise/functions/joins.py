@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.sources.tables import HRTables
+
 
 def per_employee_reviews(review: DataFrame, rating: str = "manager_rating", where=None) -> DataFrame:
     """Per emp_id: number of review rows, sum and count of a rating's non-NULL values.
@@ -33,3 +35,23 @@ def per_employee_reviews(review: DataFrame, rating: str = "manager_rating", wher
         F.sum(F.col(rating).cast("long")).alias("sum_rating"),
         F.count(F.col(rating)).alias("cnt_rating"),
     )
+
+
+REVIEW_SUMMARY = "review_summary"
+
+
+def review_summary(t: HRTables) -> DataFrame:
+    """Per emp_id of review, in one pass: the sums of :func:`per_employee_reviews` and the newest review with its best rating.
+
+    Rules compare the newest rating with a lower bound, so among equally newest
+    reviews the one with the greatest rating decides. A run of many reports can write
+    the summary once and put it among the tables under the name ``REVIEW_SUMMARY``.
+    """
+    if REVIEW_SUMMARY in t.frames:
+        return t.frames[REVIEW_SUMMARY]
+    return t.review.groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("n_rev"),
+        F.sum(F.col("manager_rating").cast("long")).alias("sum_rating"),
+        F.count("manager_rating").alias("cnt_rating"),
+        F.max(F.struct("review_date", "review_id", "manager_rating")).alias("newest"),
+    )

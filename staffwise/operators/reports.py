@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div
-from staffwise.functions.joins import per_employee_reviews
+from staffwise.functions.joins import per_employee_reviews, review_summary
 from staffwise.functions.ranking import rank_within
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
 
@@ -508,7 +508,7 @@ GROUP BY job_role, overtime ORDER BY job_role DESC NULLS LAST
 
 
 def _rating_by(t: HRTables, key: str, keep) -> DataFrame:
-    per_emp = per_employee_reviews(t.review)
+    per_emp = review_summary(t)
     return (
         t.employee.where(active_filter() & keep)
         .join(per_emp, "emp_id")
@@ -557,7 +557,7 @@ def dept_manager_summary(t: HRTables) -> DataFrame:
     join is replaced by per-employee sums, so the result is exact without
     shuffling review rows.
     """
-    per_emp = per_employee_reviews(t.review)
+    per_emp = review_summary(t)
     salary = F.col("salary").cast("long")
     per_dept = _per_lookup_key(
         t.employee.where(active_filter()).join(per_emp, "emp_id"),
@@ -605,7 +605,7 @@ def dept_summary_per_employee(t: HRTables) -> DataFrame:
         F.sum(F.col("salary").cast("long")).alias("total_salary"),
         iavg("salary").alias("avg_salary"),
     )
-    per_emp = per_employee_reviews(t.review)
+    per_emp = review_summary(t)
     ratings = (
         staff.select(*keys, "emp_id")
         .distinct()
@@ -643,7 +643,7 @@ FROM pay LEFT JOIN rat ON pay.manager_id IS NOT DISTINCT FROM rat.manager_id AND
 
 def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
     """Active staff joined to department and reviews, summed per (dept_name, group_key)."""
-    per_emp = per_employee_reviews(t.review)
+    per_emp = review_summary(t)
     names = [F.min("full_name").alias("full_name")] if group_key != "full_name" else []
     per_dept = _per_lookup_key(
         t.employee.where(active_filter()).withColumn("full_name", full_name()).join(per_emp, "emp_id"),

@@ -7,7 +7,7 @@ asking for one id gives exactly that id's row of the full answer.
 Company averages are one-row aggregates joined to the per-employee rows (a
 one-row side is the only thing ever broadcast here). The "newest review" is
 the one with the greatest (review_date, review_id). All that the rules read
-from the reviews comes from one aggregate per employee (``review_facts``).
+from the reviews comes from one aggregate per employee (``review_summary``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div, pct
+from staffwise.functions.joins import review_summary
 from staffwise.sources.tables import RATING_COLUMNS, HRTables
 
 # ---------------------------------------------------------------- attrition
@@ -144,20 +145,6 @@ def people_facts(t: HRTables) -> DataFrame:
     )
 
 
-def review_facts(t: HRTables) -> DataFrame:
-    """Per emp_id of review, in one pass: rows, manager ratings, and the newest review with its best rating.
-
-    Rules compare the newest rating with a lower bound, so among equally newest
-    reviews the one with the greatest rating decides.
-    """
-    return t.review.groupBy("emp_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.sum(F.col("manager_rating").cast("long")).alias("sum_rating"),
-        F.count("manager_rating").alias("n_ratings"),
-        F.max(F.struct("review_date", "review_id", "manager_rating")).alias("newest"),
-    )
-
-
 def career_facts(t: HRTables) -> DataFrame:
     """Per emp_id of history: rows, and sum, count and maximum of the two counters that the promotion rule reads."""
     counters = ("years_in_role", "years_since_promotion")
@@ -193,7 +180,7 @@ def employee_performance(t: HRTables, emp_id: str | None = None) -> DataFrame:
     label any combination earns wins.
     """
     average = F.broadcast(t.review.agg(iavg("manager_rating").alias("company_rating")))
-    rows = people_facts(t).join(review_facts(t), "emp_id", "left").crossJoin(average)
+    rows = people_facts(t).join(review_summary(t), "emp_id", "left").crossJoin(average)
     out = rows.select("emp_id", _performance().alias("performance"))
     return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
 
@@ -261,7 +248,7 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool
 def _all_facts(t: HRTables) -> DataFrame:
     """All facts per emp_id of employee or review; ids without an employee row have no ``n_active``."""
     people = people_facts(t).join(education_facts(t), "emp_id").join(career_facts(t), "emp_id", "left")
-    return people.join(review_facts(t), "emp_id", "full_outer")
+    return people.join(review_summary(t), "emp_id", "full_outer")
 
 
 def _averages(facts: DataFrame) -> DataFrame:
@@ -275,10 +262,10 @@ def _averages(facts: DataFrame) -> DataFrame:
         return long_div(F.sum(copies * F.col(total)), F.sum(copies * F.col(count)))
 
     return facts.agg(
-        long_div(F.sum("sum_rating"), F.sum("n_ratings")).alias("company_rating"),
-        joined("sum_rating", "n_ratings", "n_history").alias("average_rating"),
-        joined("sum_years_in_role", "n_years_in_role", "n_reviews").alias("average_in_role"),
-        joined("sum_years_since_promotion", "n_years_since_promotion", "n_reviews").alias("average_since_promotion"),
+        long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("company_rating"),
+        joined("sum_rating", "cnt_rating", "n_history").alias("average_rating"),
+        joined("sum_years_in_role", "n_years_in_role", "n_rev").alias("average_in_role"),
+        joined("sum_years_since_promotion", "n_years_since_promotion", "n_rev").alias("average_since_promotion"),
     )
 
 
@@ -391,7 +378,7 @@ def employee_profile(t: HRTables) -> DataFrame:
             "full_name",
             "dept_name",
             "education_level",
-            F.coalesce(F.col("n_reviews"), F.lit(0)).alias("n_reviews"),
+            F.coalesce(F.col("n_rev"), F.lit(0)).alias("n_reviews"),
             F.col("newest.review_date").alias("latest_review_date"),
             _performance().alias("performance"),
             _qualified().alias("qualified"),

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from staffwise.functions.joins import REVIEW_SUMMARY, review_summary
 from staffwise.operators import approx, hierarchy, insights, reports, rules
+from staffwise.operators.changes import publish
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import HRTables, load_tables
 
@@ -84,6 +86,8 @@ def hr_report_refresh(t: HRTables, out: str, parallel_jobs: int = 8) -> DataFram
     submitted at once so small reports do not leave the cluster idle.
     """
     spark = t.spark
+    # Ratings, department summaries, rankings and profiles read the reviews only through this summary.
+    t = t.with_table(REVIEW_SUMMARY, publish(spark, review_summary(t), REVIEW_SUMMARY, f"{out}/_{REVIEW_SUMMARY}"))
 
     def write(item):
         name, op = item
