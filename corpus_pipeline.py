@@ -7,6 +7,7 @@ executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffwise.llm import line_templates, pieces, quality, simhash, templates
 from staffwise.session import new_output_dir
@@ -23,15 +24,29 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicate_groups(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi")
+    """One row of every near-duplicate group: the first with the smallest id, or without one if no row has an id."""
+    # Ids may be missing or repeated, so rows are told apart by numbers that are stored before use.
+    path = new_output_dir(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(spark, numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(numbered.select("row", "doc.doc_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))
+        .select("first.row")
+    )
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(templates.benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    # Only the text decides, so its digest stands for the document, also where ids are missing or repeated.
+    texts = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaks = templates.benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("digest")).distinct()
+    return docs.join(leaks, F.md5(docs["text"]) == leaks["digest"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
