@@ -4,7 +4,8 @@ A line goes down a tree of fixed depth: first by its number of tokens, then by i
 tokens, where every token with a digit counts as a variable field. In a leaf, a token is
 a fixed part of its place if enough documents have it there, and a variable field
 otherwise. Lines with the same fixed parts share a template. Where a template is found in
-enough documents, its lines are dropped from all but the first.
+enough documents, its lines are dropped from all but the first. Long lines hardly recur by
+chance: exact copies of them are dropped from the second document on.
 
 Lines are told apart by a 64-bit hash and generalised by 16-bit codes of their tokens, and
 only lines of leaves that enough documents reach are. Texts move once, and only those that
@@ -32,6 +33,8 @@ from staffwise.llm.chunks import NO_ID
 from staffwise.session import new_output_dir
 
 LEADING_TOKENS = 3
+# As many words as the windows that count as copied text wherever an earlier document has them.
+LONG_LINE = 13
 VARIABLE = 0
 REMEMBERED_TOKENS = 150_000
 DIGITS = frozenset(b"0123456789")
@@ -56,26 +59,31 @@ def in_parts(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBa
 
 
 def line_rows(docs: DataFrame) -> DataFrame:
-    """Per document and distinct line: the leaf it falls in, a hash of the line, its token codes and its line numbers."""
+    """Per document and distinct line: the leaf it falls in, a hash of the line, its token codes and its line numbers.
+
+    Lines that differ in digits only have one hash; long ones also have a hash of their exact words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, signed = TokenCodes(), lambda data: int.from_bytes(xxhash.xxh64_digest(data), "little", signed=True)
         for batch in (part for whole in batches for part in in_parts(whole)):
-            at, leaves, lines, tokens, ends, numbers = [], [], [], array("h"), [0], []
+            at, leaves, lines, copies, tokens, ends, numbers = [], [], [], [], array("h"), [0], []
             for row, text in enumerate(batch["text"]):
-                seen: dict[int, list[int]] = {}
+                seen: dict[tuple[int, int | None], list[int]] = {}
                 for number, line in enumerate((text.as_py() or "").encode().split(b"\n")):
-                    found = array("i", map(codes.__getitem__, line.split()))
+                    words = line.split()
+                    found = array("i", map(codes.__getitem__, words))
                     if not found:
                         continue
-                    key = signed(found.tobytes())
+                    key = signed(found.tobytes()), signed(b" ".join(words)) if len(words) >= LONG_LINE else None
                     if key in seen:
                         seen[key].append(number)
                         continue
                     seen[key] = [number]
                     at.append(row)
                     leaves.append(signed(array("i", [len(found), *found[:LEADING_TOKENS]]).tobytes()))
-                    lines.append(key)
+                    lines.append(key[0])
+                    copies.append(key[1])
                     tokens.extend(code & 0x7FFF for code in found)
                     ends.append(len(tokens))
                     numbers.append(seen[key])
@@ -84,14 +92,23 @@ def line_rows(docs: DataFrame) -> DataFrame:
                     batch["doc_id"].take(pa.array(at, pa.int64())),
                     pa.array(leaves, pa.int64()),
                     pa.array(lines, pa.int64()),
+                    pa.array(copies, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(tokens, np.int16))),
                     pa.array(numbers, pa.list_(pa.int32())),
                 ],
-                names=["doc_id", "leaf", "line", "tokens", "numbers"],
+                names=["doc_id", "leaf", "line", "copy", "tokens", "numbers"],
             )
 
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    return docs.select(ids, "text").mapInArrow(run, "doc_id long, leaf long, line long, tokens array<smallint>, numbers array<int>")
+    return docs.select(ids, "text").mapInArrow(
+        run, "doc_id long, leaf long, line long, copy long, tokens array<smallint>, numbers array<int>"
+    )
+
+
+def copied_lines(rows: DataFrame) -> DataFrame:
+    """copy and first_id, the first document that has it, for long lines in two documents or more."""
+    spans = rows.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return spans.where("first_id < last_id").drop("last_id")
 
 
 def recurring_lines(spark: SparkSession, rows: DataFrame, least_docs: int, fixed_share: float) -> DataFrame:
@@ -147,7 +164,7 @@ def recurring_lines(spark: SparkSession, rows: DataFrame, least_docs: int, fixed
 def drop_recurring_lines(
     spark: SparkSession, docs: DataFrame, least_docs: int = 10, fixed_share: float = 0.6
 ) -> DataFrame:
-    """The documents with their own columns, without lines whose template an earlier document has.
+    """The documents with their own columns, without lines whose template, or long lines whose copy, an earlier document has.
 
     least_docs: documents a template must be in to count as recurring. fixed_share: share
     of a template's tokens that must be fixed parts, so that unlike lines never share one.
@@ -155,9 +172,15 @@ def drop_recurring_lines(
     path, gone_path = new_output_dir(spark, "lines"), new_output_dir(spark, "dropped_lines")
     line_rows(docs).write.parquet(path)
     rows = spark.read.parquet(path)
+    found_path = new_output_dir(spark, "recurring_lines")
+    templates = recurring_lines(spark, rows, least_docs, fixed_share)
+    templates.unionByName(copied_lines(rows).withColumnRenamed("copy", "line")).write.parquet(found_path)
+    found = spark.read.parquet(found_path)
     (
-        rows.select("line", "doc_id", "numbers")
-        .join(recurring_lines(spark, rows, least_docs, fixed_share), "line")
+        rows.select(F.explode(F.array("line", "copy")).alias("line"), "doc_id", "numbers")
+        .where("line is not null")
+        .where(may_match(bits_of(found, "line"), F.col("line")))
+        .join(found, "line")
         .where(F.col("doc_id") > F.col("first_id"))
         .groupBy(F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("gone_id"))
         .agg(F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("gone"))

@@ -228,6 +228,18 @@ def test_line_templates_drop_later_copies(spark):
     assert all(found[i] == (i, f"\nonly {n} wrote this", "own") for i, n in enumerate(names) if i)
 
 
+def lines_left(spark, texts):
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    found = line_templates.drop_recurring_lines(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    return {r["doc_id"]: r["text"] for r in found}
+
+
+def test_long_lines_are_dropped_from_the_second_document_on(spark):
+    long = "the old mill by the river was sold to a baker from the next town in 1907"
+    texts = [f"one\n{long}", f"two\n{long}\nshort line", "three\nshort line", long.replace("1907", "1911")]
+    assert lines_left(spark, texts) == {0: texts[0], 1: "two\nshort line", 2: texts[2], 3: texts[3]}
+
+
 def test_context_tree_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     depth = context_tree.DEPTH
