@@ -3,14 +3,15 @@
 A line goes down a tree of fixed depth: first by its number of tokens, then by its leading
 tokens, where every token with a digit counts as a variable field. In a leaf, a token is
 a fixed part of its place if enough documents have it there, and a variable field
-otherwise. Lines with the same fixed parts share a template. Where a template is found in
-enough documents, its lines are dropped from all but the first. Long lines hardly recur by
+otherwise. A line joins the most common template of its leaf that has the same fixed parts
+in enough of its places, so edited copies of a frequent line share its template. Where a
+template is found in enough documents, its lines are dropped from all but the first. Long lines hardly recur by
 chance: exact copies of them are dropped from the second document on.
 
 Lines are told apart by a 64-bit hash and generalised by 16-bit codes of their tokens, and
 only lines of leaves that enough documents reach are. Texts move once, and only those that
-lose lines. Counting is by partial sums, so that a template which a third of all documents
-share is no heavier than others.
+lose lines. Documents are counted as distinct ones, for which a few of each line's are enough,
+so that a template which a third of all documents share is no heavier than others.
 
 Defined results for unusual rows: null and empty texts have no lines to drop; blank lines
 stay; rows with equal ids count as one document and lose the same lines; null ids come first.
@@ -19,13 +20,14 @@ stay; rows with equal ids count as one document and lose the same lines; null id
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.llm.bit_filters import bits_of, may_match
@@ -111,54 +113,99 @@ def copied_lines(rows: DataFrame) -> DataFrame:
     return spans.where("first_id < last_id").drop("last_id")
 
 
+def first_documents(rows: DataFrame, most: int) -> DataFrame:
+    """line and doc_id for the first documents of every line, so many at most: enough to tell if that many distinct ones have it."""
+    order = Window.partitionBy("line").orderBy("doc_id")
+    distinct = rows.select("line", "doc_id").distinct()
+    return distinct.withColumn("at", F.row_number().over(order)).where(F.col("at") <= most).drop("at")
+
+
+def joined_templates(fixed_share: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For the shapes of a leaf: the template each joins, the one of most lines that has its tokens in fixed_share of the places."""
+
+    def run(shapes: pd.DataFrame) -> pd.DataFrame:
+        shapes = shapes.sort_values(["n_rows", "shape"], ascending=[False, True])
+        names = shapes["shape"].to_numpy()
+        grid = np.full((len(shapes), shapes["n_tokens"].iat[0]), VARIABLE, np.int16)
+        for row, places, tokens in zip(grid, shapes["places"], shapes["tokens"], strict=True):
+            row[places] = tokens
+        chosen, left = names.copy(), np.arange(len(names))
+        while len(left):
+            lead = grid[left[0]]
+            fixed = np.flatnonzero(lead != VARIABLE)
+            joins = (grid[np.ix_(left, fixed)] == lead[fixed]).sum(axis=1) >= fixed_share * len(lead)
+            joins[0] = True
+            chosen[left[joins]] = names[left[0]]
+            left = left[~joins]
+        return pd.DataFrame({"shape": names, "template": chosen})
+
+    return run
+
+
 def recurring_lines(spark: SparkSession, rows: DataFrame, least_docs: int, fixed_share: float) -> DataFrame:
     """line and first_id, the first document of its template, for lines whose template is in least_docs documents or more."""
-    path = new_output_dir(spark, "line_counts")
-    rows.groupBy("line", "leaf").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    # A line that recurs as it is needs no template; the others of its leaf may share one.
-    alone, rare = counts.where(F.col("n_docs") >= least_docs), counts.where(F.col("n_docs") < least_docs)
-    busy = rare.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= least_docs).select("leaf")
-    open_path = new_output_dir(spark, "open_lines")
-    rare.join(busy, "leaf", "left_semi").write.parquet(open_path)
-    open_lines = spark.read.parquet(open_path)
-    tokens = (
-        rows.select("line", "tokens")
-        .where(may_match(bits_of(open_lines, "line"), F.col("line")))
-        .groupBy("line")
-        .agg(F.first("tokens").alias("tokens"))
-    )
-    places = (
-        open_lines.join(tokens, "line")
-        .select("line", "leaf", "n_docs", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
-        .select("line", "n_docs", "n_tokens", F.xxhash64("leaf", "place", "token").alias("part"), "token")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        path = new_output_dir(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    busy = rows.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs)
+    # A leaf that passes by chance has no template in enough documents, so nothing needs to be joined.
+    open_rows = rows.where(may_match(bits_of(busy, "leaf"), F.col("leaf")))
+    owners = stored(first_documents(open_rows, least_docs), "line_documents")
+    lines = stored(
+        open_rows.groupBy("line", "leaf").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n_rows")), "open_lines"
     )
-    fixed = (
-        places.where(F.col("token") != VARIABLE)
+    places = lines.select(
+        "line", "leaf", "n_rows", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token")
+    ).where(F.col("token") != VARIABLE)
+    places = places.withColumn("part", F.xxhash64("leaf", "place", "token"))
+    in_enough = F.col("n") >= least_docs
+    # Only parts that enough lines and documents may have are worth counting document by document.
+    likely = (
+        places.join(owners.groupBy("line").agg(F.count("*").alias("n_docs")), "line")
         .groupBy("part")
         .agg(F.sum("n_docs").alias("n"))
-        .where(F.col("n") >= least_docs)
-        .select("part")
+        .where(in_enough)
     )
-    templates = (
+    fixed = stored(
+        places.where(may_match(bits_of(likely, "part"), F.col("part")))
+        .select("line", "part")
+        .join(owners, "line")
+        .groupBy("part")
+        .agg(F.countDistinct("doc_id").alias("n"))
+        .where(in_enough)
+        .select("part"),
+        "fixed_parts",
+    )
+    shaped = stored(
         places.where(may_match(bits_of(fixed, "part"), F.col("part")))
-        .select("line", "n_tokens", "part")
         .join(fixed, "part", "left_semi")
-        .groupBy("line")
-        .agg(F.bit_xor("part").alias("parts"), F.count("*").alias("n_fixed"), F.first("n_tokens").alias("n_tokens"))
-        .where(F.col("n_fixed") >= F.col("n_tokens") * fixed_share)
-        .join(open_lines, "line")
-        .select("line", "n_docs", "first_id", F.xxhash64("leaf", "n_fixed", "parts").alias("template"))
+        .groupBy("line", "leaf", "n_tokens", "n_rows")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("parts"))
+        .where(F.size("parts") >= F.col("n_tokens") * fixed_share)
+        .withColumn("shape", F.xxhash64("leaf", "parts")),
+        "line_shapes",
     )
-    recurring = (
-        templates.groupBy("template")
-        .agg(F.sum("n_docs").alias("n"), F.min("first_id").alias("first_id"))
-        .where(F.col("n") >= least_docs)
-        .drop("n")
+    templates = (
+        shaped.groupBy("shape", "leaf", "n_tokens")
+        .agg(F.sum("n_rows").alias("n_rows"), F.first("parts").alias("parts"))
+        .select("shape", "leaf", "n_tokens", "n_rows", F.col("parts.place").alias("places"), F.col("parts.token").alias("tokens"))
+        .groupBy("leaf")
+        .applyInPandas(joined_templates(fixed_share), "shape long, template long")
     )
-    return alone.select("line", "first_id").unionByName(
-        templates.select("line", "template").join(recurring, "template").select("line", "first_id")
+    members = stored(shaped.select("line", "shape").join(templates, "shape").select("line", "template"), "template_lines")
+    recurring = (
+        members.join(owners, "line")
+        .groupBy("template")
+        .agg(F.countDistinct("doc_id").alias("n"), F.min("doc_id").alias("first_id"))
+        .where(in_enough)
     )
+    # Lines in enough documents recur by themselves, even if they have too few fixed parts for others to join.
+    alone = owners.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where(in_enough)
+    every = members.join(recurring, "template").select("line", "first_id").unionByName(alone.select("line", "first_id"))
+    return every.groupBy("line").agg(F.min("first_id").alias("first_id"))
 
 
 def drop_recurring_lines(
@@ -167,7 +214,7 @@ def drop_recurring_lines(
     """The documents with their own columns, without lines whose template, or long lines whose copy, an earlier document has.
 
     least_docs: documents a template must be in to count as recurring. fixed_share: share
-    of a template's tokens that must be fixed parts, so that unlike lines never share one.
+    of a line's places in which it must have its template's fixed parts, so that unlike lines never share one.
     """
     path, gone_path = new_output_dir(spark, "lines"), new_output_dir(spark, "dropped_lines")
     line_rows(docs).write.parquet(path)

@@ -240,6 +240,20 @@ def test_long_lines_are_dropped_from_the_second_document_on(spark):
     assert lines_left(spark, texts) == {0: texts[0], 1: "two\nshort line", 2: texts[2], 3: texts[3]}
 
 
+def test_edited_copies_of_a_frequent_line_share_its_template(spark):
+    line = "please read the house rules before you post here"
+    texts = [f"{line}\nend" if i == 0 else line for i in range(11)]
+    texts += [line.replace("house", "new"), "please read the letter that my aunt sent today"]
+    left = lines_left(spark, texts)
+    assert (left[0], left[11], left[12]) == (texts[0], "", texts[12])
+
+
+def test_similar_lines_of_one_document_count_once(spark):
+    names = "ann bob cid dee eve fay gus hal ian joe kim lea".split()
+    texts = ["\n".join(f"this job was started by user {n}" for n in names), "this job was started by user max"]
+    assert lines_left(spark, texts) == dict(enumerate(texts))
+
+
 def test_context_tree_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     depth = context_tree.DEPTH
