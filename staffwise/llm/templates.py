@@ -9,6 +9,8 @@ the matched windows count towards the share of the item that the document holds.
 Defined results for unusual rows: null and empty texts match nothing; repeated rows are
 one document; an item shorter than a window is one window; windows with fewer than
 min_words ordinary words say too little and are left out. Other columns take no part.
+Items with one such window or none are also found word for word, without case and
+punctuation, however short they are: an item of one word is in every text with that word.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.bit_filters import bits_of, is_set
-from staffwise.llm.hashing import mixed
+from staffwise.llm.hashing import mixed, span_hashes
 
 # Units of measure, money and time that may follow a number.
 UNITS = frozenset(
@@ -115,6 +117,50 @@ def _windows_of(docs: DataFrame, key: str, size: int, min_words: int, bits: np.n
     return docs.select(key, "text").mapInArrow(run, f"{key} {kind}, {WINDOW_ROWS}")
 
 
+def word_runs(text: str | None, lengths: list[int] | None = None) -> tuple[int, np.ndarray]:
+    """The number of words, and hashes of all runs of so many words, or of all words together, without case and punctuation."""
+    words = [bare for word in (text or "").lower().encode().split() if (bare := word.strip(EDGE))]
+    sizes = np.array([len(word) for word in words], np.int64)
+    ends = np.cumsum(sizes + 1) - 1
+    raw = np.frombuffer(b" ".join(words), np.uint8)
+    runs = [span_hashes(raw, (ends - sizes)[: len(words) - n + 1], ends[n - 1 :]) for n in lengths or [len(words)] if 0 < n <= len(words)]
+    return len(words), np.concatenate([np.empty(0, np.uint64), *runs])
+
+
+def exact_matches(docs: DataFrame, benchmark: DataFrame, size: int, min_words: int) -> DataFrame | None:
+    """doc_id and item_id where a document has all words of an item with one template window or none; None without such items."""
+
+    def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            rows = []
+            for at, text in enumerate(batch["text"].to_pylist()):
+                if len(template_windows((text or "").encode().split(), codes, size, min_words)[0]) <= 1:
+                    count, runs = word_runs(text)
+                    rows += [(at, count, run) for run in runs.view(np.int64).tolist()]
+            at, counts, runs = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = [batch["item_id"].take(pa.array(at, pa.int64())), pa.array(counts, pa.int32()), pa.array(runs, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["item_id", "n_words", "run"])
+
+    items = benchmark.select("item_id", "text").mapInArrow(
+        of_items, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, n_words int, run long"
+    )
+    lengths = [row["n_words"] for row in items.select("n_words").distinct().collect()]
+    if not lengths:
+        return None
+    bits = bits_of(items, "run")
+
+    def of_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(runs[is_set(bits, runs)]) for runs in (word_runs(text.as_py(), lengths)[1] for text in batch["text"])]
+            at = np.repeat(np.arange(len(found)), [len(runs) for runs in found])
+            runs = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at, pa.int64())), pa.array(runs)], names=["doc_id", "run"])
+
+    runs = docs.select("doc_id", "text").mapInArrow(of_docs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, run long")
+    return runs.join(items, "run").select("doc_id", "item_id").distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_words: int = 4, least_share: float = 0.5) -> DataFrame:
     """doc_id, item_id, share of the item's windows found, and whether values were exchanged, for every contaminated document.
 
@@ -130,7 +176,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     values = F.array_distinct(F.transform("pairs", lambda p: p["item"]))
-    return (
+    matches = (
         aligned.where(F.size("pairs") == F.size(values))
         .withColumn("exchanged", F.exists("pairs", lambda p: p["item"] != p["own"]))
         .groupBy("doc_id", "item_id")
@@ -139,3 +185,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_
         .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "exchanged")
         .where(F.col("share") >= least_share)
     )
+    exact = exact_matches(docs, benchmark, size, min_words)
+    if exact is None:
+        return matches
+    return (
+        matches.unionByName(exact.select("*", F.lit(1.0).alias("share"), F.lit(False).alias("exchanged")))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("share").alias("share"), F.max("exchanged").alias("exchanged"))
+    )

@@ -219,6 +219,14 @@ def test_templates_find_exchanged_values_but_not_mixed_ones(spark):
     assert {(r["doc_id"], r["exchanged"]) for r in found if r["share"] > 0.9} == {(1, False), (2, True)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "When did World War II end?"), (2, "Name the longest river of the whole continent."), (3, None), (4, "?")]
+    texts = ["They asked: when did World War II end? Nobody knew.", "Then name the longest river of the whole continent, please.", "When did World War I end?", None]
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    found = templates.benchmark_matches(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, False), (1, 2, 1.0, False)]
+
+
 def test_line_templates_drop_later_copies(spark):
     names = "ann bob cid dee eve fay gus hal ian joe kim lea".split()
     rows = [(i, f"Job {i} was started by user {n} on host h{i}\n\nonly {n} wrote this", "own") for i, n in enumerate(names)]
