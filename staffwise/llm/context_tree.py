@@ -206,30 +206,28 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.float64()), strict=True)], names=["bit", "key", "value"])
 
     def crown(table: pa.Table) -> pa.Table:
-        """The nodes of no and of one context byte, and the corpus totals, for each task that answers."""
+        """The nodes of no and of one context byte, and the corpus totals, as one row."""
         bit, key, value, n = (table[c].to_numpy() for c in ("bit", "key", "value", "n"))
         pairs = _grouped(key[bit == 8].astype(np.uint64), value[bit == 8])
         below = [(shorter(key[bit == b].astype(np.uint64), b), value[bit == b]) for b in range(8)]
         nodes = pickle.dumps(build(*_grouped(shorter(pairs[0], 8), pairs[1]), 1, 0, below))
         tokens, vocabulary = int(value[bit == -1].sum()), int((key * n)[bit == -1].sum())
-        return pa.table(
-            {
-                "part": pa.array(range(2 * ranges), pa.int32()),
-                "nodes": pa.array([nodes] * ranges + [b""] * ranges, pa.binary()),
-                "tokens": pa.array([tokens] * 2 * ranges, pa.int64()),
-                "vocabulary": pa.array([vocabulary] * 2 * ranges, pa.int64()),
-            }
-        )
+        return pa.table({"nodes": pa.array([nodes], pa.binary()), "tokens": [tokens], "vocabulary": [vocabulary]})
 
     # One task gets at most 2^16 contexts of two bytes with 2^9 rows each, however long the corpus.
-    crowns = (
+    top_nodes = (
         asked.groupBy("part")
         .applyInArrow(top, "bit int, key long, value double")
         .groupBy("bit", "key")
         .agg(F.sum("value").alias("value"), F.count("*").alias("n"))
         .withColumn("all", F.lit(0))
         .groupBy("all")
-        .applyInArrow(crown, "part int, nodes binary, tokens long, vocabulary long")
+        .applyInArrow(crown, "nodes binary, tokens long, vocabulary long")
+    )
+    # Each task that answers needs a copy; many tasks make them, next to the numbers of the key ranges.
+    parts = docs.sparkSession.range(2 * ranges).select(F.col("id").cast("int").alias("part"))
+    crowns = parts.crossJoin(F.broadcast(top_nodes)).select(
+        "part", F.when(F.col("part") < ranges, F.col("nodes")).alias("nodes"), "tokens", "vocabulary"
     )
 
     def answer(table: pa.Table, crowns: pa.Table) -> pa.Table:

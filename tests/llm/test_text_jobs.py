@@ -288,6 +288,11 @@ def test_token_figures_match_a_direct_count(docs, rows):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_upper_nodes_are_copied_by_a_broadcast_join(docs):
+    scored = context_tree.score_texts(docs, lambda d: False, chunk_bytes=60_000)
+    assert "BroadcastNestedLoopJoin" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_separates_held_out_texts():
     # Invented insults stand for toxic words.
     rng = random.Random(4)
