@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffwise.llm import (
     context_tree,
+    lexical_search,
     line_templates,
+    main_text,
     passages,
     pieces,
     quality,
@@ -70,3 +72,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.document_lines(spark, read(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    return main_text.page_texts(read(spark, folder, "pages"))
+
+
+def item_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by its terms."""
+    return lexical_search.search(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"))
