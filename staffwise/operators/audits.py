@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.session import new_output_dir
@@ -176,3 +176,42 @@ def integrity_audit_job(spark: SparkSession, base: str) -> DataFrame:
     out = new_output_dir(spark, "integrity_audit")
     df.write.parquet(out)
     return spark.read.schema(df.schema).parquet(out)
+
+
+LABELS = {
+    "employee": ("gender", "business_travel", "state", "job_role", "marital_status"),
+    "department": ("dept_name",),
+    "education_record": ("education_field",),
+}
+
+
+def label_variants(t: HRTables) -> DataFrame:
+    """Labels with other spellings in their column that differ only in case or trailing spaces, with the most used spelling.
+
+    Databases often compare text that way, while reports here compare exactly and count
+    such labels apart. Spark's collation of that kind puts them together.
+    """
+    parts = []
+    for name, columns in LABELS.items():
+        each = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in columns]))
+        parts.append(t.table(name).select(F.lit(name).alias("table_name"), each))
+    counts = _union(parts).where("label IS NOT NULL").groupBy("table_name", "column_name", "label").agg(F.count("*").alias("n_rows"))
+    alike = Window.partitionBy("table_name", "column_name", F.collate("label", "UTF8_LCASE_RTRIM"))
+    return (
+        counts.withColumn("usual_label", F.min(F.struct(-F.col("n_rows"), "label")).over(alike)["label"])
+        .withColumn("n_alike", F.count("*").over(alike))
+        .where("n_alike > 1")
+        .drop("n_alike")
+        .select("table_name", "column_name", "label", "n_rows", "usual_label")
+    )
+
+
+LABEL_VARIANTS_SQL = f"""
+WITH labels AS ({" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, {c} AS label FROM {name}" for name, columns in LABELS.items() for c in columns
+)}),
+counts AS (SELECT table_name, column_name, label, COUNT(*) AS n_rows FROM labels WHERE label IS NOT NULL GROUP BY ALL)
+SELECT *, FIRST_VALUE(label) OVER (alike ORDER BY n_rows DESC, label) AS usual_label FROM counts
+WINDOW alike AS (PARTITION BY table_name, column_name, lower(rtrim(label, ' ')))
+QUALIFY COUNT(*) OVER (PARTITION BY table_name, column_name, lower(rtrim(label, ' '))) > 1
+"""

@@ -289,10 +289,11 @@ def import_employee_sheets_job(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
     out = new_output_dir(spark, "import_employee_sheets")
-    return _import_into(spark, raw, out)
+    return import_into(spark, raw, out)
 
 
-def _import_into(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+def import_into(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Import raw sheet rows into the folder ``out``: check counts, typed rows, quarantine and the employee table, which is returned."""
     verify_sheet_import(raw).write.parquet(f"{out}/verify")
     typed = typed_rows(raw)
     typed.write.parquet(f"{out}/typed")
@@ -311,7 +312,7 @@ def merge_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the cleaned sheet rows into the employee table; write the import, the quarantine and the merged table."""
     raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
     out = new_output_dir(spark, "merge_sheet_import")
-    imported = _import_into(spark, raw, f"{out}/import")
+    imported = import_into(spark, raw, f"{out}/import")
     merged = merge_sheet_import(read_table(spark, base, "employee"), imported)
     merged.write.parquet(f"{out}/employee")
     return spark.read.schema(merged.schema).parquet(f"{out}/employee")
@@ -320,7 +321,7 @@ def merge_sheet_import_job(spark: SparkSession, base: str) -> DataFrame:
 def sheet_import_differences_job(spark: SparkSession, base: str) -> DataFrame:
     """Import the sheet rows under ``base`` and list where they disagree with the employee table."""
     raw = read_sheet_rows(spark, f"{base.rstrip('/')}/employee_sheet.parquet")
-    imported = _import_into(spark, raw, new_output_dir(spark, "sheet_import_differences"))
+    imported = import_into(spark, raw, new_output_dir(spark, "sheet_import_differences"))
     return sheet_import_differences(read_table(spark, base, "employee"), imported)
 
 

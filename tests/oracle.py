@@ -19,6 +19,8 @@ HR_TABLES = [
     "employee_change",
     "employee_sheet",
     "hire_form",
+    "career_event",
+    "education_record",
 ]
 
 
