@@ -44,3 +44,16 @@ def may_match(bits: np.ndarray, key: Column) -> Column:
             yield pd.Series(is_set(bits, part.to_numpy()))
 
     return test(key)
+
+
+def parted(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, a text, is not in the one column of ``listed``, and those whose key is, as row and key.
+
+    Only rows whose key may be listed are joined, the others stay where they are.
+    """
+    listed = listed.toDF("listed")
+    bits = bits_of(listed.select(F.xxhash64("listed").alias("hash")), "hash")
+    marked = rows.select(F.struct("*").alias("row"), key.alias("key"), may_match(bits, F.xxhash64(key)).alias("maybe"))
+    maybe, is_listed = marked.where("maybe"), F.col("key") == F.col("listed")
+    others = marked.where("not maybe").unionByName(maybe.join(listed, is_listed, "left_anti"))
+    return others.select("row.*"), maybe.join(listed, is_listed, "left_semi").select("row", "key")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import pickle
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,8 @@ from staffwise.llm.hashing import pack, pack_numbers, span_hashes, unpack, unpac
 
 DEPTH = 6
 END = 10
+# Strings whose nodes are built at once.
+PIECE = 1 << 17
 ANSWER = pa.schema(
     [("chunk", pa.int32()), ("part", pa.int32()), ("values", pa.binary()), ("tokens", pa.int64()), ("vocabulary", pa.int64())]
 )
@@ -45,9 +47,22 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+# Most contexts have few bits, so the logarithms for small counts are looked up.
+SMALL = 1 << 12
+LOG_HALVES, LOG_WHOLES = (log_gamma(np.arange(SMALL) + more) for more in (0.5, 1.0))
+
+
+def looked_up(counts: np.ndarray, known: np.ndarray, more: float) -> np.ndarray:
+    """Logarithm of the gamma function of counts + more."""
+    large = counts >= SMALL
+    out = known[np.where(large, 0, counts).astype(np.int64)]
+    out[large] = log_gamma(counts[large] + more)
+    return out
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimate gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return looked_up(zeros, LOG_HALVES, 0.5) + looked_up(ones, LOG_HALVES, 0.5) - looked_up(zeros + ones, LOG_WHOLES, 1.0) - np.log(np.pi)
 
 
 class Tokens:
@@ -163,6 +178,15 @@ def predict(tree: dict[tuple[int, int], Nodes], strings: np.ndarray, deepest: in
     return np.where(np.isnan(out), 0.5, out) if shallowest == 0 else out
 
 
+def branches(strings: np.ndarray) -> Iterator[slice]:
+    """Ascending strings in pieces of about PIECE, never parting those with the same last two context bytes."""
+    last_two = strings >> np.uint64(8 * (DEPTH - 1))
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(last_two)) + 1])
+    starts = starts[np.concatenate([[True], np.diff(starts // PIECE) > 0])]
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(strings)], strict=True):
+        yield slice(start, end)
+
+
 def _sent(chunk: int, keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> list[tuple[int, int, bytes, bytes]]:
     order = np.argsort(parts, kind="stable")
     cuts = np.flatnonzero(np.diff(parts[order])) + 1
@@ -197,12 +221,13 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
         if table["part"][0].as_py() >= ranges:
             rows = [(-1, int((counts > 0).sum()), counts.sum())]
         else:
-            tree = build(keys, counts, DEPTH, 2)
-            strings = keys
-            for _ in range(DEPTH - 2):
-                strings, counts = _grouped(shorter(strings, 8), counts)
-            rows = [(8, k, v) for k, v in zip(strings.tolist(), counts.tolist(), strict=True)]
-            rows += [(b, k, v) for b in range(8) for k, v in zip(tree[2, b].keys.tolist(), tree[2, b].log_weighted.tolist(), strict=True)]
+            rows = []
+            for piece in branches(keys):
+                tree, strings, seen = build(keys[piece], counts[piece], DEPTH, 2), keys[piece], counts[piece]
+                for _ in range(DEPTH - 2):
+                    strings, seen = _grouped(shorter(strings, 8), seen)
+                rows += [(8, k, v) for k, v in zip(strings.tolist(), seen.tolist(), strict=True)]
+                rows += [(b, k, v) for b in range(8) for k, v in zip(tree[2, b].keys.tolist(), tree[2, b].log_weighted.tolist(), strict=True)]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.float64()), strict=True)], names=["bit", "key", "value"])
 
     def crown(table: pa.Table) -> pa.Table:
@@ -238,12 +263,14 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
         if table["part"][0].as_py() >= ranges:
             values = counts.astype(np.int64)
         else:
-            bits = predict(build(keys, counts, DEPTH, 2), keys, DEPTH, 2)
-            strings = keys
-            for _ in range(DEPTH - 1):
-                strings = shorter(strings, 8)
-            bits = predict(pickle.loads(above["nodes"]), strings, 1, 0, bits)
-            values = np.log10(bits).sum(axis=1).astype(np.float32).view(np.int32)
+            crown, values = pickle.loads(above["nodes"]), np.empty(len(keys), np.float32)
+            for piece in branches(keys):
+                strings = keys[piece]
+                bits = predict(build(strings, counts[piece], DEPTH, 2), strings, DEPTH, 2)
+                for _ in range(DEPTH - 1):
+                    strings = shorter(strings, 8)
+                values[piece] = np.log10(predict(crown, strings, 1, 0, bits)).sum(axis=1)
+            values = values.view(np.int32)
         own = [pack_numbers(values[np.searchsorted(keys, unpack(x.as_py()))]) for x in table["keys"]]
         totals = [[above[c]] * len(own) for c in ("tokens", "vocabulary")]
         return pa.table([table["chunk"], table["part"], pa.array(own, pa.binary()), *map(pa.array, totals)], schema=ANSWER)
@@ -253,7 +280,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
         values = dict(zip(answers["part"].to_pylist(), answers["values"].to_pylist(), strict=True))
         train_tokens, vocabulary = answers["tokens"][0].as_py(), answers["vocabulary"][0].as_py()
 
-        def looked_up(keys: np.ndarray, part_of: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+        def answered(keys: np.ndarray, part_of: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
             distinct, spot = np.unique(keys, return_inverse=True)
             order = np.argsort(part := part_of(distinct, ranges), kind="stable")
             out = np.empty(len(distinct), np.int64)
@@ -261,7 +288,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
             return out[spot]
 
         size = len(own.doc_ids)
-        counts = looked_up(own.words, owner_of)
+        counts = answered(own.words, owner_of)
         base = np.log10((counts + 1) / (train_tokens + vocabulary + 1))
         return pa.table(
             {
@@ -271,7 +298,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
                 "n_known": np.bincount(own.word_doc[counts > 0], minlength=size),
                 "train_tokens": np.full(size, train_tokens),
                 "base_score": np.bincount(own.word_doc, base, size),
-                "score": np.bincount(own.doc, looked_up(own.keys, branch_of).astype(np.int32).view(np.float32), size),
+                "score": np.bincount(own.doc, answered(own.keys, branch_of).astype(np.int32).view(np.float32), size),
                 "n_bytes": np.bincount(own.doc, minlength=size),
             }
         )

@@ -41,7 +41,9 @@ HASH_SEED = 42
 OWNER_SHARES = (1 / 64, 1 / 8)
 
 POSTINGS = "block long, term string, docs array<int>, counts array<int>, ids array<long>, lengths array<int>"
-STATE = "bundle int, block long, ids array<long>, lengths array<int>, items array<long>, docs array<int>, scores array<long>"
+# An item's accumulators follow each other; sizes says how many each item has.
+STATE = "bundle int, block long, ids array<long>, lengths array<int>, items array<long>, sizes array<int>, docs array<int>, scores array<long>"
+BEST = "item_id long, doc_id long, score long"
 
 
 def split_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -127,44 +129,42 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column.combine_chunks()).to_numpy(zero_copy_only=False)
 
 
-def add_terms(state: pa.Table, asked: pa.Table, n_docs: int, n_terms: int) -> pa.Table:
-    """The accumulators of one bundle and block after an owner has added its terms."""
-    if not len(asked):
-        return state
+def accumulators(state: pa.Table, asked: pa.Table, n_docs: int, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Items of one bundle, and their scores in the documents of one block after an owner has added its terms."""
     lengths, old = flat(state["lengths"]), flat(state["items"])
     items = np.union1d(old, flat(asked["items"]))
     sums = np.zeros((len(items), len(lengths)), np.int64)
-    sums[np.searchsorted(items, old), flat(state["docs"])] = flat(state["scores"])
+    sums[np.repeat(np.searchsorted(items, old), flat(state["sizes"])), flat(state["docs"])] = flat(state["scores"])
     for docs, counts, weight, who in zip(*(asked[c] for c in ("docs", "counts", "weight", "items")), strict=True):
         docs, who = docs.values.to_numpy(), np.searchsorted(items, who.values.to_numpy())
         sums[who[:, None], docs] += weight.as_py() * contributions(counts.values.to_numpy(), lengths[docs], n_docs, n_terms)
+    return items, sums
+
+
+def passed_on(state: pa.Table, items: np.ndarray, sums: np.ndarray) -> pa.Table:
+    """The state for the next owner, with the accumulators that are not zero."""
     item, doc = np.nonzero(sums)
-    whole = pa.array([0, len(item)], pa.int32())
-    new = {"items": items[item], "docs": doc.astype(np.int32), "scores": sums[item, doc]}
+    sizes = np.bincount(item, minlength=len(items)).astype(np.int32)
+    new = {"items": items, "sizes": sizes, "docs": doc.astype(np.int32), "scores": sums[item, doc]}
     for name, values in new.items():
-        state = state.set_column(state.schema.get_field_index(name), name, pa.ListArray.from_arrays(whole, pa.array(values)))
+        whole = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+        state = state.set_column(state.schema.get_field_index(name), name, whole)
     return state
 
 
-def best_of_blocks(state: DataFrame, keep: int) -> DataFrame:
-    """item_id, doc_id and score of the best documents of every block for every item."""
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                ids = batch["ids"][row].values
-                items, docs, scores = (batch[c][row].values.to_numpy() for c in ("items", "docs", "scores"))
-                names = pc.fill_null(ids, np.iinfo(np.int64).max).to_numpy()[docs]
-                order = np.lexsort((names, -scores, items))
-                starts = np.searchsorted(items[order], items[order])
-                order = order[np.arange(len(order)) - starts < keep]
-                yield pa.record_batch({"item_id": pa.array(items[order]), "doc_id": ids.take(pa.array(docs[order])), "score": pa.array(scores[order])})
-
-    return state.mapInArrow(best, "item_id long, doc_id long, score long")
+def best_documents(state: pa.Table, items: np.ndarray, sums: np.ndarray, keep: int) -> pa.Table:
+    """item_id, doc_id and score of the block's best documents for every item."""
+    ids = pc.list_flatten(state["ids"].combine_chunks())
+    order = np.argsort(pc.fill_null(ids, np.iinfo(np.int64).max).to_numpy(), kind="stable")
+    found = [order[np.argsort(-line[order], kind="stable")[:keep]] for line in sums]
+    item, doc = np.repeat(np.arange(len(items)), [len(f) for f in found]), np.concatenate(found) if found else order[:0]
+    real = sums[item, doc] > 0
+    item, doc = item[real], doc[real]
+    return pa.table({"item_id": items[item], "doc_id": ids.take(pa.array(doc)), "score": sums[item, doc]})
 
 
 def search(
-    spark: SparkSession, docs: DataFrame, items: DataFrame, keep: int = 50, block_docs: int = 4096, bundle_items: int = 256
+    spark: SparkSession, docs: DataFrame, items: DataFrame, keep: int = 50, block_docs: int = 2048, bundle_items: int = 256
 ) -> DataFrame:
     """item_id, rank, doc_id and score of the ``keep`` highest-scoring documents for every item.
 
@@ -193,15 +193,20 @@ def search(
         .join(held.select("term", owner.alias("owner"), weight.alias("weight")), "term")
     )
 
-    empty = [F.array().cast(f"array<{t}>").alias(c) for c, t in (("items", "long"), ("docs", "int"), ("scores", "long"))]
+    empty = [F.array().cast(f"array<{t}>").alias(c) for c, t in (("items", "long"), ("sizes", "int"), ("docs", "int"), ("scores", "long"))]
     state = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))).alias("bundle"), "block", "ids", "lengths", *empty)
 
     def add(state: pa.Table, asked: pa.Table) -> pa.Table:
-        return add_terms(state, asked, n_docs, n_terms)
+        return passed_on(state, *accumulators(state, asked, n_docs, n_terms))
+
+    def finish(state: pa.Table, asked: pa.Table) -> pa.Table:
+        return best_documents(state, *accumulators(state, asked, n_docs, n_terms), keep)
 
-    for number in range(len(OWNER_SHARES) + 1):
+    last = len(OWNER_SHARES)
+    for number in range(last + 1):
         theirs = lists.join(asked.where(F.col("owner") == number), "term").select("bundle", "block", "docs", "counts", "weight", "items")
-        state = state.groupBy("bundle", "block").cogroup(theirs.groupBy("bundle", "block")).applyInArrow(add, STATE)
+        meeting = state.groupBy("bundle", "block").cogroup(theirs.groupBy("bundle", "block"))
+        state = meeting.applyInArrow(add, STATE) if number < last else meeting.applyInArrow(finish, BEST)
 
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    return best_of_blocks(state, keep).select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= keep)
+    return state.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= keep)

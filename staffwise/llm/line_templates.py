@@ -243,9 +243,10 @@ def drop_recurring_lines(
             F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: lines[i]), "\n"
         ),
     )[0]
+    # The lists grow with the corpus, so they are never sent to all tasks: the join is the same at every size.
     shortened = (
         marked.where("loses")
-        .join(gone.drop("key"), "gone_id", "left")
+        .join(gone.drop("key").hint("merge"), "gone_id", "left")
         .select("row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias("kept"))
     )
     every = shortened.unionByName(marked.where("not loses").select("row", F.col("row.text").alias("kept")))

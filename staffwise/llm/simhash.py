@@ -10,9 +10,12 @@ bits of their block.
 Each task links what it finds as a spanning forest, so large groups make no more links
 than fingerprints, and equal fingerprints are one node.
 
+Fingerprints are linked, not ids, so missing and repeated ids change no component.
+
 Defined results for unusual rows: a null text, or one without words, has fingerprint
-zero and is linked like any other; a null id is never a component's smallest unless all
-its members have null ids; repeated rows share a component.
+zero and is linked like any other; a document without an id links others all the same, but
+gives a component its id only if no member has one; different texts under one id are
+documents of their own; repeated rows share a component.
 """
 
 from __future__ import annotations
@@ -129,41 +132,47 @@ def trie_links(values: np.ndarray, equal_bits: int, budget: int) -> tuple[np.nda
     return np.array(found_a, dtype=np.int64), np.array(found_b, dtype=np.int64)
 
 
-def near_duplicate_groups(
-    spark: SparkSession, docs: DataFrame, shingle: int = 3, distance: int = 3, task_rows: int = 50_000
-) -> DataFrame:
-    """doc_id, fingerprint and component_id (smallest doc_id reachable over links of few bits) of every document.
+def fingerprint_groups(spark: SparkSession, prints: DataFrame, distance: int = 3, task_rows: int = 50_000) -> DataFrame:
+    """Every distinct fingerprint and its group: the smallest fingerprint reachable over links of few bits.
 
     task_rows: distinct fingerprints one trie task should get; with more of them, tries are spread by more leading bits.
     """
-    path = new_output_dir(spark, "fingerprints")
-    fingerprints(docs, shingle).write.parquet(path)
-    prints = spark.read.parquet(path)
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    nodes = prints.select("fingerprint").distinct()
     blocks = distance + 1
     width = 64 // blocks
     spread = min(width, max(4, (nodes.count() // task_rows).bit_length()))
 
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["block"].iat[0])
-        values = turned(pdf["fingerprint"].to_numpy().view(np.uint64), block * width)
+        own = pdf["fingerprint"].to_numpy()
+        values = turned(own.view(np.uint64), block * width)
         order = np.argsort(values)
         a, b = trie_links(values[order], width, distance)
-        ids = pdf["first_id"].to_numpy()[order]
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+        return pd.DataFrame({"a": own[order][a], "b": own[order][b]})
 
     lead = F.expr(f"shiftrightunsigned(shiftleft(fingerprint, cast(block * {width} as int)), {64 - spread})")
     linked = (
-        nodes.where("first_id is not null")
-        .select("*", F.explode(F.array(*[F.lit(b) for b in range(blocks)])).alias("block"))
+        nodes.select("*", F.explode(F.array(*[F.lit(b) for b in range(blocks)])).alias("block"))
         .groupBy("block", lead.alias("lead"))
         .applyInPandas(links, "a long, b long")
     )
     groups = connected_components(spark, linked)
-    members = nodes.join(groups, nodes["first_id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id")
+    return nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group")
     )
-    return prints.join(members, "fingerprint")
+
+
+def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """doc_id, fingerprint and component_id (smallest doc_id reachable over links of few bits) of every document."""
+    path, groups_path = new_output_dir(spark, "fingerprints"), new_output_dir(spark, "fingerprint_groups")
+    fingerprints(docs, shingle).write.parquet(path)
+    prints = spark.read.parquet(path)
+    fingerprint_groups(spark, prints, distance).write.parquet(groups_path)
+    groups = spark.read.parquet(groups_path)
+    # Ids are reduced per fingerprint first, so that copies don't weigh on a group.
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    smallest = groups.join(first, "fingerprint").groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(groups.join(smallest, "group").drop("group"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:

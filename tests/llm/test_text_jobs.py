@@ -333,3 +333,21 @@ def test_empty_tables(spark):
 def test_checksums_of_what_is_left(docs, rows):
     found = {r["doc_id"]: r["kept_sha256"] for r in windows.document_windows(docs).collect()}
     assert found[0] == found[1] == hashlib.sha256(b"").hexdigest()
+
+
+def test_simhash_groups_match_brute_force_with_missing_and_repeated_ids(spark, monkeypatch):
+    # Chosen fingerprints in place of texts: a document without an id stands between two others, and two unlike texts share an id.
+    prints = {"a": 0, "b": 7, "c": 63, "d": 1 << 40, "e": (1 << 40) + 1, "f": 0xFFFF << 20, "g": 0xFFFF << 44, "h": -1}
+    rows = [(1, "a"), (None, "b"), (2, "c"), (8, "d"), (8, "f"), (5, "e"), (6, "f"), (8, "g"), (None, "h"), (1, "a")]
+    frame = spark.createDataFrame([(d, t, prints[t]) for d, t in rows], "doc_id long, text string, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle: docs.select("doc_id", "fingerprint"))
+    found = simhash.near_duplicate_groups(spark, frame)
+    group = {t: {t} for t in prints}
+    for a in prints:
+        for b in prints:
+            if ((prints[a] ^ prints[b]) & (2**64 - 1)).bit_count() <= 3:
+                group[a] |= group[b]
+                for member in group[a]:
+                    group[member] = group[a]
+    smallest = {t: min((d for d, other in rows if other in group[t] and d is not None), default=None) for t in prints}
+    assert Counter(map(tuple, found.collect())) == Counter((d, prints[t], smallest[t]) for d, t in rows)
