@@ -6,11 +6,13 @@ A person's events are ordered by date, then event id; rows with equal event ids
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.operators.changes import publish
-from staffwise.sources.tables import HRTables
+from staffwise.session import new_output_dir
+from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
 
 AS_OF = "2026-12-31"
 POSITION = ("job_role", "dept_id", "manager_id")
@@ -141,3 +143,56 @@ def build_career_history(t: HRTables, as_of: str = AS_OF) -> DataFrame:
 def build_career_history_job(spark: SparkSession, base: str) -> DataFrame:
     """The history table computed from the career events under ``base``; written to a new folder."""
     return publish(spark, build_career_history(HRTables(spark, base)), "history")
+
+
+def common_career_paths(t: HRTables, least_share: float = 0.01, as_of: str = AS_OF) -> DataFrame:
+    """Sequences of two or more job roles that at least ``least_share`` of all people went through, in that order.
+
+    Other roles may lie between those of a path. Spark's PrefixSpan grows paths role by role
+    and drops those of too few people, so paths of any length are found.
+    """
+    steps = t.career_event.where((F.col("event_date") <= F.lit(as_of).cast("date")) & (F.col("event") != "leave") & F.col("job_role").isNotNull())
+    people = steps.groupBy("emp_id").agg(F.sort_array(F.collect_set(F.struct("event_date", "event_id", "job_role")))["job_role"].alias("roles"))
+    changes = F.filter("roles", lambda role, k: (k == 0) | (role != F.get("roles", k - 1)))
+    path = new_output_dir(t.spark, "career_paths")
+    people.select(F.transform(changes, lambda role: F.array(role)).alias("sequence")).write.parquet(path)
+    careers = t.spark.read.parquet(path)
+    n = careers.count()
+    # The share is compared exactly below; the search gets a little less, so that rounding loses no path.
+    found = PrefixSpan(minSupport=max(0.0, least_share - 1e-9), maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(careers)
+    roles = F.flatten("sequence")
+    no_repeats = F.forall(F.sequence(F.lit(1), F.size("path") - 1), lambda k: F.get("path", k) != F.get("path", k - 1))
+    return (
+        found.select(roles.alias("path"), F.col("freq").alias("n_people"), (F.col("freq") / F.lit(n)).alias("share"))
+        .where((F.size("path") > 1) & (F.col("share") >= least_share))
+        .where(no_repeats)
+    )
+
+
+def update_employee_careers(t: HRTables, as_of: str = AS_OF) -> DataFrame:
+    """The employee table with role, department, hire date and status as the career events have them; people without events stay.
+
+    Roles that are missing and departments that don't exist change nothing.
+    """
+    key = ("event_date", "event_id")
+    last = (
+        t.career_event.where(F.col("event_date") <= F.lit(as_of).cast("date"))
+        .groupBy("emp_id")
+        .agg(
+            F.max(F.struct(*key, "event", "job_role", "dept_id")).alias("last"),
+            F.max(F.when(F.col("event") == "hire", F.col("event_date"))).alias("hired_on"),
+        )
+        .join(t.department.select(F.col("dept_id").alias("known_dept")).distinct(), F.col("last.dept_id") == F.col("known_dept"), "left")
+    )
+    updates = {
+        "attrition": F.when(F.col("last").isNotNull(), F.col("last.event") == "leave").otherwise(F.col("attrition")),
+        "job_role": F.coalesce("last.job_role", "job_role"),
+        "dept_id": F.coalesce("known_dept", "dept_id"),
+        "hire_date": F.coalesce("hired_on", "hire_date"),
+    }
+    return t.employee.join(last, "emp_id", "left").select(*[updates.get(c, F.col(c)).alias(c) for c in EMPLOYEE_COLUMNS])
+
+
+def update_employee_careers_job(spark: SparkSession, base: str) -> DataFrame:
+    """The updated employee table of the snapshot under ``base``; written to a new folder."""
+    return publish(spark, update_employee_careers(HRTables(spark, base)), "employee_careers")

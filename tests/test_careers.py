@@ -211,3 +211,37 @@ def test_careers_without_events(spark):
     empty = HRTables(spark, t.base).with_table("career_event", t.career_event.limit(0))
     assert careers.workforce_by_month(empty).isEmpty() and careers.build_career_history(empty).isEmpty()
     assert careers.reviews_by_position_held(empty).count() == t.review.count()
+
+
+@FOLDERS
+def test_common_career_paths(spark, folder):
+    t, counts, n = tables(spark, folder), Counter(), 0
+    for events in careers_of(t).values():
+        roles = [e.job_role for e in events if e.event_date <= END and e.event != "leave" and e.job_role is not None]
+        roles = [r for k, r in enumerate(roles) if k == 0 or roles[k - 1] != r]
+        n += bool(roles)
+        paths = {()}
+        for role in roles:
+            paths |= {(*p, role) for p in paths if not p or p[-1] != role}
+        counts.update(p for p in paths if len(p) > 1)
+    expected = {(p, c, c / n) for p, c in counts.items() if c / n >= 0.01}
+    assert len(expected) > 5
+    assert {(tuple(r.path), r.n_people, r.share) for r in careers.common_career_paths(t).collect()} == expected
+
+
+@FOLDERS
+def test_updated_employee_careers(spark, folder):
+    t = tables(spark, folder)
+    people, known, expected = careers_of(t), {d.dept_id for d in t.department.collect()}, []
+    for row in t.employee.collect():
+        now = row.asDict()
+        events = [e for e in people.get(row.emp_id, []) if e.event_date <= END]
+        if events:
+            last = events[-1]
+            hired = [e.event_date for e in events if e.event == "hire"]
+            now |= {"attrition": last.event == "leave", "job_role": last.job_role or row.job_role}
+            now |= {"dept_id": last.dept_id if last.dept_id in known else row.dept_id, "hire_date": hired[-1] if hired else row.hire_date}
+        expected.append(tuple(now[c] for c in EMPLOYEE_COLUMNS))
+    once = careers.update_employee_careers(t)
+    same(once, expected)
+    same(careers.update_employee_careers(t.with_table("employee", once)), expected)
