@@ -27,7 +27,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     now = _stored(spark, links.where("a != b").select(low, high).distinct())
     seen = None
     while True:
-        sums = now.agg(F.count("*"), F.sum("low"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        # Nodes may be any 64-bit numbers, whose sums need more room.
+        sums = now.agg(F.count("*"), *[F.sum(c.cast("decimal(20,0)")) for c in (F.col("low"), F.xxhash64("low", "high"))]).first()
         if sums == seen or not sums[0]:
             return now.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 now.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()

@@ -351,3 +351,11 @@ def test_simhash_groups_match_brute_force_with_missing_and_repeated_ids(spark, m
                     group[member] = group[a]
     smallest = {t: min((d for d, other in rows if other in group[t] and d is not None), default=None) for t in prints}
     assert Counter(map(tuple, found.collect())) == Counter((d, prints[t], smallest[t]) for d, t in rows)
+
+
+def test_components_of_nodes_with_large_numbers(spark):
+    far = 2**63 - 1
+    links = [(-far, far - k) for k in range(5)] + [(far - 9, far - 8), (far - 8, far - 7)] + [(-far + k, -far + k + 1) for k in range(20, 30)]
+    found = components.connected_components(spark, spark.createDataFrame(links, "a long, b long"))
+    expected = {(-far, -far), *((far - k, -far) for k in range(5)), *((far - k, far - 9) for k in (7, 8, 9)), *((-far + k, -far + 20) for k in range(20, 31))}
+    assert {tuple(r) for r in found.collect()} == expected
