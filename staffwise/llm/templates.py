@@ -7,8 +7,10 @@ item, every value of the item must stand for one value of the document throughou
 the matched windows count towards the share of the item that the document holds.
 
 Defined results for unusual rows: null and empty texts match nothing; repeated rows are
-one document; an item shorter than a window is one window; windows with fewer than
-min_words ordinary words say too little and are left out. Other columns take no part.
+one document, different texts with one id or none are matched each by itself; an item
+shorter than a window is one window, compared with as many words of the documents;
+windows with fewer than min_words ordinary words say too little and are left out. Other
+columns take no part.
 Items with one such window or none are also found word for word, without case and
 punctuation, however short they are: an item of one word is in every text with that word.
 """
@@ -33,10 +35,22 @@ UNITS = frozenset(
     " liters litre litres gallon gallons s sec second seconds min minute minutes h hr hour hours day days week weeks month"
     " months year years percent degrees dollar dollars cent cents euro euros pound pounds mph kmh w kw v hz".split()
 )
+# Numbers written as words, alone or joined by hyphens.
+NUMBER_WORDS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen"
+    " twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen".split()
+)
+# Words that are no names with a capital either, as at the start of a sentence.
+NO_NAMES = frozenset(
+    "a an the this that these those i you he she it we they my your his her its our their there here who whom whose what which when where why how"
+    " is are was were be been am do does did has have had can could will would shall should may might must and or but if then so as than because while"
+    " after before during until since in on at by for from of to with without into over under between about not no all each every some any both many"
+    " much more most few other another let".split()
+)
 NUMBER = re.compile(r"[$£€+-]*\d[\d.,:/]*[%a-z]{0,3}")
 EDGE = b""".,;:!?"'()[]{}*"""
 WORD_BITS = np.uint64(2**64 - 16)
-CAPITAL, IS_NUMBER, IS_UNIT, ENDS_SENTENCE = 1, 2, 4, 8
+IS_NAME, IS_NUMBER, IS_UNIT, IS_EMPTY = 1, 2, 4, 8
 NAME_CODE, NUMBER_CODE, UNIT_CODE = (np.uint64(k << 4) for k in (1, 2, 3))
 REMEMBERED_WORDS = 300_000
 
@@ -51,66 +65,71 @@ class WordCodes(dict):
         text = bare.decode()
         low = text.lower()
         code = xxhash.xxh64_intdigest(low) & ~15
-        code |= CAPITAL * (text[:1] != low[:1])
-        code |= IS_NUMBER * bool(NUMBER.fullmatch(low))
+        code |= IS_NAME * (text[:1] != low[:1] and low not in NO_NAMES)
+        code |= IS_NUMBER * (bool(NUMBER.fullmatch(low)) or NUMBER_WORDS.issuperset(low.split("-")))
         code |= IS_UNIT * (low in UNITS)
-        code |= ENDS_SENTENCE * word.rstrip(b"\"')]").endswith((b".", b"!", b"?", b":"))
+        code |= IS_EMPTY * (not bare)
         self[word] = code
         return code
 
 
 def template(words: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The template's word codes, and which of them are placeholders."""
+    """The template's word codes, and which of them are placeholders or mere punctuation."""
     found = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    before = np.concatenate([np.array([ENDS_SENTENCE], np.uint64), found[:-1]])
+    before = np.concatenate([np.zeros(1, np.uint64), found[:-1]])
     number = found & np.uint64(IS_NUMBER) != 0
     unit = (found & np.uint64(IS_UNIT) != 0) & (before & np.uint64(IS_NUMBER) != 0)
-    name = (found & np.uint64(CAPITAL) != 0) & (before & np.uint64(ENDS_SENTENCE) == 0) & ~number
+    name = (found & np.uint64(IS_NAME) != 0) & ~number
     code = np.where(number, NUMBER_CODE, np.where(unit, UNIT_CODE, np.where(name, NAME_CODE, found & WORD_BITS)))
-    return code, number | unit | name
+    return code, number | unit | name | (found & np.uint64(IS_EMPTY) != 0)
 
 
-def template_windows(words: list[bytes], codes: WordCodes, size: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Places and hashes of the windows with enough ordinary words, the placeholders, and the width used."""
-    code, slot = template(words, codes)
-    width = min(size, len(words))
-    count = len(words) - width + 1 if words else 0
+def template_windows(code: np.ndarray, slot: np.ndarray, width: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of a template's windows of so many words that have enough ordinary ones."""
+    count = len(code) - width + 1
+    if count < 1 or not width:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     total = np.zeros(count, np.uint64)
-    for j in range(width if count else 0):
+    for j in range(width):
         total = total * np.uint64(0x9E3779B97F4A7C15) + mixed(code[j : j + count] + np.uint64(j))
     slots = np.concatenate([[0], np.cumsum(slot)])
-    places = np.flatnonzero(width - (slots[width:] - slots[: len(slots) - width])[:count] >= min(min_words, width)) if count else np.empty(0, int)
-    return places, mixed(total[places]), slot, width
+    places = np.flatnonzero(width - (slots[width:] - slots[:count]) >= min_words)
+    return places, mixed(total[places])
 
 
-WINDOW_ROWS = "place int, window long, slots array<string>"
+WINDOW_ROWS = "digest long, width int, place int, window long, slots array<string>"
 
 
-def _windows_of(docs: DataFrame, key: str, size: int, min_words: int, bits: np.ndarray | None) -> DataFrame:
-    """A row per template window; with bits, only of windows whose bit is set."""
+def _windows_of(docs: DataFrame, key: str, widths: list[int], min_words: int, bits: np.ndarray | None) -> DataFrame:
+    """A row per template window, with a digest of its text; with bits, only of windows whose bit is set.
+
+    Without bits, the rows are benchmark items: one shorter than the only width is one window.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
             rows: list[tuple] = []
             for at, text in enumerate(batch["text"]):
-                words = (text.as_py() or "").encode().split()
-                places, hashes, slot, width = template_windows(words, codes, size, min_words)
-                if bits is not None:
-                    some = is_set(bits, hashes)
-                    places, hashes = places[some], hashes[some]
-                for place, window in zip(places.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                    inside = (np.flatnonzero(slot[place : place + width]) + place).tolist()
-                    rows.append((at, place, window, [words[i].strip(EDGE).decode() for i in inside]))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
+                raw = (text.as_py() or "").encode()
+                words = raw.split()
+                code, slot = template(words, codes)
+                digest = None
+                for width in widths if bits is not None else [min(widths[0], len(words))]:
+                    places, hashes = template_windows(code, slot, width, min_words)
+                    if bits is not None:
+                        some = is_set(bits, hashes)
+                        places, hashes = places[some], hashes[some]
+                    if digest is None and len(places):
+                        digest = xxhash.xxh64_intdigest(raw) - 2**63
+                    for place, window in zip(places.tolist(), hashes.view(np.int64).tolist(), strict=True):
+                        inside = (np.flatnonzero(slot[place : place + width]) + place).tolist()
+                        rows.append((at, digest, width, place, window, [words[i].strip(EDGE).decode() for i in inside]))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch[key].take(pa.array(columns[0], pa.int64())),
-                    pa.array(columns[1], pa.int32()),
-                    pa.array(columns[2], pa.int64()),
-                    pa.array(columns[3], pa.list_(pa.string())),
-                ],
-                names=[key, "place", "window", "slots"],
+                [batch[key].take(pa.array(columns[0], pa.int64())), *map(pa.array, columns[1:], kinds)],
+                names=[key, "digest", "width", "place", "window", "slots"],
             )
 
     kind = docs.schema[key].dataType.simpleString()
@@ -135,7 +154,8 @@ def exact_matches(docs: DataFrame, benchmark: DataFrame, size: int, min_words: i
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"].to_pylist()):
-                if len(template_windows((text or "").encode().split(), codes, size, min_words)[0]) <= 1:
+                code, slot = template((text or "").encode().split(), codes)
+                if len(template_windows(code, slot, min(size, len(code)), min_words)[0]) <= 1:
                     count, runs = word_runs(text)
                     rows += [(at, count, run) for run in runs.view(np.int64).tolist()]
             at, counts, runs = zip(*rows, strict=True) if rows else ((), (), ())
@@ -166,30 +186,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_
 
     size: template words of a window. least_share: share of an item's windows that makes a match.
     """
-    items = _windows_of(benchmark, "item_id", size, min_words, None).toDF("item_id", "item_place", "window", "item_slots")
+    items = _windows_of(benchmark, "item_id", [size], min_words, None).drop("digest").toDF("item_id", "width", "item_place", "window", "item_slots")
+    widths = sorted(row["width"] for row in items.select("width").distinct().collect())
     totals = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
-    found = _windows_of(docs, "doc_id", size, min_words, bits_of(items, "window"))
+    found = _windows_of(docs, "doc_id", widths, min_words, bits_of(items, "window"))
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own"))
     aligned = (
-        found.join(items, "window")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        found.join(items, ["window", "width"])
+        .groupBy("doc_id", "digest", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     )
     values = F.array_distinct(F.transform("pairs", lambda p: p["item"]))
     matches = (
         aligned.where(F.size("pairs") == F.size(values))
         .withColumn("exchanged", F.exists("pairs", lambda p: p["item"] != p["own"]))
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "digest", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_found"), F.max("exchanged").alias("exchanged"))
         .join(totals, "item_id")
         .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "exchanged")
         .where(F.col("share") >= least_share)
     )
     exact = exact_matches(docs, benchmark, size, min_words)
-    if exact is None:
-        return matches
-    return (
-        matches.unionByName(exact.select("*", F.lit(1.0).alias("share"), F.lit(False).alias("exchanged")))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max("exchanged").alias("exchanged"))
-    )
+    if exact is not None:
+        matches = matches.unionByName(exact.select("*", F.lit(1.0).alias("share"), F.lit(False).alias("exchanged")))
+    return matches.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("exchanged").alias("exchanged"))

@@ -219,6 +219,29 @@ def test_templates_find_exchanged_values_but_not_mixed_ones(spark):
     assert {(r["doc_id"], r["exchanged"]) for r in found if r["share"] > 0.9} == {(1, False), (2, True)}
 
 
+def test_changed_questions_are_found_and_other_texts_stay(spark):
+    # Made-up questions: names that start a sentence, numbers as words, documents without ids, and a short question.
+    items = [
+        "Maria has 12 apples. Maria gives 5 apples to Peter. How many apples does Maria have left?",
+        "A baker makes twelve loaves each morning and sells seven of them at the market before noon.",
+        "When did Apollo 11 reach orbit?",
+    ]
+    texts = [
+        (1, "Omar has 57 apples. Omar gives 9 apples to Lucy. How many apples does Omar have left?"),
+        (2, "So: a baker makes thirty loaves each morning and sells twenty-two of them at the market before noon."),
+        (None, items[1].replace("twelve", "nine").replace("seven", "four")),
+        (None, items[1].replace("twelve", "fifty").replace("seven", "six")),
+        (3, "We were asked in school: when did Apollo 12 reach orbit? Nobody in the room knew the answer."),
+        (4, "Maria has a garden. Peter gives apples to the baker, who sells them at the market each morning."),
+        (5, "When did the train reach Boston? It left the station before noon and was late again."),
+        (6, "Omar has 57 apples. Lucy gives 9 apples to Omar. How many pears does Peter have left?"),
+    ]
+    found = templates.benchmark_matches(
+        spark.createDataFrame([(d, t, None) for d, t in texts], SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    ).collect()
+    assert sorted((r.item_id, r.doc_id or 0, r.exchanged) for r in found) == [(0, 1, True), (1, 0, True), (1, 2, True), (2, 3, True)]
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     items = [(1, "When did World War II end?"), (2, "Name the longest river of the whole continent."), (3, None), (4, "?")]
     texts = ["They asked: when did World War II end? Nobody knew.", "Then name the longest river of the whole continent, please.", "When did World War I end?", None]
