@@ -19,13 +19,20 @@ SPACE = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Phrases of licence, copyright and site notices, matched without regard to case.
+# Licence, copyright and site notices, matched without regard to case: phrases in English, German, French
+# and Spanish, then marks that stand in notices of any language.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
+    r"(?iu)all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy"
     r"|cookie policy|we use cookies|enable javascript|lorem ipsum|copyright (\(c\)|©|\d{4})"
+    r"|alle rechte vorbehalten|lizenziert unter|datenschutzerklärung|wir verwenden cookies"
+    r"|tous droits réservés|sous licence|politique de confidentialité|nous utilisons des cookies"
+    r"|todos los derechos reservados|bajo (la )?licencia|política de privacidad|utilizamos cookies"
+    r"|©\s*\d{4}|\bCC[ -]BY(-NC)?(-SA|-ND)?\b"
 )
 # Separators between the entries of a menu, a breadcrumb trail or a table row.
 NAVIGATION = r"[|»›•·>]|::"
+# A line like an entry of a menu: up to three words, the first with a capital, and no mark at the end.
+ENTRY = r"^[\x20\x09-\x0D]*\p{Lu}[^\x20\x09-\x0D]*+([\x20\x09-\x0D]+[^\x20\x09-\x0D]++){0,2}(?<![.!?,;:…])[\x20\x09-\x0D]*$"
 # Marks in a row that no sentence needs, such as "!!" or ",!!"; three dots are allowed.
 STACKED_MARKS = r"(?!\.\.\.(?![.!?,;:]))[.!?,;:]{2,}"
 
@@ -37,6 +44,8 @@ class Rules:
     max_symbol_share: characters of ``#*$%&|<>`` a line may have, as a share of its length.
     max_marks_per_word: stacked punctuation marks a line may have per word.
     max_separators_per_word: menu separators a line may have per word, if it has three or more.
+    max_entries: lines like menu entries that may follow each other, blank lines aside; longer
+    runs are removed as menus. Single headings and short verse stay.
     min_words, max_repeat_share: documents with fewer words, or with a larger share of
     words inside repeated 3-word windows, are rejected whatever their lines are like.
     max_lost_share: share of its characters a document may lose with the removed lines.
@@ -45,6 +54,7 @@ class Rules:
     max_symbol_share: float = 0.1
     max_marks_per_word: float = 0.2
     max_separators_per_word: float = 0.3
+    max_entries: int = 4
     min_words: int = 50
     max_repeat_share: float = 0.5
     max_lost_share: float = 0.5
@@ -93,6 +103,15 @@ def _line_passes(line: Column, rules: Rules) -> Column:
     return ~(punctuation | navigation | line.rlike(BOILERPLATE))
 
 
+def _in_menus(lines: Column, rules: Rules) -> Column:
+    """For every line, whether it lies in a run of more menu entries than allowed."""
+    # One letter a line: e(ntry), b(lank) or t(ext). A run of entries is then a piece of this string.
+    kinds = F.transform(lines, lambda line: F.when(line.rlike(ENTRY), "e").when(line.rlike(NOT_SPACE), "t").otherwise("b"))
+    runs = F.regexp_extract_all(F.array_join(kinds, ""), F.lit("e([eb]*e)?|[^e]++"), F.lit(0))
+    is_menu = lambda run: F.length(F.replace(run, F.lit("b"), F.lit(""))) > rules.max_entries
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run.startswith("e") & is_menu(run), F.length(run))))
+
+
 def assess(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataFrame:
     """Every row as the struct ``row``, with its figures, verdict and cleaned text.
 
@@ -116,7 +135,10 @@ def assess(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> DataF
                 lambda full: (F.size(full) - F.size(F.array_distinct(full))).cast("long"),
             ).alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.filter(lines, lambda line: _line_passes(line, rules)).alias("passed"),
+            _with(
+                _in_menus(lines, rules),
+                lambda menu: F.filter(lines, lambda line, i: ~F.get(menu, i) & _line_passes(line, rules)),
+            ).alias("passed"),
         ),
     )
     # Spark does not push filters below a generator, so a filter on the verdict reuses these figures.

@@ -180,6 +180,25 @@ def test_cleaning_drops_lines_and_documents(spark):
     assert [tuple(r) for r in found] == [(0, good, "own")]
 
 
+def test_menus_and_notices_go_but_headings_and_verse_stay(spark):
+    # Texts made up for this test.
+    prose = "\n".join(" ".join(f"w{i}x{j}" for i in range(12)) + "." for j in range(8))
+    verse = "So Much Depends\nupon\n\na red wheel\nbarrow\nGlazed with rain\nwater\n\nBeside the white\nchickens"
+    menu = "Home\nNews\n\nLog in\n  About us\nContact"
+    notices = ["Alle Rechte vorbehalten.", "Tous droits réservés", "TODOS LOS DERECHOS RESERVADOS", "© 2020 Someone", "Text: CC BY-SA 4.0"]
+    texts = {
+        f"{menu}\n{prose}": prose,
+        f"{prose}\n{menu}\n": f"{prose}\n",
+        f"First Heading\nSecond Heading\n{prose}\n{verse}": f"First Heading\nSecond Heading\n{prose}\n{verse}",
+        "\n".join([*notices, prose]): prose,
+        "\n".join([prose, *["Entry"] * 5, *["\n"] * 20_000]): None,
+    }
+    found = quality.assess(spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], SCHEMA)).collect()
+    got = {r["row"]["doc_id"]: r["clean_text"] for r in found}
+    assert [got[i] for i in range(4)] == list(texts.values())[:4]
+    assert "Entry" not in got[4] and got[4].startswith(prose)
+
+
 def test_pieces_match_the_library_and_tile_the_text(docs, rows):
     model = pieces.load_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
