@@ -6,6 +6,7 @@ references to rows that do not exist become NULL.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,31 +36,37 @@ def without_broken_references(t: HRTables, table: str, rows: DataFrame) -> DataF
     return rows
 
 
-def rejected_rows(table: str, reason: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(table).alias("table_name"), F.lit(reason).alias("reason"), F.to_json(F.struct("*")).alias("row"))
+def write_constrained(t: HRTables, table: str, out: str) -> None:
+    """Write one table's kept rows, and its rejected ones to a folder of their own."""
+    key, rows, orphans = PRIMARY_KEYS[table], t.table(table), None
+    if table in OWNED_BY_EMPLOYEE:
+        people = t.employee.select("emp_id").distinct()
+        orphans = rows.join(people, "emp_id", "left_anti").select(*rows.columns)
+        rows = rows.join(people, "emp_id", "left_semi").select(*rows.columns)
+    kept = one_row_per_key(rows, key)
+    without_broken_references(t, table, kept).write.parquet(f"{out}/{table}.parquet")
+    as_json = lambda reason, found: found.select(F.lit(reason).alias("reason"), F.to_json(F.struct("*")).alias("row"))
+    rejected = as_json("repeat", rows.exceptAll(kept))
+    if orphans is not None:
+        rejected = rejected.unionByName(as_json("orphan", orphans))
+    rejected.write.parquet(f"{out}/rejected/table_name={table}")
 
 
 def build_constrained_tables(t: HRTables, out: str) -> DataFrame:
     """Write the seven tables under ``out`` and the rejected rows to ``out/rejected``; return the counts per table.
 
-    ``rejected`` holds the table's name, the reason (``orphan`` or ``repeat``) and the row as JSON.
+    ``rejected`` holds the reason (``orphan`` or ``repeat``), the row as JSON and the table's name, by which it is
+    partitioned. The tables don't wait for each other: small ones are written while large ones run.
     """
-    spark, counts = t.spark, []
-    for table, key in PRIMARY_KEYS.items():
-        rows, orphans = t.table(table), None
-        if table in OWNED_BY_EMPLOYEE:
-            people = t.employee.select("emp_id").distinct()
-            orphans = rejected_rows(table, "orphan", rows.join(people, "emp_id", "left_anti"))
-            rows = rows.join(people, "emp_id", "left_semi").select(*rows.columns)
-        kept = one_row_per_key(rows, key)
-        rejected = rejected_rows(table, "repeat", rows.exceptAll(kept))
-        without_broken_references(t, table, kept).write.parquet(f"{out}/{table}.parquet")
-        (rejected.unionByName(orphans) if orphans else rejected).write.mode("append").parquet(f"{out}/rejected")
-        counts.append(
-            spark.read.schema(SCHEMAS[table]).parquet(f"{out}/{table}.parquet").select(F.lit(table).alias("table_name"), F.lit("kept").alias("reason"))
-        )
-    counts.append(spark.read.parquet(f"{out}/rejected").select("table_name", "reason"))
-    every = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+    spark = t.spark
+    with ThreadPoolExecutor(max_workers=len(PRIMARY_KEYS)) as pool:
+        list(pool.map(lambda table: write_constrained(t, table, out), PRIMARY_KEYS))
+    written = [
+        spark.read.schema(SCHEMAS[table]).parquet(f"{out}/{table}.parquet").select(F.lit(table).alias("table_name"), F.lit("kept").alias("reason"))
+        for table in PRIMARY_KEYS
+    ]
+    written.append(spark.read.parquet(f"{out}/rejected").select("table_name", "reason"))
+    every = reduce(DataFrame.unionByName, written).groupBy("table_name").agg(
         F.count("*").alias("n_rows"),
         *[F.count_if(F.col("reason") == r).alias(c) for r, c in (("kept", "n_kept"), ("orphan", "n_orphans"), ("repeat", "n_repeats"))],
     )
