@@ -1,24 +1,15 @@
 """Notices about people without a recent review, given while review forms stream in.
 
-Every person has a small state in the stream's checkpoint: the days of their reviews and
-the day up to which notices were given. A timer wakes it when the next review is overdue.
+The stream keeps the day of every review in Parquet files. Each batch looks again only at
+days whose notice it can change: those that became due, and those close before a new review.
 The clock is the newest review date seen so far, so the result depends on the rows alone,
 not on when they arrive. A late review that disproves a notice withdraws it.
-
-For many people, let Spark keep the states on disk: set
-``spark.sql.streaming.stateStore.providerClass`` to its RocksDB provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staffwise.functions.expressions import active_filter
 from staffwise.session import new_output_dir
@@ -26,12 +17,6 @@ from staffwise.sources.tables import REVIEW_SCHEMA, read_table
 from staffwise.streaming.feeds import watchable
 
 MONTHS_BETWEEN_REVIEWS = 13
-# Spark drops rows older than its watermark. Event times lie this far ahead of the review
-# dates, and the watermark as far behind them: it equals the newest review date, and no
-# review of the last hundred years comes too late.
-AHEAD_DAYS = 36_500
-DAY_MS = 86_400_000
-HELD_ROWS = 1_000_000
 NOTICE = "emp_id string, last_review_date date, due_date date, withdrawn boolean"
 
 OVERDUE_REVIEWS_SQL = """
@@ -47,58 +32,27 @@ WHERE emp_id IN (SELECT emp_id FROM employee WHERE attrition = false)
 """
 
 
-def due_dates(days: np.ndarray) -> np.ndarray:
-    """The same day of the month 13 months on, or that month's last day."""
-    months = days.astype("datetime64[M]")
-    later = months + MONTHS_BETWEEN_REVIEWS
-    return np.minimum(later.astype("datetime64[D]") + (days - months.astype("datetime64[D]")), (later + 1).astype("datetime64[D]") - 1)
-
-
-def unanswered(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The days, out of sorted ones, without a further review until it was due, and when it was due."""
-    due = due_dates(days)
-    alone = np.append(days[1:] > due[:-1], True)[: len(days)]
-    return days[alone], due[alone]
-
-
-def distinct_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each person's review days mostly once per task, so that an id with very many reviews moves few rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) > HELD_ROWS:
-            held = pa.Table.from_batches(held).group_by(batch.schema.names).aggregate([]).to_batches()
-            if sum(b.num_rows for b in held) > HELD_ROWS // 2:
-                yield from held
-                held = []
-    if held:
-        yield from pa.Table.from_batches(held).group_by(held[0].schema.names).aggregate([]).to_batches()
-
-
-def give_notices(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Notices of one person that became due or were disproved since the last call."""
-    stored, given_upto = state.get if state.exists else (b"", 0)
-    before = np.frombuffer(stored, np.int32).astype("datetime64[D]")
-    arrived = [b["review_day"].to_numpy(np.int32).astype("datetime64[D]") for b in batches if len(b)]
-    days = np.unique(np.concatenate([before, *arrived]))
-    today = max(state.getCurrentWatermarkMs(), 0) // DAY_MS
-    (old, old_due), (new, new_due) = unanswered(before), unanswered(days)
-    told, tell = old[old_due < np.datetime64(given_upto, "D")], new[new_due < np.datetime64(today, "D")]
-    state.update((days.astype(np.int32).tobytes(), today))
-    waiting = new_due[new_due >= np.datetime64(today, "D")]
-    if len(waiting):
-        state.setTimeoutTimestamp(max(int(waiting.min().astype(int)) * DAY_MS, 1))
-    fresh, disproved = np.setdiff1d(tell, told), np.setdiff1d(told, tell)
-    if len(fresh) or len(disproved):
-        changed = np.concatenate([fresh, disproved])
-        yield pd.DataFrame(
-            {
-                "emp_id": key[0],
-                "last_review_date": changed.astype(object),
-                "due_date": due_dates(changed).astype(object),
-                "withdrawn": np.arange(len(changed)) >= len(fresh),
-            }
-        )
+def changed_notices(seen: DataFrame, active: DataFrame, batch_id: int) -> DataFrame:
+    """Notices that became due or were disproved by one batch of the review days ``seen``."""
+    earlier, new = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
+    before, today, first_new = seen.agg(F.max(F.when(earlier, F.col("day"))), F.max("day"), F.min(F.when(new, F.col("day")))).first()
+    # A month more than needed, as months differ in length.
+    oldest = F.add_months(F.least(F.lit(before).cast("date"), F.lit(first_new).cast("date")), -MONTHS_BETWEEN_REVIEWS - 1)
+    days = seen.where(F.col("day") >= oldest).groupBy("emp_id", "day").agg(F.min("batch_id").alias("batch_id"))
+    later = Window.partitionBy("emp_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+
+    def overdue(following: Column, clock) -> Column:
+        unanswered = following.isNull() | (following > F.col("due_date"))
+        return unanswered & F.coalesce(F.col("due_date") < F.lit(clock).cast("date"), F.lit(False))
+
+    return (
+        days.join(active, "emp_id", "left_semi")
+        .withColumn("due_date", F.add_months("day", MONTHS_BETWEEN_REVIEWS))
+        .withColumn("told", earlier & overdue(F.min(F.when(earlier, F.col("day"))).over(later), before))
+        .withColumn("tell", overdue(F.min("day").over(later), today))
+        .where("told != tell")
+        .select("emp_id", F.col("day").alias("last_review_date"), "due_date", F.col("told").alias("withdrawn"))
+    )
 
 
 def stream_overdue_reviews(
@@ -106,29 +60,23 @@ def stream_overdue_reviews(
 ):
     """Write a notice under ``out/notices`` for every active employee 13 months without a new review.
 
-    ``employee`` stays fixed. Each batch has its own folder, which a repeated batch writes
-    anew. A notice disproved later follows again, marked as withdrawn;
-    :func:`overdue_notices_table` reads those that stand. Returns the started query.
+    ``employee`` stays fixed. Each batch has its own folder there and under ``out/days``,
+    which a repeated batch writes anew. A notice disproved later follows again, marked as
+    withdrawn; :func:`overdue_notices_table` reads those that stand. Returns the started query.
     """
     reader = spark.readStream.schema(REVIEW_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    day = F.unix_date("review_date").alias("review_day")
     # People who left take part up to here, as their reviews move the clock too.
-    reviews = reader.parquet(watchable(source)).where("review_date IS NOT NULL").select("emp_id", day)
-    notices = (
-        reviews.mapInArrow(distinct_days, "emp_id string, review_day int")
-        .withColumn("event_time", F.date_from_unix_date(F.col("review_day") + AHEAD_DAYS).cast("timestamp"))
-        .withWatermark("event_time", f"{AHEAD_DAYS} days")
-        .groupBy("emp_id")
-        .applyInPandasWithState(give_notices, NOTICE, "days binary, given_upto int", "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    days = reader.parquet(watchable(source)).where("review_date IS NOT NULL").select("emp_id", F.col("review_date").alias("day"))
     active = employee.where(active_filter()).select("emp_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.join(active, "emp_id", "left_semi").write.mode("overwrite").parquet(f"{out}/notices/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}")
+        seen = spark.read.schema("emp_id string, day date, batch_id long").parquet(f"{out}/days")
+        changed_notices(seen, active, batch_id).write.mode("overwrite").parquet(f"{out}/notices/batch_id={batch_id}")
 
-    w = notices.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = days.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 

@@ -41,3 +41,16 @@ def test_notices_by_hand(spark, tmp_path):
     spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(f"{tmp_path}/source")
     overdue.stream_overdue_reviews(spark, employee, f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
     assert [tuple(r) for r in overdue.overdue_notices_table(spark, f"{tmp_path}/out").collect()] == [("a", day(2021, 2, 28), day(2022, 3, 28))]
+
+
+def test_no_state_per_person_is_held(spark, tmp_path):
+    # Made-up people; the second batch moves the clock for someone without a new review.
+    rows = [("1", "a", dt.date(2020, 1, 31)), ("2", "b", dt.date(2022, 5, 1))]
+    people = [tuple({"emp_id": p, "attrition": False}.get(f.name) for f in EMPLOYEE_SCHEMA) for p in "ab"]
+    employee = spark.createDataFrame(people, EMPLOYEE_SCHEMA)
+    for row in rows:
+        spark.createDataFrame([(*row, *[None] * 6)], REVIEW_SCHEMA).write.mode("append").parquet(f"{tmp_path}/source")
+        query = overdue.stream_overdue_reviews(spark, employee, f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ck")
+        query.awaitTermination()
+        assert [p["stateOperators"] for p in query.recentProgress] == [[]]
+    assert [tuple(r) for r in overdue.overdue_notices_table(spark, f"{tmp_path}/out").collect()] == [("a", dt.date(2020, 1, 31), dt.date(2021, 2, 28))]
