@@ -9,8 +9,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffwise.operators.audits import FOREIGN_KEYS, PRIMARY_KEYS
 from staffwise.session import new_output_dir
@@ -20,9 +21,22 @@ from staffwise.sources.tables import SCHEMAS, HRTables
 OWNED_BY_EMPLOYEE = ("review", "history")
 
 
-def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """The row with the greatest values of each key, a partial aggregate; reruns keep the same rows."""
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("_kept")).select("_kept.*")
+def marked_rows(t: HRTables, table: str, out: str) -> DataFrame:
+    """The table's rows with a ``reason``: kept, orphan or repeat.
+
+    Of the rows that share a key, the one with the greatest values is kept, so reruns keep
+    the same rows. The rows are moved once, by key: only ids are compared with the employees,
+    and the ids without an employee are written to ``out`` first, as they are mostly few.
+    """
+    rows, orphan = t.table(table), F.lit(False)
+    if table in OWNED_BY_EMPLOYEE:
+        rows.select("emp_id").distinct().join(t.employee.select("emp_id"), "emp_id", "left_anti").write.parquet(f"{out}/unknown/{table}")
+        unknown = t.spark.read.schema("emp_id string").parquet(f"{out}/unknown/{table}").select(F.col("emp_id").alias("_unknown"), F.lit(True).alias("_orphan"))
+        rows = rows.join(unknown, F.col("emp_id").eqNullSafe(F.col("_unknown")), "left").drop("_unknown")
+        orphan = F.coalesce("_orphan", F.lit(False))
+    greatest_first = Window.partitionBy(PRIMARY_KEYS[table], "_orphan").orderBy(*[F.desc(c) for c in t.table(table).columns])
+    reason = F.when(F.col("_orphan"), "orphan").when(F.row_number().over(greatest_first) > 1, "repeat").otherwise("kept")
+    return rows.withColumn("_orphan", orphan).withColumn("reason", reason).drop("_orphan")
 
 
 def without_broken_references(t: HRTables, table: str, rows: DataFrame) -> DataFrame:
@@ -38,17 +52,10 @@ def without_broken_references(t: HRTables, table: str, rows: DataFrame) -> DataF
 
 def write_constrained(t: HRTables, table: str, out: str) -> None:
     """Write one table's kept rows, and its rejected ones to a folder of their own."""
-    key, rows, orphans = PRIMARY_KEYS[table], t.table(table), None
-    if table in OWNED_BY_EMPLOYEE:
-        people = t.employee.select("emp_id").distinct()
-        orphans = rows.join(people, "emp_id", "left_anti").select(*rows.columns)
-        rows = rows.join(people, "emp_id", "left_semi").select(*rows.columns)
-    kept = one_row_per_key(rows, key)
-    without_broken_references(t, table, kept).write.parquet(f"{out}/{table}.parquet")
-    as_json = lambda reason, found: found.select(F.lit(reason).alias("reason"), F.to_json(F.struct("*")).alias("row"))
-    rejected = as_json("repeat", rows.exceptAll(kept))
-    if orphans is not None:
-        rejected = rejected.unionByName(as_json("orphan", orphans))
+    marked_rows(t, table, out).write.partitionBy("reason").parquet(f"{out}/marked/{table}")
+    marked = t.spark.read.schema(T.StructType([*t.table(table).schema.fields, T.StructField("reason", T.StringType())])).parquet(f"{out}/marked/{table}")
+    without_broken_references(t, table, marked.where("reason = 'kept'").drop("reason")).write.parquet(f"{out}/{table}.parquet")
+    rejected = marked.where("reason != 'kept'").select("reason", F.to_json(F.struct(*t.table(table).columns)).alias("row"))
     rejected.write.parquet(f"{out}/rejected/table_name={table}")
 
 
@@ -56,7 +63,8 @@ def build_constrained_tables(t: HRTables, out: str) -> DataFrame:
     """Write the seven tables under ``out`` and the rejected rows to ``out/rejected``; return the counts per table.
 
     ``rejected`` holds the reason (``orphan`` or ``repeat``), the row as JSON and the table's name, by which it is
-    partitioned. The tables don't wait for each other: small ones are written while large ones run.
+    partitioned. ``marked`` and ``unknown`` hold what the run needs in between. The tables don't wait for each
+    other: small ones are written while large ones run.
     """
     spark = t.spark
     with ThreadPoolExecutor(max_workers=len(PRIMARY_KEYS)) as pool:

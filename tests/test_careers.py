@@ -10,7 +10,7 @@ import pytest
 
 from staffwise.operators import careers, changes, constraints, education, learning, versions
 from staffwise.sources import sheets
-from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables, load_tables
+from staffwise.sources.tables import EMPLOYEE_COLUMNS, SCHEMAS, HRTables, load_tables
 from tests.oracle import assert_same, duck
 from tests.replay import raise10, replay
 
@@ -245,3 +245,18 @@ def test_updated_employee_careers(spark, folder):
     once = careers.update_employee_careers(t)
     same(once, expected)
     same(careers.update_employee_careers(t.with_table("employee", once)), expected)
+
+
+def test_constrained_tables_move_rows_once_and_keep_the_greatest(spark, tmp_path, capsys):
+    # Made-up reviews: r1 occurs three times, once for an unknown person; r2 has no person.
+    rows = [("r1", "a", 3), ("r1", "a", 4), ("r1", "x", 5), ("r2", None, 3)]
+    review = spark.createDataFrame([(r, p, None, *[None] * 4, n, None) for r, p, n in rows], SCHEMAS["review"])
+    employee = spark.createDataFrame([tuple(["a", *[None] * 15])] * 2, SCHEMAS["employee"])
+    t = HRTables(spark, None, {"review": review, "employee": employee})
+    marked = constraints.marked_rows(t, "review", str(tmp_path))
+    capsys.readouterr()
+    marked.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {(r.review_id, r.emp_id, r.manager_rating, r.reason) for r in marked.collect()} == {
+        ("r1", "a", 3, "repeat"), ("r1", "a", 4, "kept"), ("r1", "x", 5, "orphan"), ("r2", None, 3, "orphan")
+    }
