@@ -28,13 +28,20 @@ def plain_name(names: pd.Series) -> pd.Series:
 
 
 def _keyed(people: DataFrame, side: str) -> DataFrame:
-    """A row per person and key, with the person's id, names and details as a struct named ``side``."""
-    keys = [
-        F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name, F.lit(k), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for g in groups for c in g]))
-        for name in NAMES
-        for k, groups in enumerate(combinations(DETAIL_GROUPS, len(DETAIL_GROUPS) - 1))
-    ]
-    return people.select(F.explode(F.array_compact(F.array(*keys))).alias("key"), F.struct("emp_id", *NAMES, *DETAILS).alias(side))
+    """A row per person and key, with only what the key leaves open: the other name and the details not in it.
+
+    ``known`` has a bit for every detail in the key that is not missing. The column names start with ``side``.
+    """
+    keys = []
+    for name, other in (NAMES, NAMES[::-1]):
+        for k, groups in enumerate(combinations(DETAIL_GROUPS, len(DETAIL_GROUPS) - 1)):
+            inside = [c for g in groups for c in g]
+            key = F.xxhash64(F.lit(name), name, F.lit(k), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in inside])
+            known = sum((F.when(F.col(c).isNotNull(), 2**i).otherwise(0) for i, c in enumerate(inside)), F.lit(0))
+            left_out = [F.col(c).cast("string").alias(f"{side}_detail{i}") for i, c in enumerate(c for c in DETAILS if c not in inside)]
+            row = F.struct(key.alias("key"), F.col(other).alias(f"{side}_name"), *left_out, known.alias(f"{side}_known"))
+            keys.append(F.when(F.col(name).isNotNull(), row))
+    return people.select(F.col("emp_id").alias(f"{side}_id"), F.explode(F.array_compact(F.array(*keys))).alias("row")).select(f"{side}_id", "row.*")
 
 
 def likely_same_person(employee: DataFrame, most_edits: int = 1, least_details: int = 4) -> DataFrame:
@@ -47,18 +54,19 @@ def likely_same_person(employee: DataFrame, most_edits: int = 1, least_details:
     people = employee.select("emp_id", "attrition", *[plain_name(n).alias(n) for n in NAMES], *DETAILS).distinct()
     former, current = (_keyed(people.where(F.col("attrition") == F.lit(left)), side) for left, side in ((True, "a"), (False, "b")))
 
-    def both(c: str) -> tuple[Column, Column]:
-        return F.col(f"a.{c}"), F.col(f"b.{c}")
-
     def known(test: Column) -> Column:
         return F.coalesce(test.cast("int"), F.lit(0))
 
-    edits = sum((F.coalesce(F.levenshtein(*both(n)), F.lit(0)) for n in NAMES), F.lit(0))
-    equal = sum((known(a == b) for a, b in map(both, DETAILS)), F.lit(0))
-    differ = sum((known(a != b) for a, b in map(both, DETAILS)), F.lit(0))
+    # Details in the key are equal, or missing on both sides.
+    left_out = [(F.col(f"a_detail{i}"), F.col(f"b_detail{i}")) for i in range(len(DETAIL_GROUPS[0]))]
+    edits = F.coalesce(F.levenshtein("a_name", "b_name"), F.lit(0))
+    equal = sum((known(a == b) for a, b in left_out), F.bit_count(F.col("a_known").bitwiseAND(F.col("b_known"))))
+    differ = sum((known(a != b) for a, b in left_out), F.lit(0))
+    # Merged at every size, so that the rows moved grow evenly with the workforce.
     return (
-        former.join(current, "key")
-        .where((F.col("a.emp_id") != F.col("b.emp_id")) & (differ == 0) & (equal >= least_details) & (edits <= most_edits))
-        .select("a.emp_id", F.col("b.emp_id").alias("new_emp_id"))
+        former.hint("merge")
+        .join(current, "key")
+        .where((F.col("a_id") != F.col("b_id")) & (differ == 0) & (equal >= least_details) & (edits <= most_edits))
+        .select(F.col("a_id").alias("emp_id"), F.col("b_id").alias("new_emp_id"))
         .distinct()
     )

@@ -28,3 +28,11 @@ def test_only_people_with_like_names_and_equal_details_are_paired(spark):
     ]
     found = likely_same_person(spark.createDataFrame(rows, EMPLOYEE_SCHEMA))
     assert {tuple(r) for r in found.collect()} == {("A", "B"), ("A", "C"), ("A", "G")}
+
+
+def test_only_what_a_key_leaves_open_is_moved(spark, capsys):
+    likely_same_person(spark.createDataFrame([], EMPLOYEE_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin" not in plan
+    # Each side moves its id, the other name, two details and the known ones.
+    assert "a_id" in plan and "struct<emp_id" not in plan
