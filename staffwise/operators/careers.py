@@ -29,18 +29,20 @@ def _last_by(events: DataFrame, period: str) -> DataFrame:
     return events.groupBy("emp_id", period).agg(last).select("emp_id", period, "last", following.alias("until"))
 
 
+def positions_on_days(t: HRTables, days: DataFrame) -> DataFrame:
+    """The rows of ``days``, one per emp_id and review_date, on which the person was employed, with the position held."""
+    held = _last_by(t.career_event, "event_date").where(F.col("last.event") != "leave").alias("h")
+    within = (F.col("review_date") >= F.col("event_date")) & (F.col("until").isNull() | (F.col("review_date") < F.col("until")))
+    return days.alias("d").join(held, (F.col("d.emp_id") == F.col("h.emp_id")) & within).select("d.*", *[F.col(f"last.{c}").alias(c) for c in POSITION])
+
+
 def reviews_by_position_held(t: HRTables) -> DataFrame:
     """Every review with the role, department and manager the person had on its day; NULL when not employed then.
 
     Positions are looked up once per person and day and joined back on both, so an id
     that holds a large share of all reviews is spread over its days.
     """
-    held = _last_by(t.career_event, "event_date").where(F.col("last.event") != "leave").alias("h")
-    days = t.review.select("emp_id", "review_date").distinct().alias("d")
-    within = (F.col("review_date") >= F.col("event_date")) & (F.col("until").isNull() | (F.col("review_date") < F.col("until")))
-    on_day = days.join(held, (F.col("d.emp_id") == F.col("h.emp_id")) & within).select(
-        "d.emp_id", "review_date", *[F.col(f"last.{c}").alias(c) for c in POSITION]
-    )
+    on_day = positions_on_days(t, t.review.select("emp_id", "review_date").distinct())
     reviews = t.review.select("review_id", "emp_id", "review_date", "manager_rating")
     return reviews.join(on_day, ["emp_id", "review_date"], "left").select(*reviews.columns, *POSITION)
 

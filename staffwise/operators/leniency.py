@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffwise.operators.careers import reviews_by_position_held
+from staffwise.operators.careers import positions_on_days
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import HRTables, load_tables
 
@@ -19,8 +19,9 @@ from staffwise.sources.tables import HRTables, load_tables
 def ratings_by_manager(t: HRTables) -> DataFrame:
     """Number and sum of the ratings of every person under every manager; copies of a review count once."""
     reviews = t.review.where("manager_rating BETWEEN 1 AND 5").distinct()
-    held = reviews_by_position_held(t.with_table("review", reviews)).where("manager_id IS NOT NULL")
-    return held.groupBy("emp_id", "manager_id").agg(F.count("*").alias("n"), F.sum("manager_rating").alias("ratings"))
+    days = reviews.groupBy("emp_id", "review_date").agg(F.count("*").alias("n"), F.sum("manager_rating").alias("ratings"))
+    held = positions_on_days(t, days).where("manager_id IS NOT NULL")
+    return held.groupBy("emp_id", "manager_id").agg(F.sum("n").alias("n"), F.sum("ratings").alias("ratings"))
 
 
 def own_mean(value: Column) -> Column:
@@ -33,14 +34,18 @@ def fit_leniency(spark: SparkSession, pairs: DataFrame, out: str, penalty: float
     """manager_id and leniency of every manager who shares a person with another one, by conjugate gradients.
 
     ``pairs`` holds n and ratings per person and manager. With the people's levels solved
-    for, a linear system in the leniencies alone is left. Each step reads the pairs once
+    for, a linear system in the leniencies alone is left. Each step reads the pairs twice
     and writes a row per manager under ``out``; five sums pass through the driver. No
     leniency is off by more than ``tolerance`` at the end: the system's smallest
     eigenvalue is at least ``penalty``, so the length of what remains bounds the error.
     """
     several = F.count("*").over(Window.partitionBy("emp_id")) > 1
     pairs.withColumn("several", several).where("several").drop("several").write.parquet(f"{out}/shared")
-    shared = spark.read.parquet(f"{out}/shared").repartition("emp_id").cache()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Kept by person and by manager, so that a step moves levels and steps instead of pairs.
+    shared = spark.read.parquet(f"{out}/shared").repartition(parts, "emp_id").cache()
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("emp_id"))
+    shares = shared.select("emp_id", "manager_id", share.alias("share")).repartition(parts, "manager_id").cache()
     excess = F.col("ratings") - F.col("n") * own_mean(F.col("ratings") / F.col("n"))
     start = shared.withColumn("excess", excess).groupBy("manager_id").agg(F.sum("n").alias("n_shared"), F.sum("excess").alias("rest"))
     # Dividing by the diagonal evens out managers with many and with few reviews.
@@ -52,12 +57,9 @@ def fit_leniency(spark: SparkSession, pairs: DataFrame, out: str, penalty: float
     while left and left > (penalty * tolerance) ** 2:
         number += 1
         # What a step changes: a manager's own reviews count fully, less what their people's levels take up.
-        taken = (
-            shared.join(state.select("manager_id", "step"), "manager_id")
-            .select("manager_id", "n", own_mean(F.col("step")).alias("level"))
-            .groupBy("manager_id")
-            .agg(F.sum(F.col("n") * F.col("level")).alias("taken"))
-        )
+        steps = state.select("manager_id", "step").hint("merge")
+        levels = shares.join(steps, "manager_id").groupBy("emp_id").agg(F.sum(F.col("share") * F.col("step")).alias("level"))
+        taken = shared.join(levels.hint("merge"), "emp_id").groupBy("manager_id").agg(F.sum(F.col("n") * F.col("level")).alias("taken"))
         change = diagonal * F.col("step") - F.col("taken")
         state.join(taken, "manager_id").withColumn("change", change).drop("taken").write.parquet(f"{out}/step={number}")
         changed = spark.read.parquet(f"{out}/step={number}")
@@ -74,6 +76,7 @@ def fit_leniency(spark: SparkSession, pairs: DataFrame, out: str, penalty: float
         state = moved.withColumn("step", scaled + size / before * F.col("step"))
     state.select("manager_id", "leniency").write.parquet(f"{out}/fitted")
     shared.unpersist()
+    shares.unpersist()
     return spark.read.parquet(f"{out}/fitted")
 
 

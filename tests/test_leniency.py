@@ -70,3 +70,9 @@ def test_without_reviews_or_with_one_manager(spark, tmp_path):
     assert leniency.fair_manager_ratings(made_up_tables(spark, [], []), f"{tmp_path}/none").isEmpty()
     t = made_up_tables(spark, [("a", day, 5), ("a", day, 2), ("a", day, 9), (None, day, 4), ("b", day, 1)], [("a", day, "m")])
     assert [tuple(r) for r in leniency.fair_manager_ratings(t, f"{tmp_path}/one").collect()] == [("a", 2, 3.5, 3.5)]
+
+
+def test_reviews_are_read_once(spark, sf0001, capsys):
+    capsys.readouterr()
+    leniency.ratings_by_manager(load_tables(spark, sf0001)).explain()
+    assert sum("FileScan" in line and "review_date" in line for line in capsys.readouterr().out.splitlines()) == 1
