@@ -75,17 +75,23 @@ class Tokens:
         counts = np.array([len(w) for w in words])
         joined = [b" ".join(w) for w in words]
         pad, end = bytes([END]) * DEPTH, bytes([END])
-        stream = np.frombuffer(b"".join([part for text in joined for part in (pad, text, end)]), np.uint8)
-        sizes = np.array([len(text) + 1 for text in joined])
-        self.doc = np.repeat(np.arange(len(sizes)), sizes)
-        places = np.arange(len(self.doc)) + (self.doc + 1) * DEPTH
-        keys = stream[places].astype(np.uint64)
-        for k in range(1, DEPTH + 1):
-            keys |= stream[places - k].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - k))
-        self.keys = keys
+        raw = b"".join([part for text in joined for part in (pad, text, end)])
+        stream = np.frombuffer(raw, np.uint8)
+        self.sizes = np.array([len(text) + 1 for text in joined])
+        # The eight bytes from each place on, as a number: DEPTH context bytes, the nearest one highest, then the next byte.
+        ahead = np.ndarray(len(stream) - DEPTH, "<u8", raw + bytes(8), strides=(1,))
+        keys = ahead << np.uint64(8 * (8 - DEPTH))
+        keys >>= np.uint64(8 * (7 - DEPTH))
+        keys |= stream[DEPTH:]
+        # Places whose next byte is padding belong to no document.
+        own = np.ones(len(keys), bool)
+        ends = np.cumsum(self.sizes + DEPTH)[:-1] - DEPTH
+        own[(ends[:, None] + np.arange(DEPTH)).ravel()] = False
+        self.keys = keys[own]
         word = (stream != 32) & (stream != END)
-        edges = np.diff(np.concatenate([[0], word.astype(np.int8), [0]]))
-        hashes = span_hashes(stream, np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))
+        # The padding before and the end mark after each text are no words, so starts and ends take turns.
+        edges = np.flatnonzero(word[1:] != word[:-1]) + 1
+        hashes = span_hashes(stream, edges[::2], edges[1::2])
         # The end mark is a word of its own, hash zero.
         self.words = np.concatenate([hashes, np.zeros(len(counts), np.uint64)])
         self.word_doc = np.concatenate([np.repeat(np.arange(len(counts)), counts), np.arange(len(counts))])
@@ -100,21 +106,58 @@ def owner_of(words: np.ndarray, ranges: int) -> np.ndarray:
     return (words % np.uint64(ranges)).astype(np.int64) + ranges
 
 
+def _starts(ascending: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(ascending)), bool), ascending[1:] != ascending[:-1]]))
+
+
 def _grouped(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys ascending with the sums of their values."""
-    distinct, spot = np.unique(keys, return_inverse=True)
-    return distinct, *(np.bincount(spot, v, len(distinct)) for v in values)
+    # Most keys come in long ascending runs, which a stable sort only merges.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = _starts(keys)
+    return keys[starts], *(np.add.reduceat(v[order].astype(np.float64), starts) for v in values)
 
 
 def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys ascending and how often each is among those to learn from."""
-    distinct = np.unique(keys)
-    known, often = np.unique(keys[learn], return_counts=True)
+    known, other = np.sort(keys[learn]), np.sort(keys[~learn])
+    starts = _starts(known)
+    often, known = np.diff(starts, append=len(known)), known[starts]
+    distinct = np.sort(np.concatenate([known, other[_starts(other)]]))
+    distinct = distinct[_starts(distinct)]
     counts = np.zeros(len(distinct), np.int64)
     counts[np.searchsorted(distinct, known)] = often
     return distinct, counts
 
 
+def _sums(keys: np.ndarray, sizes: np.ndarray, values_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per document, with so many of the keys each, the sum of its keys' values; values_of gets all distinct keys, ascending.
+
+    A key's highest byte is free. Up to 256 documents at a time put their number below the
+    key, so one plain sort brings equal keys together and still tells whose they are.
+    """
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    blocks = []
+    for first in range(0, len(sizes), 256):
+        last = min(first + 256, len(sizes))
+        block = keys[ends[first] : ends[last]] << np.uint64(8)
+        block |= np.repeat(np.arange(last - first, dtype=np.uint8), sizes[first:last])
+        block.sort()
+        starts = _starts(block >> np.uint64(8))
+        blocks.append((block.astype(np.uint8), block[starts] >> np.uint64(8), np.diff(starts, append=len(block))))
+    distinct = np.sort(np.concatenate([found for _, found, _ in blocks]))
+    distinct = distinct[_starts(distinct)]
+    values = values_of(distinct)
+    return np.concatenate(
+        [
+            np.bincount(doc, np.repeat(values[np.searchsorted(distinct, found)], often), min(256, len(sizes) - 256 * k))
+            for k, (doc, found, often) in enumerate(blocks)
+        ]
+    )
+
+
 @dataclass
 class Nodes:
     """The nodes of one depth and one bit place: contexts with the bits of the next byte so far."""
@@ -204,7 +247,7 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
     def ask(table: pa.Table) -> pa.Table:
         own = Tokens(table, held_out)
         learn = ~own.held_out
-        strings, count = _counted(own.keys, learn[own.doc])
+        strings, count = _counted(own.keys, np.repeat(learn, own.sizes))
         words, seen = _counted(own.words, learn[own.word_doc])
         chunk = table["chunk"][0].as_py()
         rows = _sent(chunk, strings, count, branch_of(strings, ranges)) + _sent(chunk, words, seen, owner_of(words, ranges))
@@ -280,15 +323,15 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
         values = dict(zip(answers["part"].to_pylist(), answers["values"].to_pylist(), strict=True))
         train_tokens, vocabulary = answers["tokens"][0].as_py(), answers["vocabulary"][0].as_py()
 
-        def answered(keys: np.ndarray, part_of: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
-            distinct, spot = np.unique(keys, return_inverse=True)
+        def answered(distinct: np.ndarray, part_of: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
             order = np.argsort(part := part_of(distinct, ranges), kind="stable")
             out = np.empty(len(distinct), np.int64)
             out[order] = np.concatenate([unpack_numbers(values[p]) for p in np.unique(part).tolist()])
-            return out[spot]
+            return out
 
         size = len(own.doc_ids)
-        counts = answered(own.words, owner_of)
+        words, spot = np.unique(own.words, return_inverse=True)
+        counts = answered(words, owner_of)[spot]
         base = np.log10((counts + 1) / (train_tokens + vocabulary + 1))
         return pa.table(
             {
@@ -298,8 +341,8 @@ def score_texts(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_b
                 "n_known": np.bincount(own.word_doc[counts > 0], minlength=size),
                 "train_tokens": np.full(size, train_tokens),
                 "base_score": np.bincount(own.word_doc, base, size),
-                "score": np.bincount(own.doc, answered(own.keys, branch_of).astype(np.int32).view(np.float32), size),
-                "n_bytes": np.bincount(own.doc, minlength=size),
+                "score": _sums(own.keys, own.sizes, lambda keys: answered(keys, branch_of).astype(np.int32).view(np.float32)),
+                "n_bytes": own.sizes,
             }
         )
 

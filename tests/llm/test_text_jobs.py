@@ -316,6 +316,15 @@ def test_context_tree_probabilities_sum_to_one():
     assert np.allclose(np.bincount(np.unique(strings >> np.uint64(8), return_inverse=True)[1], chances), 1)
 
 
+def test_sums_per_document_match_a_direct_sum():
+    rng = np.random.default_rng(2)
+    sizes = rng.integers(1, 9, 600)
+    keys = rng.integers(0, 2**56, 50, dtype=np.uint64)[rng.integers(0, 50, sizes.sum())]
+    value = lambda found: (found % np.uint64(97)).astype(np.float32)
+    expected = np.bincount(np.repeat(np.arange(600), sizes), value(keys))
+    assert np.array_equal(context_tree._sums(keys, sizes, value), expected)
+
+
 def test_token_figures_match_a_direct_count(docs, rows):
     held = lambda d: d is not None and d % 5 == 0
     tokens = [(d, [*(t or "").encode().lower().split(), b"\n"]) for d, t, _ in rows]
