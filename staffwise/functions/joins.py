@@ -9,49 +9,64 @@ threshold, never by the data. Tables that grow with the workforce are never
 hinted and are joined by shuffle; skewed partitions are split at run time.
 
 Where a growing table meets one row per employee, the growing side is first
-aggregated per employee (see :func:`per_employee_reviews`) so no employee,
+aggregated per employee (see :func:`review_summary`) so no employee,
 however many rows it owns, sends them all to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.sources.tables import HRTables
-
-
-def per_employee_reviews(review: DataFrame, rating: str = "manager_rating", where=None) -> DataFrame:
-    """Per emp_id: number of review rows, sum and count of a rating's non-NULL values.
-
-    A partial aggregate runs before the shuffle, so an id that owns a large
-    share of all reviews (the agency placeholder) costs one row per task.
-    Joining these sums to employee rows reproduces, exactly, any sum or count
-    over the row-level join of employee and review.
-    """
-    rows = review if where is None else review.where(where)
-    return rows.groupBy("emp_id").agg(
-        F.count(F.lit(1)).alias("n_rev"),
-        F.sum(F.col(rating).cast("long")).alias("sum_rating"),
-        F.count(F.col(rating)).alias("cnt_rating"),
-    )
+from staffwise.sources.tables import RATING_COLUMNS, HRTables
 
 
 REVIEW_SUMMARY = "review_summary"
+REVIEWED_STAFF = "reviewed_staff"
+# What reports on reviewed staff read of an employee row.
+STAFF_COLUMNS = ("emp_id", "first_name", "last_name", "gender", "dept_id", "state", "job_role", "marital_status", "salary", "attrition")
+SATISFACTION_COLUMNS = ("environment_satisfaction", "job_satisfaction", "relationship_satisfaction", "work_life_balance")
 
 
 def review_summary(t: HRTables) -> DataFrame:
-    """Per emp_id of review, in one pass: the sums of :func:`per_employee_reviews` and the newest review with its best rating.
+    """All that reports and rules read from the reviews of one emp_id, in one pass.
 
-    Rules compare the newest rating with a lower bound, so among equally newest
-    reviews the one with the greatest rating decides. A run of many reports can write
+    Spark computes only the columns that a report uses. A run of many reports can write
     the summary once and put it among the tables under the name ``REVIEW_SUMMARY``.
+
+    Rules compare the newest rating with a lower bound, so among equally newest
+    reviews the one with the greatest manager rating decides (``newest``); ``latest``
+    is one whole review, the greatest by its ratings in table order.
     """
     if REVIEW_SUMMARY in t.frames:
         return t.frames[REVIEW_SUMMARY]
+    job = F.col("job_satisfaction")
+
+    def known(c: str) -> Column:
+        # Missing ratings are few, and their zeros take far less room in a shuffle than counts of the known ones.
+        return F.count(F.lit(1)) - F.count_if(F.col(c).isNull())
+
     return t.review.groupBy("emp_id").agg(
         F.count(F.lit(1)).alias("n_rev"),
         F.sum(F.col("manager_rating").cast("long")).alias("sum_rating"),
-        F.count("manager_rating").alias("cnt_rating"),
+        known("manager_rating").alias("cnt_rating"),
+        F.max("manager_rating").alias("best_rating"),
+        F.count_if(job == 5).alias("n_job_5"),
+        F.count_if(job == 1).alias("n_job_1"),
+        *[F.sum(F.col(c).cast("long")).alias(f"s_{c}") for c in SATISFACTION_COLUMNS],
+        *[known(c).alias(f"c_{c}") for c in SATISFACTION_COLUMNS],
         F.max(F.struct("review_date", "review_id", "manager_rating")).alias("newest"),
+        F.max(F.struct("review_date", "review_id", *RATING_COLUMNS)).alias("latest"),
     )
+
+
+def reviewed_staff(t: HRTables) -> DataFrame:
+    """Every employee row with the sums of its emp_id's reviews, NULL for people never reviewed.
+
+    A run of many reports can write this once and put it among the tables under the
+    name ``REVIEWED_STAFF``, so that employees meet their reviews in one join.
+    """
+    if REVIEWED_STAFF in t.frames:
+        return t.frames[REVIEWED_STAFF]
+    reviews = review_summary(t).withColumn("last_review_date", F.col("newest.review_date")).drop("newest", "latest")
+    return t.employee.select(*STAFF_COLUMNS).join(reviews, "emp_id", "left")

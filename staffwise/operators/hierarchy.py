@@ -20,11 +20,7 @@ from staffwise.sources.tables import HRTables
 
 def manager_of(t: HRTables) -> DataFrame:
     """Per emp_id: ``next_id``, the manager of the department with its smallest dept_id (may be NULL)."""
-    home = (
-        t.employee.where(F.col("dept_id").isNotNull())
-        .groupBy("emp_id")
-        .agg(F.min("dept_id").alias("dept_id"))
-    )
+    home = t.employee.groupBy("emp_id").agg(F.min("dept_id").alias("dept_id"))
     return home.join(t.department.select("dept_id", "manager_id"), "dept_id", "left").select(
         "emp_id", F.col("manager_id").alias("next_id")
     )
@@ -90,9 +86,8 @@ def reporting_chain(t: HRTables) -> DataFrame:
     )
     is_manager = managers.select(F.col("mid").alias("emp_id"), F.lit(True).alias("is_manager"))
 
-    people = t.employee.select("emp_id").distinct()
     j = (
-        people.join(manager_of(t), "emp_id", "left")
+        manager_of(t)
         .join(is_manager, "emp_id", "left")
         .join(own_w, "emp_id", "left")
         .join(free_w, F.col("next_id") == F.col("w_start"), "left")

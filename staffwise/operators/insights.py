@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active_filter, long_div, pct
+from staffwise.functions.joins import SATISFACTION_COLUMNS, reviewed_staff
 from staffwise.sources.tables import HRTables
 
 
@@ -115,9 +116,10 @@ def review_coverage_by_year(t: HRTables) -> DataFrame:
         F.col("year").alias("review_year"), "_is_review_year", F.sum("n_hired").over(w).alias("n_active")
     ).where("_is_review_year")
     reviewed = (
-        t.review.select("emp_id", F.year("review_date").alias("review_year"))
-        .distinct()
+        t.review.groupBy("emp_id")
+        .agg(F.collect_set(F.year("review_date")).alias("review_years"))
         .join(people, "emp_id")
+        .select("hire_year", F.explode("review_years").alias("review_year"))
         .where(F.col("hire_year") <= F.col("review_year"))
         .groupBy("review_year")
         .agg(F.count(F.lit(1)).alias("n_reviewed"))
@@ -169,9 +171,6 @@ def salary_band_by_education(t: HRTables, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-SATISFACTION_COLUMNS = ("environment_satisfaction", "job_satisfaction", "relationship_satisfaction", "work_life_balance")
-
-
 def satisfaction_by_dept(t: HRTables) -> DataFrame:
     """Per department name: reviews of active staff and the truncated average of each satisfaction rating.
 
@@ -179,14 +178,10 @@ def satisfaction_by_dept(t: HRTables) -> DataFrame:
     first reduced to per-employee sums and those to per-department sums
     before department names are joined.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rev")]
-    for c in SATISFACTION_COLUMNS:
-        aggs += [F.sum(F.col(c).cast("long")).alias(f"s_{c}"), F.count(c).alias(f"c_{c}")]
-    per_emp = t.review.groupBy("emp_id").agg(*aggs)
     sums = ["n_rev"] + [f"{k}_{c}" for c in SATISFACTION_COLUMNS for k in ("s", "c")]
     per_dept = (
-        t.employee.where(active_filter())
-        .join(per_emp, "emp_id")
+        reviewed_staff(t)
+        .where(active_filter() & F.col("n_rev").isNotNull())
         .groupBy("dept_id")
         .agg(*[F.sum(x).alias(x) for x in sums])
         .join(t.department, "dept_id")
@@ -246,10 +241,11 @@ GROUP BY d.dept_name, 2
 def review_gap_by_employee(t: HRTables) -> DataFrame:
     """Active employees whose newest review is more than a year older than the latest review of anyone."""
     latest = t.review.agg(F.max("review_date")).scalar()
-    newest = t.review.groupBy("emp_id").agg(F.max("review_date").alias("last_review_date"))
     return (
-        newest.where(F.col("last_review_date") < F.add_months(latest, -12))
-        .join(t.employee.where(active_filter()).select("emp_id"), "emp_id", "left_semi")
+        reviewed_staff(t)
+        .where(active_filter() & (F.col("last_review_date") < F.add_months(latest, -12)))
+        .select("emp_id", "last_review_date")
+        .distinct()
         .withColumn("days_since_review", F.date_diff(latest, "last_review_date"))
     )
 
@@ -267,16 +263,13 @@ def rating_differences(t: HRTables) -> DataFrame:
 
     Reviews are summed per employee before they meet employee rows; every employee row counts, repeats included.
     """
-    per_employee = t.review.groupBy("emp_id").agg(
-        F.count("manager_rating").alias("n"), F.sum(F.col("manager_rating").cast("long")).alias("total")
-    )
     gender = F.when(F.col("gender").isin("Male", "Female"), F.col("gender"))
     values = {"gender": gender, "marital_status": F.col("marital_status"), "state": F.col("state")}
     groups = F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("value")) for name, value in values.items()])
     return (
-        t.employee.where(active_filter())
-        .join(per_employee, "emp_id")
-        .select("n", "total", F.inline(groups))
+        reviewed_staff(t)
+        .where(active_filter() & F.col("n_rev").isNotNull())
+        .select(F.col("cnt_rating").alias("n"), F.col("sum_rating").alias("total"), F.inline(groups))
         .where(F.col("value").isNotNull())
         .groupBy("attribute", "value")
         .agg(F.sum("n").alias("n_reviews"), F.sum("total").alias("total"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div
-from staffwise.functions.joins import per_employee_reviews, review_summary
+from staffwise.functions.joins import reviewed_staff
 from staffwise.functions.ranking import rank_within
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
 
@@ -315,12 +315,12 @@ SELECT * FROM employee WHERE attrition = false
 
 
 def _role_with_most(t: HRTables, score: int) -> DataFrame:
-    hits = per_employee_reviews(t.review, where=F.col("job_satisfaction") == score)
+    hits = F.col(f"n_job_{score}")
     return (
-        t.employee.where(active_filter())
-        .join(hits, "emp_id")
+        reviewed_staff(t)
+        .where(active_filter() & (hits > 0))
         .groupBy("job_role")
-        .agg(F.sum("n_rev").alias("n_reviews"))
+        .agg(F.sum(hits).alias("n_reviews"))
         .orderBy(F.desc("n_reviews"), F.asc_nulls_first("job_role"))
         .limit(1)
     )
@@ -508,10 +508,9 @@ GROUP BY job_role, overtime ORDER BY job_role DESC NULLS LAST
 
 
 def _rating_by(t: HRTables, key: str, keep) -> DataFrame:
-    per_emp = review_summary(t)
     return (
-        t.employee.where(active_filter() & keep)
-        .join(per_emp, "emp_id")
+        reviewed_staff(t)
+        .where(active_filter() & keep & F.col("n_rev").isNotNull())
         .groupBy(key)
         .agg(long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"))
     )
@@ -557,10 +556,9 @@ def dept_manager_summary(t: HRTables) -> DataFrame:
     join is replaced by per-employee sums, so the result is exact without
     shuffling review rows.
     """
-    per_emp = review_summary(t)
     salary = F.col("salary").cast("long")
     per_dept = _per_lookup_key(
-        t.employee.where(active_filter()).join(per_emp, "emp_id"),
+        reviewed_staff(t).where(active_filter() & F.col("n_rev").isNotNull()),
         t.department,
         "dept_id",
         [],
@@ -598,24 +596,25 @@ def dept_summary_per_employee(t: HRTables) -> DataFrame:
     and the rating average covers every review of the group's people,
     reviewed or not.
     """
-    staff = t.employee.where(active_filter()).join(t.department, "dept_id")
     keys = ["manager_id", "dept_name"]
-    pay = staff.groupBy(*keys).agg(
-        F.count_distinct("emp_id").alias("n_employees"),
-        F.sum(F.col("salary").cast("long")).alias("total_salary"),
-        iavg("salary").alias("avg_salary"),
+    # All rows of a person hold the same review sums; they count once.
+    people = (
+        reviewed_staff(t)
+        .where(active_filter())
+        .join(t.department, "dept_id")
+        .groupBy(*keys, "emp_id")
+        .agg(
+            F.sum(F.col("salary").cast("long")).alias("_pay"),
+            F.count("salary").alias("_paid"),
+            F.max("sum_rating").alias("_sr"),
+            F.max("cnt_rating").alias("_cr"),
+        )
     )
-    per_emp = review_summary(t)
-    ratings = (
-        staff.select(*keys, "emp_id")
-        .distinct()
-        .join(per_emp, "emp_id")
-        .groupBy(*keys)
-        .agg(long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"))
-    )
-    cond = (pay.manager_id.eqNullSafe(ratings.manager_id)) & (pay.dept_name == ratings.dept_name)
-    return pay.join(ratings, cond, "left").select(
-        pay.manager_id, pay.dept_name, "n_employees", "total_salary", "avg_salary", "avg_rating"
+    return people.groupBy(*keys).agg(
+        F.count("emp_id").alias("n_employees"),
+        F.sum("_pay").alias("total_salary"),
+        long_div(F.sum("_pay"), F.sum("_paid")).alias("avg_salary"),
+        long_div(F.sum("_sr"), F.sum("_cr")).alias("avg_rating"),
     )
 
 
@@ -643,18 +642,14 @@ FROM pay LEFT JOIN rat ON pay.manager_id IS NOT DISTINCT FROM rat.manager_id AND
 
 def _staff_rating_groups(t: HRTables, group_key: str) -> DataFrame:
     """Active staff joined to department and reviews, summed per (dept_name, group_key)."""
-    per_emp = review_summary(t)
     names = [F.min("full_name").alias("full_name")] if group_key != "full_name" else []
-    per_dept = _per_lookup_key(
-        t.employee.where(active_filter()).withColumn("full_name", full_name()).join(per_emp, "emp_id"),
-        t.department,
-        "dept_id",
-        [group_key],
-        [F.sum("sum_rating").alias("_sr"), F.sum("cnt_rating").alias("_cr"), *names],
-    )
-    return per_dept.groupBy("dept_name", group_key).agg(
-        long_div(F.sum("_sr"), F.sum("_cr")).alias("avg_rating"),
-        *([F.min("full_name").alias("full_name")] if names else []),
+    return (
+        reviewed_staff(t)
+        .where(active_filter() & F.col("n_rev").isNotNull())
+        .withColumn("full_name", full_name())
+        .join(t.department, "dept_id")
+        .groupBy("dept_name", group_key)
+        .agg(long_div(F.sum("sum_rating"), F.sum("cnt_rating")).alias("avg_rating"), *names)
     )
 
 

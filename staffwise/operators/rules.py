@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.expressions import active, active_filter, full_name, iavg, long_div, pct
-from staffwise.functions.joins import review_summary
+from staffwise.functions.joins import review_summary, reviewed_staff
 from staffwise.sources.tables import RATING_COLUMNS, HRTables
 
 # ---------------------------------------------------------------- attrition
@@ -112,13 +112,8 @@ def latest_review(t: HRTables) -> DataFrame:
     One aggregate with a partial step before the shuffle: an id with a huge
     number of reviews contributes one row per task, not all its rows to one.
     """
-    best = F.max(F.struct("review_date", "review_id", *RATING_COLUMNS)).alias("r")
-    return (
-        t.review.where(F.col("emp_id").isNotNull())
-        .groupBy("emp_id")
-        .agg(best)
-        .select("emp_id", "r.review_id", "r.review_date", *[f"r.{c}" for c in RATING_COLUMNS])
-    )
+    columns = ["review_id", "review_date", *RATING_COLUMNS]
+    return review_summary(t).where(F.col("emp_id").isNotNull()).select("emp_id", *[f"latest.{c}" for c in columns])
 
 
 LATEST_REVIEW_SQL = """
@@ -137,11 +132,36 @@ FROM (
 # ---------------------------------------------------------------- what the rules weigh, one row per employee
 
 
-def people_facts(t: HRTables) -> DataFrame:
-    """Per emp_id of employee: active rows, and whether any active row works overtime."""
-    return t.employee.groupBy("emp_id").agg(
+def _activity() -> list[Column]:
+    return [
         F.count_if(active()).alias("n_active"),
         F.bool_or(active() & F.coalesce(F.col("overtime"), F.lit(False))).alias("active_overtime"),
+    ]
+
+
+def people_facts(t: HRTables) -> DataFrame:
+    """Per emp_id of employee: active rows, and whether any active row works overtime."""
+    return t.employee.groupBy("emp_id").agg(*_activity())
+
+
+def staff_facts(t: HRTables) -> DataFrame:
+    """The columns of :func:`people_facts`, whether any active row has a known education level above 3, and who it is.
+
+    Where an id has several rows, ``person`` is the smallest by (full_name, dept_name, education_level).
+    """
+    # One row per key, so that no employee row counts twice.
+    departments = t.department.groupBy("dept_id").agg(F.min("dept_name").alias("dept_name"))
+    levels = t.education_level.groupBy("edu_id").agg(F.min("education_level").alias("education_level"), F.lit(True).alias("known"))
+    high = active() & F.col("known").isNotNull() & F.coalesce(F.col("edu_id") > 3, F.lit(False))
+    return (
+        t.employee.join(departments, "dept_id", "left")
+        .join(levels, "edu_id", "left")
+        .groupBy("emp_id")
+        .agg(
+            *_activity(),
+            F.bool_or(high).alias("edu_ok"),
+            F.min(F.struct(full_name().alias("full_name"), "dept_name", "education_level")).alias("person"),
+        )
     )
 
 
@@ -156,13 +176,6 @@ def career_facts(t: HRTables) -> DataFrame:
     )
 
 
-def education_facts(t: HRTables) -> DataFrame:
-    """Per emp_id of employee: whether any active row has a known education level above 3."""
-    levels = t.education_level.select("edu_id", F.lit(True).alias("known"))
-    high = active() & F.col("known").isNotNull() & F.coalesce(F.col("edu_id") > 3, F.lit(False))
-    return t.employee.join(levels, "edu_id", "left").groupBy("emp_id").agg(F.bool_or(high).alias("edu_ok"))
-
-
 def _true(test: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
@@ -235,7 +248,7 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool
     counting; they are computed from per-employee sums so the join never
     materializes. Anyone else is not qualified.
     """
-    rows = _all_facts(t)
+    rows = all_facts(t)
     out = rows.where("n_active IS NOT NULL").crossJoin(F.broadcast(_averages(rows))).select("emp_id", _qualified().alias("qualified"))
     if message:
         out = out.withColumn(
@@ -245,10 +258,19 @@ def promotion_eligibility(t: HRTables, emp_id: str | None = None, message: bool
     return out if emp_id is None else out.where(F.col("emp_id") == emp_id)
 
 
-def _all_facts(t: HRTables) -> DataFrame:
-    """All facts per emp_id of employee or review; ids without an employee row have no ``n_active``."""
-    people = people_facts(t).join(education_facts(t), "emp_id").join(career_facts(t), "emp_id", "left")
-    return people.join(review_summary(t), "emp_id", "full_outer")
+ALL_FACTS = "all_facts"
+
+
+def all_facts(t: HRTables) -> DataFrame:
+    """All facts per emp_id of employee or review; ids without an employee row have no ``n_active``.
+
+    The averages and the rows compared with them both read the facts. A run of many reports
+    can write them once and put them among the tables under the name ``ALL_FACTS``.
+    """
+    if ALL_FACTS in t.frames:
+        return t.frames[ALL_FACTS]
+    reviews = review_summary(t).select("emp_id", "n_rev", "sum_rating", "cnt_rating", "newest")
+    return staff_facts(t).join(career_facts(t), "emp_id", "left").join(reviews, "emp_id", "full_outer")
 
 
 def _averages(facts: DataFrame) -> DataFrame:
@@ -326,12 +348,11 @@ def best_employee(t: HRTables, dept_id: int | None = None, active_only: bool = F
     employee's best rating first, and the winner is a ``min`` over an ordered
     struct, so both steps are partial aggregates.
     """
-    best_rating = t.review.groupBy("emp_id").agg(F.max("manager_rating").alias("best"))
-    staff = t.employee.where(active_filter()) if active_only else t.employee
-    rows = staff.join(t.department, "dept_id").join(best_rating, "emp_id")
+    staff = reviewed_staff(t).where(F.col("n_rev").isNotNull())
+    rows = (staff.where(active_filter()) if active_only else staff).join(t.department, "dept_id")
     key = F.struct(
-        F.col("best").isNull().alias("no_rating"),
-        (-F.col("best")).alias("neg_rating"),
+        F.col("best_rating").isNull().alias("no_rating"),
+        (-F.col("best_rating")).alias("neg_rating"),
         F.col("emp_id"),
         full_name().alias("full_name"),
         F.col("dept_name"),
@@ -362,22 +383,15 @@ def employee_profile(t: HRTables) -> DataFrame:
     Where an id has several rows, name, department and education come from
     one of them, the smallest by (full_name, dept_name, education_level).
     """
-    emp = (
-        t.employee.join(t.department.select("dept_id", "dept_name"), "dept_id", "left")
-        .join(t.education_level, "edu_id", "left")
-        .groupBy("emp_id")
-        .agg(F.min(F.struct(full_name().alias("full_name"), "dept_name", "education_level")).alias("p"))
-        .select("emp_id", "p.full_name", "p.dept_name", "p.education_level")
-    )
-    facts = _all_facts(t)
+    facts = all_facts(t)
     return (
-        emp.join(facts, "emp_id")
+        facts.where("n_active IS NOT NULL")
         .crossJoin(F.broadcast(_averages(facts)))
         .select(
             "emp_id",
-            "full_name",
-            "dept_name",
-            "education_level",
+            "person.full_name",
+            "person.dept_name",
+            "person.education_level",
             F.coalesce(F.col("n_rev"), F.lit(0)).alias("n_reviews"),
             F.col("newest.review_date").alias("latest_review_date"),
             _performance().alias("performance"),

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from staffwise.functions.joins import REVIEW_SUMMARY, review_summary
+from staffwise.functions.joins import REVIEW_SUMMARY, REVIEWED_STAFF, review_summary, reviewed_staff
 from staffwise.operators import approx, hierarchy, insights, reports, rules
-from staffwise.operators.changes import publish
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import HRTables, load_tables
 
+# Reports are written once and kept, so denser files are worth their time.
+COMPRESSION = "zstd"
+
 # Every report a refresh publishes, by name.
 REPORTS = {
     "dept_payroll": reports.dept_payroll,
@@ -86,12 +88,15 @@ def hr_report_refresh(t: HRTables, out: str, parallel_jobs: int = 8) -> DataFram
     submitted at once so small reports do not leave the cluster idle.
     """
     spark = t.spark
-    # Ratings, department summaries, rankings and profiles read the reviews only through this summary.
-    t = t.with_table(REVIEW_SUMMARY, publish(spark, review_summary(t), REVIEW_SUMMARY, f"{out}/_{REVIEW_SUMMARY}"))
+    # What many reports need from each person is joined and written once: first the reviews, then what builds on them.
+    for name, shared in {REVIEW_SUMMARY: review_summary, REVIEWED_STAFF: reviewed_staff, rules.ALL_FACTS: rules.all_facts}.items():
+        rows, path = shared(t), f"{out}/_{name}"
+        rows.write.parquet(path, compression=COMPRESSION)
+        t = t.with_table(name, spark.read.schema(rows.schema).parquet(path))
 
     def write(item):
         name, op = item
-        op(t).write.parquet(f"{out}/{name}")
+        op(t).write.parquet(f"{out}/{name}", compression=COMPRESSION)
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         list(pool.map(write, REPORTS.items()))

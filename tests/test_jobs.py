@@ -143,6 +143,20 @@ def test_refresh_publishes_every_report(spark, sf001):
         refresh.read_published(spark, tempfile.mkdtemp(prefix="unpublished-"), "dept_payroll")
 
 
+def test_refresh_joins_reviews_to_staff_once(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="refresh-") + "/run"
+    refresh.hr_report_refresh(t, out)
+    shared = t
+    for name in ("review_summary", "reviewed_staff", "all_facts"):
+        shared = shared.with_table(name, spark.read.parquet(f"{out}/_{name}"))
+    for name in ("latest_review", "best_employee_by_dept", "satisfaction_by_dept", "rating_differences", "most_satisfied_role",
+                 "rating_by_state", "dept_manager_summary", "dept_summary_per_employee", "employee_profile"):
+        report = refresh.REPORTS[name]
+        assert not [f for f in report(shared).inputFiles() if "/review.parquet" in f], name
+        assert _rows(refresh.read_published(spark, out, name)) == _rows(report(t)), name
+
+
 def test_profile_agrees_with_rules(spark, sf001):
     t = load_tables(spark, sf001)
     prof = rules.employee_profile(t)
