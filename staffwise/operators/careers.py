reviews_by_position_held: join reviews to positions by person

Symptom: the report shuffled 582 MB to read 0.10 GB of reviews and career events (755,265 people, 5 million reviews).
Evidence: nearly every review has its own day, yet a row per person and day was shuffled three times to look up positions, then all reviews once more; events were shuffled twice.
Fix: reviews and events are each shuffled once, by person. Ids with over 1 % of all rows, such as a placeholder, are looked up once per day and their few positions sent to all tasks.
Effect: at 1 GB of input CPU 640 -> 487 s, shuffle 6.21 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 218 MB; at 6 GB of input CPU 2924 -> 1972 s, shuffle 37.36 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 15.26 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 772 -> 285 MB; with hot keys, at 1 GB of input CPU 556 -> 431 s, shuffle 5.16 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 218 MB.

@@ -16,6 +16,8 @@ from staffwise.sources.tables import EMPLOYEE_COLUMNS, HRTables
 
 AS_OF = "2026-12-31"
 POSITION = ("job_role", "dept_id", "manager_id")
+# An id with more than this share of all reviews and events has too many of them for one task.
+LARGE_SHARE = 0.01
 
 
 def _last_by(events: DataFrame, period: str) -> DataFrame:
@@ -29,22 +31,34 @@ def _last_by(events: DataFrame, period: str) -> DataFrame:
     return events.groupBy("emp_id", period).agg(last).select("emp_id", period, "last", following.alias("until"))
 
 
-def positions_on_days(t: HRTables, days: DataFrame) -> DataFrame:
-    """The rows of ``days``, one per emp_id and review_date, on which the person was employed, with the position held."""
+def positions_on_days(t: HRTables, days: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows of ``days`` on whose review_date the person with their emp_id was employed, with the position held.
+
+    With ``how`` "left" the other rows stay too, without a position. All rows of an emp_id meet in one task.
+    """
     held = _last_by(t.career_event, "event_date").where(F.col("last.event") != "leave").alias("h")
     within = (F.col("review_date") >= F.col("event_date")) & (F.col("until").isNull() | (F.col("review_date") < F.col("until")))
-    return days.alias("d").join(held, (F.col("d.emp_id") == F.col("h.emp_id")) & within).select("d.*", *[F.col(f"last.{c}").alias(c) for c in POSITION])
+    on_day = days.alias("d").join(held, (F.col("d.emp_id") == F.col("h.emp_id")) & within, how)
+    return on_day.select("d.*", *[F.col(f"last.{c}").alias(c) for c in POSITION])
 
 
 def reviews_by_position_held(t: HRTables) -> DataFrame:
     """Every review with the role, department and manager the person had on its day; NULL when not employed then.
 
-    Positions are looked up once per person and day and joined back on both, so an id
-    that holds a large share of all reviews is spread over its days.
+    Reviews and events are brought together by person. Only for the few ids that hold a
+    large share of them, such as a placeholder, positions are looked up once per day and
+    sent to all tasks: few ids have few days, however many reviews there are.
     """
-    on_day = positions_on_days(t, t.review.select("emp_id", "review_date").distinct())
     reviews = t.review.select("review_id", "emp_id", "review_date", "manager_rating")
-    return reviews.join(on_day, ["emp_id", "review_date"], "left").select(*reviews.columns, *POSITION)
+    ids = reviews.select("emp_id").union(t.career_event.select("emp_id"))
+    frequent = [emp_id for emp_id in ids.freqItems(["emp_id"], LARGE_SHARE).first()[0] if emp_id is not None]
+    is_frequent = F.col("emp_id").isNull() | F.col("emp_id").isin(frequent)
+    many, few = reviews.where(is_frequent), reviews.where(~is_frequent)
+    on_day = positions_on_days(t, many.select("emp_id", "review_date").distinct())
+    in_place = many.join(F.broadcast(on_day), ["emp_id", "review_date"], "left").select(*reviews.columns, *POSITION)
+    # Dealt by person first, the events are not moved again to find each day's last one, to order them and to join them.
+    by_person = t.with_table("career_event", t.career_event.repartition("emp_id"))
+    return positions_on_days(by_person, few, "left").unionByName(in_place)
 
 
 def workforce_by_month(t: HRTables, as_of: str = AS_OF) -> DataFrame:

@@ -44,6 +44,38 @@ def test_position_on_the_day_of_each_review(spark, folder):
     same(careers.reviews_by_position_held(t), expected)
 
 
+@pytest.mark.parametrize("share", [0.01, 0.5])
+def test_positions_of_frequent_and_other_ids(spark, monkeypatch, share):
+    # With a share of 0.5, at most two ids count as frequent; with 0.01 all of these few do.
+    monkeypatch.setattr(careers, "LARGE_SHARE", share)
+    days = [dt.date(2020, 1, n) for n in range(1, 13)]
+    hired, left = days[3], days[9]
+    held = {f"p{k}": ("Clerk", k, "boss") for k in range(5)} | {"p1": (None, 1, None)}
+    events = [(k, f"p{k}", "hire", hired, "Clerk", k, "boss") for k in range(5)] + [(k + 5, f"p{k}", "leave", left, None, k, None) for k in range(5)]
+    events += [events[2], (20, "p1", "change", hired, None, 1, None), (21, None, "hire", hired, "Clerk", 1, "boss"), (22, "p2", "hire", None, "Clerk", 2, "boss")]
+    reviews = [(f"r{n % 40}", "p0", days[n % 12], 3) for n in range(60)] + [(f"q{k}{n}", f"p{k}", days[n], k) for k in range(1, 6) for n in (2, 3, 8, 9)]
+    reviews += [reviews[-6], ("n1", None, hired, 3), ("n2", "p1", None, 3), ("n3", None, None, None), (None, "p2", hired, None)]
+    expected = []
+    for review in reviews:
+        _, emp_id, day, _ = review
+        employed = emp_id in held and day is not None and hired <= day < left
+        expected.append((*review, *(held[emp_id] if employed else (None, None, None))))
+    t = HRTables(spark).with_table("career_event", spark.createDataFrame(events, SCHEMAS["career_event"]))
+    rows = spark.createDataFrame(reviews, "review_id string, emp_id string, review_date date, manager_rating int")
+    same(careers.reviews_by_position_held(t.with_table("review", rows)), expected)
+
+
+def test_reviews_and_events_of_most_people_are_moved_once(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # tables too large to send to every task
+    try:
+        careers.reviews_by_position_held(tables(spark, "sf0.01")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    most_people = capsys.readouterr().out.split("Union")[1].split("\n   +- ")[0]
+    assert most_people.count("Exchange hashpartitioning(emp_id") == most_people.count("Exchange") == 2
+
+
 @FOLDERS
 def test_workforce_of_every_month(spark, folder):
     t = tables(spark, folder)
