sheet_import_differences: shuffle only employees the sheets may name

Symptom: listing the differences of 122,470 sheet rows shuffled 102 MB to read 0.02 GB.
Evidence: all 755,265 employees were shuffled into the join (78 MB), but the sheets name only 74,698 of these rows.
Fix: each imported id sets a bit in a filter of fixed size, at most 131,072 rows of 64 bits, which is joined to the employees before they are shuffled. It stays a few megabytes however many ids there are; more ids let more rows through.
Effect: at 1 GB of input CPU 310 -> 291 s, shuffle 1.03 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 187 -> 73 MB; at 6 GB of input CPU 901 -> 878 s, shuffle 6.14 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.58 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 187 -> 185 MB; with hot keys, at 1 GB of input CPU 291 -> 307 s, shuffle 1.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 187 -> 73 MB.

@@ -11,6 +11,9 @@ hinted and are joined by shuffle; skewed partitions are split at run time.
 Where a growing table meets one row per employee, the growing side is first
 aggregated per employee (see :func:`review_summary`) so no employee,
 however many rows it owns, sends them all to one task.
+
+Where a large table meets the few ids of a smaller one that may grow too, a filter of
+fixed size goes to all tasks first (see :func:`likely_among`).
 """
 
 from __future__ import annotations
@@ -27,6 +30,22 @@ REVIEWED_STAFF = "reviewed_staff"
 STAFF_COLUMNS = ("emp_id", "first_name", "last_name", "gender", "dept_id", "state", "job_role", "marital_status", "salary", "attrition")
 SATISFACTION_COLUMNS = ("environment_satisfaction", "job_satisfaction", "relationship_satisfaction", "work_life_balance")
 
+# The filter of likely_among has so many rows of 64 bits: a few megabytes.
+FILTER_ROWS = 1 << 17
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that ``keys`` has in it too, and few others.
+
+    A join of both then shuffles little of ``rows``. Each key sets one bit, picked by its
+    hash; the filter's size doesn't grow with the keys, more of them only let more rows through.
+    """
+    hashed = F.xxhash64(column)
+    place, bit = F.pmod(hashed, F.lit(FILTER_ROWS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    found = keys.groupBy(place.alias("_place")).agg(F.bit_or(one_bit).alias("_bits"))
+    return rows.join(F.broadcast(found), (place == F.col("_place")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
 
 def review_summary(t: HRTables) -> DataFrame:
     """All that reports and rules read from the reviews of one emp_id, in one pass.

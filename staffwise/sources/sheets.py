@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffwise.functions.joins import likely_among
 from staffwise.session import new_output_dir
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, EMPLOYEE_SHEET_SCHEMA, read_table
 
@@ -205,9 +206,11 @@ def sheet_import_differences(employee: DataFrame, imported: DataFrame) -> DataFr
     """Every value of the imported rows that no employee row of the same id holds, with the table's value beside it.
 
     Where an id has several rows, the table's value is the first of theirs in string order.
+    Sheets name few of all employees, so the others are left out before the join.
     """
     columns = EMPLOYEE_COLUMNS[1:]
-    both = employee.select("emp_id", F.struct(*columns).alias("t")).join(
+    named = likely_among(employee, imported, "emp_id")
+    both = named.select("emp_id", F.struct(*columns).alias("t")).join(
         imported.select("emp_id", F.struct(*columns).alias("s")), "emp_id"
     )
     compared = both.groupBy("emp_id").agg(

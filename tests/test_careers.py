@@ -7,7 +7,9 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from staffwise.functions.joins import likely_among
 from staffwise.operators import careers, changes, constraints, education, learning, versions
 from staffwise.sources import sheets
 from staffwise.sources.tables import EMPLOYEE_COLUMNS, SCHEMAS, HRTables, load_tables
@@ -22,6 +24,15 @@ def tables(spark, folder):
     return load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Plans as for tables that are too large to be sent to every task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def careers_of(t):
     people = defaultdict(dict)
     for e in t.career_event.collect():
@@ -65,13 +76,8 @@ def test_positions_of_frequent_and_other_ids(spark, monkeypatch, share):
     same(careers.reviews_by_position_held(t.with_table("review", rows)), expected)
 
 
-def test_reviews_and_events_of_most_people_are_moved_once(spark, capsys):
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # tables too large to send to every task
-    try:
-        careers.reviews_by_position_held(tables(spark, "sf0.01")).explain()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+def test_reviews_and_events_of_most_people_are_moved_once(spark, capsys, no_small_tables):
+    careers.reviews_by_position_held(tables(spark, "sf0.01")).explain()
     most_people = capsys.readouterr().out.split("Union")[1].split("\n   +- ")[0]
     assert most_people.count("Exchange hashpartitioning(emp_id") == most_people.count("Exchange") == 2
 
@@ -230,6 +236,22 @@ def test_import_differences(spark, folder):
     assert sheets.sheet_import_differences(sheets.merge_sheet_import(t.employee, imported), imported).isEmpty()
 
 
+def test_only_employees_that_sheets_may_name_are_joined(spark, capsys, no_small_tables):
+    people = spark.range(20_000).select(F.format_string("id %d", F.col("id") % 19_000).alias("emp_id"), "id")
+    people = people.union(spark.createDataFrame([(None, -1), ("", -2)], "emp_id string, id long"))
+    named = people.where("id % 40 = 0 OR id < 0").select("emp_id")
+    kept = likely_among(people, named, "emp_id")
+    matches = people.join(named.distinct(), "emp_id", "left_semi")
+    assert matches.exceptAll(kept).isEmpty() and matches.count() <= kept.count() < 1.02 * matches.count() + 10
+    assert likely_among(people, named.limit(0), "emp_id").isEmpty()
+
+    t = tables(spark, "sf0.001")
+    capsys.readouterr()
+    sheets.sheet_import_differences(t.employee, sheets.import_employee_sheets(t.employee_sheet)).explain()
+    employees = capsys.readouterr().out.split("SortMergeJoin")[1].split("Exchange")[1]
+    assert "LeftSemi" in employees and "employee.parquet" in employees
+
+
 def test_expected_salary_is_close_for_people_held_out(spark):
     t = tables(spark, "sf0.01")
     estimates = learning.expected_salary(t).cache()
