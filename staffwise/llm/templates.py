op1_template_decontamination: classify and hash words with less work

Symptom: finding benchmark items in documents took 429 Python, 17 JVM and 1 GC seconds per input GB, over 0.51 GB.
Evidence: nearly all of it goes to one pass over the documents. There, each word not seen lately, 17 % of all, went through a number pattern and a split at hyphens, and each word's code was mixed eight times, once per place in a window.
Fix: only words with other characters than letters are tried as digits or hyphenated numbers, and each code is mixed once for all windows it is in.
Effect: at 0.6 GB of input CPU 261 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1952 -> 1242 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 28 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 161 -> 126 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.bit_filters import bits_of, is_set
-from staffwise.llm.hashing import mixed, span_hashes
+from staffwise.llm.hashing import BASE, mixed, span_hashes
 
 # Units of measure, money and time that may follow a number.
 UNITS = frozenset(
@@ -61,14 +61,18 @@ class WordCodes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        bare = word.strip(EDGE)
-        text = bare.decode()
+        text = word.strip(EDGE).decode()
         low = text.lower()
         code = xxhash.xxh64_intdigest(low) & ~15
-        code |= IS_NAME * (text[:1] != low[:1] and low not in NO_NAMES)
-        code |= IS_NUMBER * (bool(NUMBER.fullmatch(low)) or NUMBER_WORDS.issuperset(low.split("-")))
-        code |= IS_UNIT * (low in UNITS)
-        code |= IS_EMPTY * (not bare)
+        if text[:1] != low[:1] and low not in NO_NAMES:
+            code |= IS_NAME
+        # Most words have letters only, so there are no digits or hyphens to look for.
+        if low in NUMBER_WORDS or not low.isalpha() and (NUMBER.fullmatch(low) or NUMBER_WORDS.issuperset(low.split("-"))):
+            code |= IS_NUMBER
+        if low in UNITS:
+            code |= IS_UNIT
+        if not text:
+            code |= IS_EMPTY
         self[word] = code
         return code
 
@@ -89,9 +93,11 @@ def template_windows(code: np.ndarray, slot: np.ndarray, width: int, min_words:
     count = len(code) - width + 1
     if count < 1 or not width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
+    spread, total = mixed(code), np.zeros(count, np.uint64)
     for j in range(width):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + mixed(code[j : j + count] + np.uint64(j))
+        # The powers of the factor tell the places of a window apart.
+        total *= np.uint64(BASE)
+        total += spread[j : j + count]
     slots = np.concatenate([[0], np.cumsum(slot)])
     places = np.flatnonzero(width - (slots[width:] - slots[:count]) >= min_words)
     return places, mixed(total[places])

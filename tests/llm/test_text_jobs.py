@@ -31,6 +31,7 @@ from staffwise.llm import (
     toxicity,
     windows,
 )
+from staffwise.llm.hashing import mixed
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -269,6 +270,26 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, False), (1, 2, 1.0, False)]
 
 
+def test_traits_of_words_in_a_template():
+    codes = templates.WordCodes()
+    numbers = ["5", "5km", "$5.00", "-3", "1/2", "٣", "one", "Two,", "twenty-one", "Twenty-One"]
+    others = ["-", "one-and", "twenty-", "x2", "km5a", "²", "none", "(word)"]
+    assert [w for w in numbers + others if codes[w.encode()] & templates.IS_NUMBER] == numbers
+    assert [w for w in ["Paris", "(Ünal)", "The", "paris", "5A", "USA"] if codes[w.encode()] & templates.IS_NAME] == ["Paris", "(Ünal)", "USA"]
+    assert codes[b"--"] & 15 == 0 and codes[b"..."] & 15 == codes[b""] & 15 == templates.IS_EMPTY and codes[b"Km"] & templates.IS_UNIT
+
+
+def test_each_word_of_a_template_is_hashed_once_for_all_its_windows(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(templates, "mixed", lambda values: hashed.append(len(values)) or mixed(values))
+    words = "a b c d e f g h a b c d e f g h b a c d e f g h".split()
+    code, slot = templates.template([w.encode() for w in words], templates.WordCodes())
+    places, windows = templates.template_windows(code, slot, 8, 4)
+    assert sum(hashed) == len(words) + len(windows)
+    texts = [tuple(words[place : place + 8]) for place in places]
+    assert len(texts) == 17 and len(set(texts)) == len(set(windows.tolist())) == len(set(zip(texts, windows.tolist(), strict=True)))
+
+
 def test_line_templates_drop_later_copies(spark):
     names = "ann bob cid dee eve fay gus hal ian joe kim lea".split()
     rows = [(i, f"Job {i} was started by user {n} on host h{i}\n\nonly {n} wrote this", "own") for i, n in enumerate(names)]
